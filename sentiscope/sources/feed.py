@@ -31,7 +31,10 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     """Add ``objects`` (parsed array), ``post`` (the single object or null) and
     ``reason`` (null when accepted) to every feed delivery."""
     objects, boundaries = parse_object_sequence(F.col("payload"), POST_FIELDS)
-    df = feed.withColumn("_objects", objects).withColumn("_boundaries", boundaries)
+    # The parse runs inside a generator: filters and projections on its
+    # output cannot be pushed below it, so the optimizer never copies the
+    # (expensive) parse into each predicate and field reference.
+    df = feed.select("*", F.inline(F.array(F.struct(objects.alias("_objects"), boundaries.alias("_boundaries")))))
     n = F.size("_objects")
     complete = F.col("_objects").isNotNull() & ~F.exists("_objects", lambda o: o.isNull())
     post = F.when(complete & (n == 1) & (F.col("_boundaries") == 0), F.col("_objects")[0])
