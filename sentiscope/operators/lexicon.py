@@ -10,12 +10,18 @@ size) broadcast once.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiscope.functions.joins import broadcast_if_small
 from sentiscope.functions.vectors import cosine
 
+from sentiscope.session import ship_by_value
+
+ship_by_value(sys.modules[__name__])
+
 
 def attach_word_vectors(tokens: DataFrame, vectors: DataFrame) -> DataFrame:
     """Every distinct token with its vector (null if unknown) and occurrences."""

@@ -60,3 +60,10 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of the work folder for one run of a job."""
     return os.path.join(work_dir(spark), name, uuid.uuid4().hex)
+
+
+def ship_by_value(module) -> None:
+    """Pickle the functions of ``module`` by value when Spark sends them to
+    Python workers, so executors need no installed copy of this package."""
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)
