@@ -12,8 +12,20 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
 
 
+def _fragments() -> dict[str, str]:
+    """Shared WITH-clause pieces (files starting with an underscore)."""
+    return {p.stem[1:]: p.read_text() for p in SQL_DIR.glob("_*.sql")}
+
+
+def render(sql: str, fragments: dict[str, str]) -> str:
+    for name, body in fragments.items():
+        sql = sql.replace("{{" + name + "}}", body.strip())
+    return sql
+
+
 def load_oracles() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    fragments = _fragments()
+    return {p.stem: render(p.read_text(), fragments) for p in sorted(SQL_DIR.glob("[!_]*.sql"))}
 
 
 ORACLE_SQL = load_oracles()
