@@ -39,3 +39,10 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def folder(request) -> str:
+    """The regular sf0.01 tables and a small copy with nulls, repeated rows
+    and repeated keys."""
+    return os.path.join(data_root(), request.param)
