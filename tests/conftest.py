@@ -25,6 +25,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", work)
+               .config("spark.driver.memory", "6g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
