@@ -90,6 +90,20 @@ def keyword_hit_counts(posts: DataFrame, analyses: DataFrame) -> DataFrame:
                     (F.col("stored") - F.coalesce(F.col("any_match"), F.lit(0))).cast("bigint").alias("unmatched")))
 
 
+def keyword_sentiment_counts(bank: DataFrame, analyses: DataFrame) -> DataFrame:
+    """Per analysis and keyword phrase: its stored posts matching the phrase,
+    split by current score into positive, negative and pending."""
+    phrases = analysis_phrases(analyses)
+    post_words = bank.select("analysis_id", "post_id", F.explode(words_of(F.col("text"))).alias("word"))
+    phrase_words = phrases.select("analysis_id", "phrase", "n_words", F.explode("words").alias("word"))
+    matched = _phrase_matches(post_words, phrase_words, ["analysis_id", "word"], "phrase")
+    s = F.col("sentiment")
+    return (matched.join(bank.select("analysis_id", "post_id", "sentiment"), ["analysis_id", "post_id"])
+            .groupBy("analysis_id", "phrase")
+            .agg(F.count(F.lit(1)).alias("posts"), F.count_if(s == 1.0).alias("positive"),
+                 F.count_if(s == 0.0).alias("negative"), F.count_if(s == -2.0).alias("pending")))
+
+
 def analysis_overview(analyses: DataFrame, counts: DataFrame, posts: DataFrame) -> DataFrame:
     """One status line per analysis of the analysis table."""
     last = posts.groupBy("analysis_id").agg(F.max("received_at").alias("last_received"))

@@ -69,3 +69,16 @@ def top_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("analysis_id").orderBy(F.col("posts").desc(), F.col("tag").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("analysis_id", F.col("rank").cast("int"), "tag", F.col("posts").cast("bigint")))
+
+
+def score_latency_percentiles(posts: DataFrame, writes: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per analysis: scored posts, approximate p50 / p90 / p99 and the exact
+    maximum of seconds from a post's arrival to its first score write."""
+    first = writes.groupBy("analysis_id", "post_id").agg(F.min("written_at").alias("first_written"))
+    lat = (posts.join(first, ["analysis_id", "post_id"], "inner")
+           .select("analysis_id", ((F.unix_micros("first_written") - F.unix_micros("received_at")) / 1e6).alias("latency")))
+    q = F.percentile_approx("latency", [0.5, 0.9, 0.99], accuracy)
+    return (lat.groupBy("analysis_id")
+            .agg(F.count(F.lit(1)).alias("scored"), q.alias("q"), F.max("latency").alias("max_latency"))
+            .select("analysis_id", F.col("scored").cast("bigint"), F.col("q")[0].alias("p50"),
+                    F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"), "max_latency"))

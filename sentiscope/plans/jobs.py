@@ -107,6 +107,10 @@ def preview_head_rows(spark, folder):
     return top.select("position", "analysis_id", "post_id", "text", "received_at")
 
 
+def score_latency_percentiles(spark, folder):
+    return fs.score_latency_percentiles(stored_posts(spark, folder), score_log(spark, folder))
+
+
 def stored_posts_batch(spark, folder):
     """The stored posts table computed in one batch (same rows as the stream)."""
     return stored_posts(spark, folder).select(*src_feed.POST_COLUMNS)
@@ -150,8 +154,13 @@ def compact_score_log(spark, folder):
 
 
 def resolve_post_bank(spark, folder):
+    """The post bank, published as a new version of the bank table. It is a
+    pure function of the posts and the append-only score log, so publishing
+    it again from the same inputs changes nothing."""
+    from sentiscope.sinks.versioned import publish
     bank = post_bank(spark, folder)
-    return bank.select("analysis_id", "post_id", "text", "sentiment", "version_run", "version_batch")
+    return publish(spark, bank.select("analysis_id", "post_id", "text", "sentiment", "version_run", "version_batch"),
+                   "post_bank")
 
 
 def select_pending_posts(spark, folder):
@@ -229,6 +238,10 @@ def analysis_overview(spark, folder):
     return an.analysis_overview(analysis_table(spark, folder), counts, posts)
 
 
+def keyword_sentiment_counts(spark, folder):
+    return an.keyword_sentiment_counts(post_bank(spark, folder), analysis_table(spark, folder))
+
+
 def analysis_overlap(spark, folder):
     return an.analysis_overlap(stored_posts(spark, folder))
 
@@ -393,7 +406,8 @@ def read_word_vectors(spark, folder):
     lines = read_table(spark, folder, "vector_lines")
     dims = src_lex.vector_dims(lines)
     src_lex.vector_rejects(lines, dims).write.parquet(scratch_path(spark, "quarantine/vectors"))
-    return src_lex.read_word_vectors(lines, dims)
+    from sentiscope.sinks.versioned import publish
+    return publish(spark, src_lex.read_word_vectors(lines, dims), "word_vectors")
 
 
 def attach_word_vectors(spark, folder):

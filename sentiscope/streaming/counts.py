@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sentiscope.operators import naive_bayes as nb
-from sentiscope.sinks.batches import read_all, write_batch
+from sentiscope.sinks.batches import latest_batch_path, read_all, write_batch
 from sentiscope.sources.feed import is_blank, parse_created_at
 
 from sentiscope.session import ship_by_value
@@ -83,21 +83,25 @@ def start_report_counts(spark: SparkSession, posts_stream: DataFrame, writes_str
               .applyInPandasWithState(_track_key, DELTA_SCHEMA, KEY_STATE, "append", GroupStateTimeout.NoTimeout))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("analysis_id").agg(*[F.sum("d_" + c).alias("d_" + c) for c in COUNT_COLUMNS])
-        write_batch(summed, f"{store}/count_deltas", f"batch_id={batch_id}")
+        # Running totals: this batch's differences added to the totals of the
+        # latest earlier batch, written as this batch's version of the table.
+        summed = batch.groupBy("analysis_id").agg(*[F.sum("d_" + c).alias(c) for c in COUNT_COLUMNS])
+        previous = latest_batch_path(spark, f"{store}/counts", before=batch_id)
+        if previous is not None:
+            summed = summed.unionByName(spark.read.parquet(previous).select("analysis_id", *COUNT_COLUMNS))
+        totals = summed.groupBy("analysis_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
+        write_batch(totals, f"{store}/counts", f"batch_id={batch_id}")
 
     writer = deltas.writeStream.foreachBatch(fold).option("checkpointLocation", f"{store}/checkpoints/counts")
     return _trigger(writer, trigger).start()
 
 
 def report_counts_table(spark: SparkSession, store: str) -> DataFrame:
-    """Current counts: the sum of every batch's differences (a retried batch's
-    attempts are identical, so only one attempt per batch is summed)."""
-    deltas = read_all(spark, f"{store}/count_deltas", DELTA_SCHEMA + ", batch_id bigint, attempt string")
-    first_attempt = deltas.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    counted = deltas.join(first_attempt, ["batch_id", "attempt"], "left_semi")
-    return (counted.groupBy("analysis_id").agg(*[F.sum("d_" + c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
-            .where(F.col("total") > 0))
+    """The counts table as written by the latest micro-batch."""
+    latest = latest_batch_path(spark, f"{store}/counts")
+    if latest is None:
+        return spark.createDataFrame([], "analysis_id string, " + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS))
+    return spark.read.parquet(latest).select("analysis_id", *COUNT_COLUMNS).where(F.col("total") > 0)
 
 
 def start_windowed_counts(spark: SparkSession, posts_stream: DataFrame, model_path: str, store: str,

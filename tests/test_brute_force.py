@@ -169,3 +169,70 @@ def test_evaluation_law(spark, folder):
     assert (m["tp"], m["tn"], m["fp"], m["fn"], m["other"]) == tuple(c.get(k, 0) for k in ("TP", "TN", "FP", "FN", "other"))
     decided = m["tp"] + m["tn"] + m["fp"] + m["fn"]
     assert m["accuracy"] == pytest.approx(100.0 * (m["tp"] + m["tn"]) / decided)
+
+
+def _rank_ok(values, q, got):
+    """``got`` is a value whose rank differs from ceil(q n) by at most 0.01 n."""
+    import math
+    s = sorted(values)
+    n = len(s)
+    target = math.ceil(q * n)
+    ranks = [i + 1 for i, v in enumerate(s) if v == got]
+    return bool(ranks) and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_approx_distinct_authors(spark, folder, stored):
+    exact = {}
+    for (a, p), r in stored.items():
+        exact.setdefault(a, [0, set()])
+        exact[a][0] += 1
+        if r["author_id"] is not None:
+            exact[a][1].add(r["author_id"])
+    for row in jobs.approx_distinct_authors(spark, folder).collect():
+        posts, authors = exact[row["analysis_id"]]
+        assert row["posts"] == posts
+        assert abs(row["authors"] - len(authors)) <= 0.05 * len(authors)
+
+
+def test_delivery_lag_percentiles(spark, folder, feed_rows):
+    import datetime as dt
+    lags = {}
+    for r in feed_rows:
+        if brute.feed_reason(r["payload"]) is None:
+            import json
+            created = json.loads(r["payload"]).get("created_at")
+            try:
+                t = dt.datetime.strptime(created[4:], "%b %d %H:%M:%S %z %Y")
+            except (TypeError, ValueError):
+                continue
+            lags.setdefault(r["analysis_id"], []).append((r["received_at"] - t).total_seconds())
+    rows = jobs.delivery_lag_percentiles(spark, folder).collect()
+    assert {r["analysis_id"] for r in rows} == set(lags)
+    for r in rows:
+        v = lags[r["analysis_id"]]
+        assert r["deliveries"] == len(v) and r["max_lag"] == pytest.approx(max(v))
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            assert _rank_ok([round(x, 6) for x in v], q, round(r[col], 6))
+
+
+def test_keyword_sentiment_counts(spark, folder, stored):
+    bank = {(r["analysis_id"], r["post_id"]): r["sentiment"] for r in jobs.post_bank(spark, folder).collect()}
+    expected = Counter()
+    for an in table(folder, "analyses"):
+        phrases = {}
+        for k in an["keywords_text"].split(","):
+            w = brute.phrase_words(k)
+            if w:
+                phrases[" ".join(w)] = set(w)
+        for (a, p), r in stored.items():
+            if a != an["analysis_id"]:
+                continue
+            for name, ws in phrases.items():
+                if ws <= brute.words(r["text"]):
+                    s = bank[(a, p)]
+                    expected[(a, name, "posts")] += 1
+                    expected[(a, name, {1.0: "positive", 0.0: "negative", -2.0: "pending"}[s])] += 1
+    keys = {(a, n) for a, n, _ in expected}
+    rows = [(a, n, expected[(a, n, "posts")], expected[(a, n, "positive")], expected[(a, n, "negative")],
+             expected[(a, n, "pending")]) for a, n in keys]
+    assert_same_rows(jobs.keyword_sentiment_counts(spark, folder).collect(), rows)
