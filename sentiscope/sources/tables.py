@@ -33,8 +33,23 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of one input table."""
-    return spark.read.parquet(table_path(folder, name))
+    """Batch read of one input table, widened when it is narrow.
+
+    A table stored as a few large row groups scans as fewer partitions than
+    the cluster has cores, which leaves the CPU-heavy parsing and cleaning
+    that follows on a few cores. Such a scan is spread over the default
+    parallelism; a scan that is already wide (any large input) is left as
+    it is, so big tables never pay for an extra shuffle.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return widen(spark, df)
+
+
+def widen(spark: SparkSession, df: DataFrame) -> DataFrame:
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

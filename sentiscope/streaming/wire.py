@@ -1,10 +1,12 @@
 """Streaming frame reassembly over relay lines.
 
 Each source keeps one buffer across micro-batches in Spark's state store:
-the open frame's first line number, its analysis and its lines so far. A
-micro-batch's lines of a source are sorted by ``seq`` and run through the
-same rules as the batch reassembly (see ``operators.frames``), so a frame
-split across micro-batches is still joined.
+the next line number to consume, the open frame's first line number, its
+analysis and its lines so far. Lines are consumed strictly in ``seq`` order
+(a source's line numbers run from 0 without gaps); lines that arrive ahead of
+a missing one wait in the state. They run through the same rules as the
+batch reassembly (see ``operators.frames``), so a frame split across
+micro-batches is still joined, whatever order the batches arrive in.
 """
 
 from __future__ import annotations
@@ -27,20 +29,32 @@ from sentiscope.session import ship_by_value
 ship_by_value(sys.modules[__name__])
 
 FRAME_SCHEMA = "source string, first_seq bigint, last_seq bigint, analysis_id string, frame string"
-BUFFER_SCHEMA = "first_seq bigint, analysis_id string, lines array<string>"
+# Per source: the next line number to consume, the open frame (first line,
+# analysis, lines so far) and lines that arrived ahead of a missing one.
+BUFFER_SCHEMA = ("next_seq bigint, first_seq bigint, analysis_id string, lines array<string>, "
+                 "ahead array<struct<seq: bigint, analysis_id: string, line: string>>")
 WIRE_SCORE_SCHEMA = ("analysis_id string, post_id string, source string, first_seq bigint, text string, "
                      "tokens array<string>, sentiment double, written_at timestamp, run_id bigint, batch_id bigint")
 
 
 def _reassemble(key, batches, state: GroupState):
+    """Consume a source's lines strictly in ``seq`` order (line numbers run
+    from 0 without gaps), whatever order its micro-batches arrive in."""
     source = key[0]
-    lines = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-    first, analysis, buf = (None, None, [])
+    next_seq, first, analysis, buf, ahead = 0, None, None, [], {}
     if state.exists:
-        first, analysis, buf = state.get
+        next_seq, first, analysis, buf, pending = state.get
         buf = list(buf)
+        ahead = {int(r[0]): (r[1], r[2]) for r in pending}
+    for pdf in batches:
+        for seq, aid, line in zip(pdf["seq"], pdf["analysis_id"], pdf["line"]):
+            if int(seq) >= next_seq:
+                ahead[int(seq)] = (aid, line)
     out = []
-    for seq, line, aid in zip(lines["seq"], lines["line"], lines["analysis_id"]):
+    while next_seq in ahead:
+        aid, line = ahead.pop(next_seq)
+        seq = next_seq
+        next_seq += 1
         if line == "":
             continue
         if line.startswith(OPEN_TAG):
@@ -54,11 +68,7 @@ def _reassemble(key, batches, state: GroupState):
             if line.endswith(CLOSE_TAG):
                 out.append((source, first, seq, analysis, " ".join(buf)))
                 first, analysis, buf = None, None, []
-    if first is None:
-        if state.exists:
-            state.remove()
-    else:
-        state.update((int(first), analysis, buf))
+    state.update((next_seq, first, analysis, buf, [(k, a, ln) for k, (a, ln) in sorted(ahead.items())]))
     yield pd.DataFrame(out, columns=["source", "first_seq", "last_seq", "analysis_id", "frame"])
 
 

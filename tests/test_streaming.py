@@ -109,3 +109,16 @@ def test_backfill_is_idempotent(spark, sf001):
     assert {(r["analysis_id"], r["post_id"]) for r in first} == {
         (r["analysis_id"], r["post_id"]) for r in pending if r["text"] not in ("", " ")}
     assert jobs.backfill_pending_scores(spark, sf001, store=store).count() == 0
+
+
+def test_wire_stream_in_reverse_batch_order(spark, sf001):
+    """Later lines arriving first still give the same frames."""
+    src = tempfile.mkdtemp(prefix="wire-reverse-")
+    split_table(sf001, "wire_lines", ["seq", "source"], 4, src)
+    files = sorted(os.listdir(src))
+    for age, name in enumerate(files):
+        os.utime(os.path.join(src, name), (1_700_000_000 - age * 100, 1_700_000_000 - age * 100))
+    model = jobs.trained_model_path(spark, sf001)
+    streamed = stream_jobs.score_wire_stream(spark, src, model_path=model, max_files_per_trigger=1)
+    whole = stream_jobs.score_wire_stream(spark, sf001, model_path=model)
+    assert_same_rows(streamed.collect(), whole.collect())
