@@ -62,8 +62,23 @@ def training_rows(binary: DataFrame) -> DataFrame:
     return binary.where((F.col("dataset") == "train") & ~is_blank(F.col("text")))
 
 
+# Training rows per partition when fitting. Each fitting task keeps dense
+# per-class buffers as wide as the feature space (1.5M doubles each), so a
+# small corpus is fitted on few partitions instead of one buffer set per core.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def sized_for_fit(train: DataFrame) -> DataFrame:
+    """``train`` on one partition per ``ROWS_PER_FIT_PARTITION`` rows (at least one)."""
+    parts = max(1, -(-train.count() // ROWS_PER_FIT_PARTITION))
+    if parts < train.rdd.getNumPartitions():
+        return train.coalesce(parts)
+    return train
+
+
 def fit_naive_bayes(train: DataFrame, label_col: str = "binary_label", **kwargs) -> PipelineModel:
-    return naive_bayes_pipeline(label_col, **kwargs).fit(train.withColumn(label_col, F.col(label_col).cast("double")))
+    rows = sized_for_fit(train.withColumn(label_col, F.col(label_col).cast("double")))
+    return naive_bayes_pipeline(label_col, **kwargs).fit(rows)
 
 
 def persist_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
