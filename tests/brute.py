@@ -219,3 +219,89 @@ def naive_bayes_scores(tokens, idf, loglik, prior, totals, n, v):
             s += cnt * weight * ll
         scores[c] = s
     return scores
+
+
+# ------------------------------------------------------------------ corpus and vectors
+
+def corpus_label(polarity):
+    lab = (polarity or "").strip()
+    return int(lab) if lab in ("0", "2", "4") else None
+
+
+def accepted_corpus(rows):
+    return [dict(r, label=corpus_label(r["polarity"])) for r in rows
+            if corpus_label(r["polarity"]) is not None and r["text"] is not None]
+
+
+def java_whitespace_split(text: str):
+    """Lower-case and split at single white-space characters, dropping
+    trailing empty pieces (an empty text gives one empty piece)."""
+    if text == "":
+        return [""]
+    pieces = re.split(r"[ \t\n\x0b\f\r]", text.lower())
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    return pieces
+
+
+def parse_vectors(lines):
+    """{word: (vector, line_no)} of well-formed vector lines, first line wins.
+    Values are stored as 32-bit floats, as the vector table keeps them."""
+    import numpy as np
+    dims = int(next(r["line"] for r in lines if r["line_no"] == 1).split()[1])
+    out = {}
+    for r in sorted(lines, key=lambda r: r["line_no"]):
+        if r["line_no"] == 1:
+            continue
+        p = re.sub(r"\s+$", "", r["line"]).split(" ")
+        if len(p) == dims + 1 and all(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", x) for x in p[1:]):
+            out.setdefault(p[0], ([float(v) for v in np.asarray(p[1:], dtype=np.float32)], r["line_no"]))
+    return out
+
+
+def cosine(x, y):
+    import numpy as np
+    x, y = np.asarray(x, dtype=float), np.asarray(y, dtype=float)
+    d = np.linalg.norm(x) * np.linalg.norm(y)
+    return None if d == 0 else float(x @ y / d)
+
+
+def multinomial_nb(docs, classes, v, use_idf=True, feature=None):
+    """Fit and return a scoring function for tokens lists; ``feature`` maps a
+    token to its feature index (hashed bucket by default)."""
+    feature = feature or (lambda t: bucket(t, v))
+    n = len(docs)
+    tfs = []
+    df = {}
+    for label, toks in docs:
+        tf = {}
+        for t in toks:
+            f = feature(t)
+            if f is not None:
+                tf[f] = tf.get(f, 0) + 1
+        tfs.append((label, tf))
+        for f in tf:
+            df[f] = df.get(f, 0) + 1
+    idf = {f: (math.log((n + 1) / (d + 1)) if use_idf else 1.0) for f, d in df.items()}
+    w = {c: {} for c in classes}
+    for label, tf in tfs:
+        for f, c in tf.items():
+            w[label][f] = w[label].get(f, 0.0) + c * idf[f]
+    tot = {c: sum(w[c].values()) for c in classes}
+    prior = {c: math.log((sum(1 for lab, _ in docs if lab == c) + 1) / (n + len(classes))) for c in classes}
+
+    def score(tokens):
+        tf = {}
+        for t in tokens:
+            f = feature(t)
+            if f is not None:
+                tf[f] = tf.get(f, 0) + 1
+        out = {}
+        for c in classes:
+            s = prior[c]
+            for f, cnt in tf.items():
+                weight = idf.get(f, math.log(n + 1) if use_idf else 1.0)
+                s += cnt * weight * math.log((w[c].get(f, 0.0) + 1) / (tot[c] + v))
+            out[c] = s
+        return out
+    return score

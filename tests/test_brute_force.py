@@ -236,3 +236,120 @@ def test_keyword_sentiment_counts(spark, folder, stored):
     rows = [(a, n, expected[(a, n, "posts")], expected[(a, n, "positive")], expected[(a, n, "negative")],
              expected[(a, n, "pending")]) for a, n in keys]
     assert_same_rows(jobs.keyword_sentiment_counts(spark, folder).collect(), rows)
+
+
+def _near_tie(scores):
+    vals = sorted(scores.values(), reverse=True)
+    return len(vals) > 1 and abs(vals[0] - vals[1]) < 1e-9 * abs(vals[1])
+
+
+def _train_docs(folder, labels, mapping):
+    rows = brute.accepted_corpus(table(folder, "corpus_rows"))
+    return [(mapping[r["label"]], brute.tokenize(r["text"])) for r in rows
+            if r["dataset"] == "train" and r["label"] in labels and r["text"] not in ("", " ")]
+
+
+def test_score_posts_tf_only(spark, folder, stored):
+    score = brute.multinomial_nb(_train_docs(folder, (0, 4), {0: 0, 4: 1}), [0, 1], 150_000, use_idf=False,
+                                 feature=lambda t: brute.bucket(t, 150_000))
+    got = {(r["analysis_id"], r["post_id"]): r["sentiment"] for r in jobs.score_posts_tf_only(spark, folder).collect()}
+    assert set(got) == set(nonblank(stored))
+    for key, r in nonblank(stored).items():
+        s = score(brute.tokenize(r["text"]))
+        if not _near_tie(s):
+            assert got[key] == (1.0 if s[1] > s[0] else 0.0)
+
+
+def test_train_naive_bayes_three_class(spark, folder):
+    score = brute.multinomial_nb(_train_docs(folder, (0, 2, 4), {0: 0, 2: 1, 4: 2}), [0, 1, 2], 1_500_000)
+    rows = brute.accepted_corpus(table(folder, "corpus_rows"))
+    test_rows = {r["row_id"]: r for r in rows if r["dataset"] == "test" and r["text"] not in ("", " ")}
+    got = {r["row_id"]: (r["label"], r["predicted_label"]) for r in jobs.train_naive_bayes_three_class(spark, folder).collect()}
+    assert set(got) == set(test_rows)
+    for rid, r in test_rows.items():
+        s = score(brute.tokenize(r["text"]))
+        if not _near_tie(s):
+            best = max(sorted(s), key=lambda c: s[c])
+            assert got[rid] == (r["label"], 2 * best)
+
+
+def test_train_naive_bayes_vocab(spark, folder, stored):
+    docs = _train_docs(folder, (0, 4), {0: 0, 4: 1})
+    counts = Counter(t for _, toks in docs for t in toks)
+    vocab = {t: i for i, (t, _) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:262_144])}
+    score = brute.multinomial_nb(docs, [0, 1], len(vocab), feature=vocab.get)
+    got = {(r["analysis_id"], r["post_id"]): r["sentiment"] for r in jobs.train_naive_bayes_vocab(spark, folder).collect()}
+    assert set(got) == set(nonblank(stored))
+    for key, r in nonblank(stored).items():
+        s = score(brute.tokenize(r["text"]))
+        if not _near_tie(s):
+            assert got[key] == (1.0 if s[1] > s[0] else 0.0)
+
+
+def test_plain_hashed_features(spark, folder):
+    import math
+    rows = brute.accepted_corpus(table(folder, "corpus_rows"))
+    train = [r for r in rows if r["dataset"] == "train"]
+    n = len(train)
+    df = Counter(b for r in train for b in {brute.bucket(t, 65_536) for t in brute.java_whitespace_split(r["text"])})
+    freq = Counter(str(r["label"]) for r in train)
+    index = {lab: i for i, (lab, _) in enumerate(sorted(freq.items(), key=lambda kv: (-kv[1], kv[0])))}
+    expected = []
+    for r in rows:
+        tf = Counter(brute.bucket(t, 65_536) for t in brute.java_whitespace_split(r["text"]))
+        buckets = sorted(tf)
+        weights = [tf[b] * (math.log((n + 1) / (df.get(b, 0) + 1)) if df.get(b, 0) >= 5 else 0.0) for b in buckets]
+        expected.append((r["row_id"], r["dataset"], index.get(str(r["label"]), len(index)), buckets, weights))
+    assert_same_rows(jobs.plain_hashed_features(spark, folder).collect(), expected)
+
+
+def test_top_terms_by_polarity(spark, folder):
+    rows = brute.accepted_corpus(table(folder, "corpus_rows"))
+    occ, docs = Counter(), Counter()
+    for r in rows:
+        if r["dataset"] == "train" and r["label"] in (0, 4) and r["text"] not in ("", " "):
+            toks = brute.tokenize(r["text"])
+            lab = int(r["label"] == 4)
+            for t in toks:
+                occ[(lab, t)] += 1
+            for t in set(toks):
+                docs[(lab, t)] += 1
+    expected = []
+    for lab in (0, 1):
+        terms = sorted(((t, occ[(lab, t)], docs[(lab, t)]) for (lb, t) in occ if lb == lab),
+                       key=lambda x: (-x[1], -x[2], x[0]))[:20]
+        expected += [(lab, i + 1, t, o, d) for i, (t, o, d) in enumerate(terms)]
+    assert_same_rows(jobs.top_terms_by_polarity(spark, folder).collect(), expected)
+
+
+def test_export_corpus_by_class(spark, folder):
+    names = {0: "negative", 2: "neutral", 4: "positive"}
+    expected = [(r["row_id"], r["dataset"], names[r["label"]], " ".join(brute.tokenize(r["text"])))
+                for r in brute.accepted_corpus(table(folder, "corpus_rows")) if r["text"] not in ("", " ")]
+    assert_same_rows(jobs.export_corpus_by_class(spark, folder).collect(), expected)
+
+
+def test_lexicon_and_vector_jobs(spark, folder, stored):
+    vectors = brute.parse_vectors(table(folder, "vector_lines"))
+    lexicon = table(folder, "lexicon_lines")
+    toks = {k: brute.tokenize(r["text"]) for k, r in nonblank(stored).items()}
+    occ = Counter(t for ts in toks.values() for t in ts)
+    attach = [(w, vectors[w][0] if w in vectors else None, n) for w, n in occ.items()]
+    assert_same_rows(jobs.attach_word_vectors(spark, folder).collect(), attach)
+    pairs = Counter((a, b) for ts in toks.values() for a, b in zip(ts, ts[1:]))
+    sim = [(a, b, n, brute.cosine(vectors[a][0], vectors[b][0]) if a in vectors and b in vectors else None)
+           for (a, b), n in pairs.items()]
+    assert_same_rows(jobs.word_similarity(spark, folder).collect(), sim, digits=7)
+    pos = {r["line"] for r in lexicon if r["list_name"] == "positive"}
+    neg = {r["line"] for r in lexicon if r["list_name"] == "negative"}
+    hits = {}
+    for (a, p), r in stored.items():
+        h = hits.setdefault(a, [0, 0, 0, 0])
+        if r["text"] not in ("", " "):
+            h[0] += 1
+            for t in toks[(a, p)]:
+                h[1] += 1
+                h[2] += t in pos
+                h[3] += t in neg
+    expected = [(a, *h, h[2] - h[3]) for a, h in hits.items()]
+    assert_same_rows(jobs.lexicon_hits_by_analysis(spark, folder).collect(), expected)

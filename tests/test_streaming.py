@@ -122,3 +122,32 @@ def test_wire_stream_in_reverse_batch_order(spark, sf001):
     streamed = stream_jobs.score_wire_stream(spark, src, model_path=model, max_files_per_trigger=1)
     whole = stream_jobs.score_wire_stream(spark, sf001, model_path=model)
     assert_same_rows(streamed.collect(), whole.collect())
+
+
+def test_windowed_stream_equals_batch_windows(spark, sf001, split_feed):
+    import datetime as dt
+    from collections import Counter
+    from sentiscope.operators import naive_bayes as nb
+    model = jobs.trained_model_path(spark, sf001)
+    streamed = stream_jobs.windowed_sentiment_stream(spark, split_feed, model_path=model, max_files_per_trigger=2)
+    posts = jobs.stored_posts(spark, sf001)
+    scores = {(r["analysis_id"], r["post_id"]): r["sentiment"]
+              for r in nb.predict_sentiment(posts.select("analysis_id", "post_id", "text"), nb.load_model(model)).collect()}
+    counts = Counter()
+    for r in posts.collect():
+        try:
+            event = dt.datetime.strptime(r["created_at_text"][4:], "%b %d %H:%M:%S %z %Y")
+        except (TypeError, ValueError):
+            continue
+        received = r["received_at"].replace(tzinfo=dt.timezone.utc)
+        start = dt.datetime.fromtimestamp(int(event.timestamp()) // 600 * 600, dt.timezone.utc).replace(tzinfo=None)
+        key = (r["analysis_id"], start)
+        s = scores.get((r["analysis_id"], r["post_id"]), -2.0)
+        if (received - event).total_seconds() > 7200:
+            counts[key + ("late",)] += 1
+        else:
+            counts[key + ("posts",)] += 1
+            counts[key + ({1.0: "positive", 0.0: "negative", -2.0: "pending"}[s],)] += 1
+    keys = {(a, w) for a, w, _ in counts}
+    expected = [(a, w, *[counts[(a, w, c)] for c in ("posts", "positive", "negative", "pending", "late")]) for a, w in keys]
+    assert_same_rows(streamed.collect(), expected)
