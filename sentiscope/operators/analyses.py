@@ -63,8 +63,11 @@ def route_posts_by_keywords(posts: DataFrame, analyses: DataFrame) -> DataFrame:
     """Every (analysis, post) whose keyword phrases the post's text matches,
     whichever listener received the post, with the number of distinct
     matching word sets."""
-    distinct_posts = posts.select("post_id", "text").distinct()
-    post_words = distinct_posts.select("post_id", "text", F.explode(words_of(F.col("text"))).alias("word"))
+    # A post is a distinct (post_id, text); the text is carried by a 64-bit
+    # hash so the shuffles below move short keys instead of whole texts.
+    distinct_posts = (posts.select("post_id", "text", F.xxhash64("text").alias("text_hash"))
+                      .dropDuplicates(["post_id", "text_hash"]))
+    post_words = distinct_posts.select("post_id", "text_hash", F.explode(words_of(F.col("text"))).alias("word"))
     sets = (analysis_phrases(analyses).select("analysis_id", F.col("words").alias("word_set"), "n_words").distinct()
             .select("analysis_id", "word_set", "n_words", F.explode("word_set").alias("word")))
     matched = _phrase_matches(post_words, sets, ["word"], "word_set")

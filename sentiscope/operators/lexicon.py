@@ -116,18 +116,21 @@ def lexicon_polarity_posts(tokens: DataFrame, lexicon: DataFrame, vectors: DataF
                       F.coalesce(F.col("known_tokens"), F.lit(0)).cast("bigint").alias("known_tokens"))
 
 
-def nearest_lexicon_word(spark: SparkSession, lexicon: DataFrame, vectors: DataFrame) -> DataFrame:
-    """For each vector word outside the lexicon (nonzero vector), the most
-    similar in-vocabulary lexicon word. Exact ties go to the smallest word,
-    then 'negative' before 'positive'."""
+# Candidates compared in one broadcast block; larger lexicons are processed
+# block by block and the per-block winners reduced per word.
+CANDIDATE_BLOCK = 100_000
+
+NEAREST_SCHEMA = "word string, nearest string, polarity string, similarity double"
+
+
+def _nearest_in_block(spark: SparkSession, vocabulary: DataFrame, cands: list) -> DataFrame:
+    """Best candidate of one block for every vocabulary word (vectorised per
+    Arrow batch; the block's unit-vector matrix is broadcast once)."""
     import numpy as np
     import pandas as pd
 
-    cands = (lexicon_in_vocabulary(lexicon, vectors).select("word", "polarity").distinct()
-             .join(vectors.select("word", "vector"), "word")
-             .orderBy("word", "polarity").collect())
-    names = [r["word"] for r in cands]
-    pols = [r["polarity"] for r in cands]
+    names = np.array([r["word"] for r in cands], dtype=object)
+    pols = np.array([r["polarity"] for r in cands], dtype=object)
     mat = np.array([r["vector"] for r in cands], dtype=np.float64).reshape(len(cands), -1)
     norms = np.linalg.norm(mat, axis=1)
     norms[norms == 0] = np.inf
@@ -135,22 +138,47 @@ def nearest_lexicon_word(spark: SparkSession, lexicon: DataFrame, vectors: DataF
 
     def nearest(batches):
         for pdf in batches:
-            if pdf.empty or not names:
-                yield pd.DataFrame({"word": pd.Series([], dtype=str), "nearest": pd.Series([], dtype=str),
-                                    "polarity": pd.Series([], dtype=str), "similarity": pd.Series([], dtype=float)})
+            if pdf.empty:
                 continue
             x = np.stack(pdf["vector"].to_numpy()).astype(np.float64)
             x = x / np.linalg.norm(x, axis=1)[:, None]
             sims = x @ unit.value
             best = sims.argmax(axis=1)
-            yield pd.DataFrame({"word": pdf["word"].to_numpy(), "nearest": np.array(names, dtype=object)[best],
-                                "polarity": np.array(pols, dtype=object)[best],
+            yield pd.DataFrame({"word": pdf["word"].to_numpy(), "nearest": names[best], "polarity": pols[best],
                                 "similarity": sims[np.arange(len(best)), best]})
 
+    return vocabulary.mapInPandas(nearest, NEAREST_SCHEMA)
+
+
+def nearest_lexicon_word(spark: SparkSession, lexicon: DataFrame, vectors: DataFrame) -> DataFrame:
+    """For each vector word outside the lexicon (nonzero vector), the most
+    similar in-vocabulary lexicon word. Exact ties go to the smallest word,
+    then 'negative' before 'positive'.
+
+    Candidates (the in-vocabulary lexicon, a reference list) are counted
+    first; up to ``CANDIDATE_BLOCK`` of them are broadcast as one matrix,
+    and a larger lexicon is compared block by block.
+    """
+    candidates = (lexicon_in_vocabulary(lexicon, vectors).select("word", "polarity").distinct()
+                  .join(vectors.select("word", "vector"), "word"))
     outside = vectors.join(lexicon.select("word"), "word", "left_anti")
-    nonzero = outside.where(F.exists("vector", lambda v: v != 0))
-    return nonzero.select("word", "vector").mapInPandas(
-        nearest, "word string, nearest string, polarity string, similarity double")
+    vocabulary = outside.where(F.exists("vector", lambda v: v != 0)).select("word", "vector")
+    n = candidates.count()
+    if n == 0:
+        return spark.createDataFrame([], NEAREST_SCHEMA)
+    ordered = candidates.orderBy("word", "polarity")
+    if n <= CANDIDATE_BLOCK:
+        return _nearest_in_block(spark, vocabulary, ordered.collect())
+    parts = []
+    for start in range(0, n, CANDIDATE_BLOCK):
+        block = ordered.offset(start).limit(CANDIDATE_BLOCK).collect()
+        parts.append(_nearest_in_block(spark, vocabulary, block))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    best = F.min_by(F.struct("nearest", "polarity", "similarity"),
+                    F.struct((-F.col("similarity")).alias("s"), "nearest", "polarity"))
+    return union.groupBy("word").agg(best.alias("b")).select("word", "b.nearest", "b.polarity", "b.similarity")
 
 
 def lexicon_hits_by_analysis(posts: DataFrame, tokens: DataFrame, lexicon: DataFrame) -> DataFrame:

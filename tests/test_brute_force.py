@@ -353,3 +353,24 @@ def test_lexicon_and_vector_jobs(spark, folder, stored):
                 h[3] += t in neg
     expected = [(a, *h, h[2] - h[3]) for a, h in hits.items()]
     assert_same_rows(jobs.lexicon_hits_by_analysis(spark, folder).collect(), expected)
+
+
+@pytest.mark.parametrize("block", [100_000, 7])
+def test_nearest_lexicon_word(spark, folder, block, monkeypatch):
+    import numpy as np
+    from sentiscope.operators import lexicon as lx
+    monkeypatch.setattr(lx, "CANDIDATE_BLOCK", block)
+    vectors = brute.parse_vectors(table(folder, "vector_lines"))
+    lexicon = table(folder, "lexicon_lines")
+    lex_words = {r["line"] for r in lexicon}
+    cands = sorted({(r["line"], r["list_name"]) for r in lexicon if r["line"] in vectors})
+    mat = np.array([vectors[w][0] for w, _ in cands])
+    got = {r["word"]: (r["nearest"], r["polarity"], r["similarity"]) for r in jobs.nearest_lexicon_word(spark, folder).collect()}
+    expected_words = {w for w, (v, _) in vectors.items() if w not in lex_words and any(x != 0 for x in v)}
+    assert set(got) == expected_words
+    for w in expected_words:
+        sims = [brute.cosine(vectors[w][0], row) or -2.0 for row in mat]
+        best = max(sims)
+        nearest, pol, sim = got[w]
+        assert sim == pytest.approx(best, abs=1e-9)
+        assert sims[cands.index((nearest, pol))] >= best - 1e-6
