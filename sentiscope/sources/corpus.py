@@ -36,3 +36,27 @@ def corpus_rejects(rows: DataFrame) -> DataFrame:
     """Rejected rows with their reason, for the quarantine."""
     return (classify_corpus(rows).where(F.col("reason").isNotNull())
             .select("row_id", "dataset", "polarity", "text", "reason"))
+
+
+# Positional corpus files: label in the first column, text in the sixth.
+POSITIONAL_SCHEMA = "label string, ref string, posted string, query string, handle string, text string"
+
+
+def read_labeled_csv(spark, path: str) -> DataFrame:
+    """Header CSV with ``text`` and ``sentiment`` columns as (text, label int).
+
+    Quoted fields may span lines; a label that is not an integer becomes
+    null rather than failing the read.
+    """
+    raw = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+           .csv(path))
+    return raw.select("text", F.expr("try_cast(trim(sentiment) AS INT)").alias("label"))
+
+
+def read_positional_csv(spark, path: str, skip_first: bool = False) -> DataFrame:
+    """Positional CSV (label, ref, date, query, handle, text) with an explicit
+    schema; ``skip_first`` drops a header row. Returns the raw label text and
+    the text, ready for ``load_labelled_corpus``-style classification."""
+    raw = (spark.read.schema(POSITIONAL_SCHEMA).option("header", str(skip_first).lower())
+           .option("multiLine", "true").option("escape", '"').csv(path))
+    return raw.select(F.col("label").alias("polarity"), "text")

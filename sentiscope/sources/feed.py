@@ -111,3 +111,22 @@ def parse_created_at(created_at_text: Column) -> Column:
     """
     rest = F.regexp_extract(created_at_text, r"^[A-Za-z]{3} ([A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4})$", 1)
     return F.try_to_timestamp(F.nullif(rest, F.lit("")), F.lit("MMM dd HH:mm:ss Z yyyy"))
+
+
+def read_concatenated_json(spark, path: str, fields: str = POST_FIELDS):
+    """Files holding JSON objects back to back (``{...}{...}``) as one row per
+    object, in file order. Files are read whole and in parallel; string
+    contents that look like boundaries are left alone."""
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
+    objects, _ = parse_object_sequence(F.col("value"), fields)
+    parsed = files.select("file", F.inline(F.array(F.struct(objects.alias("objects")))))
+    return parsed.select("file", F.posexplode("objects").alias("position", "o")).select("file", "position", "o.*")
+
+
+def stream_lines(spark, path: str, fmt: str = "text", options: dict | None = None):
+    """An unbounded stream of text lines (column ``value``) from files
+    arriving in ``path``; ``fmt`` and ``options`` select another line source."""
+    reader = spark.readStream.format(fmt)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load(path)
