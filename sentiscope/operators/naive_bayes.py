@@ -72,13 +72,27 @@ def sized_for_fit(train: DataFrame) -> DataFrame:
     """``train`` on one partition per ``ROWS_PER_FIT_PARTITION`` rows (at least one)."""
     parts = max(1, -(-train.count() // ROWS_PER_FIT_PARTITION))
     if parts < train.rdd.getNumPartitions():
-        return train.coalesce(parts)
+        return train.repartition(parts)
     return train
 
 
 def fit_naive_bayes(train: DataFrame, label_col: str = "binary_label", **kwargs) -> PipelineModel:
-    rows = sized_for_fit(train.withColumn(label_col, F.col(label_col).cast("double")))
-    return naive_bayes_pipeline(label_col, **kwargs).fit(rows)
+    """Fit the pipeline; the saved model starts with the tokenizer stage.
+
+    Fitting passes over the rows more than once (IDF, then the classifier),
+    so the rows are tokenized once into a persisted frame for the duration
+    of the fit and released afterwards.
+    """
+    from pyspark import StorageLevel
+    stages = naive_bayes_pipeline(label_col, **kwargs).getStages()
+    tokenizer, rest = stages[0], Pipeline(stages=stages[1:])
+    rows = tokenizer.transform(train.withColumn(label_col, F.col(label_col).cast("double")))
+    prepared = sized_for_fit(rows.select("tokens", label_col)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = rest.fit(prepared)
+    finally:
+        prepared.unpersist()
+    return PipelineModel(stages=[tokenizer, *fitted.stages])
 
 
 def persist_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
