@@ -374,3 +374,52 @@ def test_nearest_lexicon_word(spark, folder, block, monkeypatch):
         nearest, pol, sim = got[w]
         assert sim == pytest.approx(best, abs=1e-9)
         assert sims[cands.index((nearest, pol))] >= best - 1e-6
+
+
+def test_keyword_hit_counts(spark, folder, stored):
+    expected = []
+    by_analysis = {}
+    for (a, p), r in stored.items():
+        by_analysis.setdefault(a, []).append(brute.words(r["text"]))
+    for an in table(folder, "analyses"):
+        a = an["analysis_id"]
+        if a not in by_analysis:
+            continue
+        phrases = {}
+        for k in an["keywords_text"].split(","):
+            w = brute.phrase_words(k)
+            if w:
+                phrases[" ".join(w)] = set(w)
+        posts = by_analysis[a]
+        unmatched = sum(1 for ws in posts if not any(s <= ws for s in phrases.values()))
+        expected += [(a, name, sum(1 for ws in posts if s <= ws), unmatched) for name, s in phrases.items()]
+    assert_same_rows(jobs.keyword_hit_counts(spark, folder).collect(), expected)
+
+
+def test_lexicon_polarity(spark, folder, stored):
+    import numpy as np
+    vectors = brute.parse_vectors(table(folder, "vector_lines"))
+    lexicon = table(folder, "lexicon_lines")
+    cent = {}
+    for pol in ("positive", "negative"):
+        rows = [vectors[r["line"]][0] for r in lexicon if r["list_name"] == pol and r["line"] in vectors]
+        cent[pol] = np.mean(np.array(rows), axis=0)
+    toks = {k: brute.tokenize(r["text"]) for k, r in nonblank(stored).items()}
+    words = {t for ts in toks.values() for t in ts}
+    expected_words = []
+    for w in words:
+        if w in vectors:
+            expected_words.append((w, brute.cosine(vectors[w][0], cent["positive"]),
+                                   -brute.cosine(vectors[w][0], cent["negative"]), True))
+        else:
+            expected_words.append((w, 0.0, 0.0, False))
+    assert_same_rows(jobs.lexicon_polarity_words(spark, folder).collect(), expected_words, digits=6)
+    expected_posts = []
+    for (a, p), ts in toks.items():
+        known = [vectors[t][0] for t in ts if t in vectors]
+        if known:
+            x = np.mean(np.array(known), axis=0)
+            expected_posts.append((a, p, brute.cosine(x, cent["positive"]), -brute.cosine(x, cent["negative"]), len(known)))
+        else:
+            expected_posts.append((a, p, 0.0, 0.0, 0))
+    assert_same_rows(jobs.lexicon_polarity_posts(spark, folder).collect(), expected_posts, digits=6)
