@@ -27,6 +27,12 @@ from sentiscope.sources import corpus as src_corpus
 from sentiscope.sources import feed as src_feed
 from sentiscope.sources import lexicon as src_lex
 from sentiscope.sources.tables import read_table
+from sentiscope.functions.text import normalize_text, repair_escapes
+from sentiscope.functions.text import strip_emoji as strip_emoji_text
+from sentiscope.operators.classifiers import linear_svc_metrics, neural_metrics
+from sentiscope.sinks.versioned import publish
+from sentiscope.sources.feed import is_blank
+from sentiscope.streaming.backfill import backfill_pending
 
 # ------------------------------------------------------------------ inputs
 
@@ -120,7 +126,6 @@ def stored_posts_batch(spark, folder):
 
 
 def normalize_post_text(spark, folder):
-    from sentiscope.functions.text import normalize_text
     return stored_posts(spark, folder).select("analysis_id", "post_id", normalize_text("text").alias("normalized"))
 
 
@@ -133,12 +138,10 @@ def tokenize_posts_keep_negations(spark, folder):
 
 
 def strip_emoji(spark, folder):
-    from sentiscope.functions.text import strip_emoji as strip
-    return stored_posts(spark, folder).select("analysis_id", "post_id", strip(F.col("text")).alias("text"))
+    return stored_posts(spark, folder).select("analysis_id", "post_id", strip_emoji_text(F.col("text")).alias("text"))
 
 
 def repair_corpus_escapes(spark, folder):
-    from sentiscope.functions.text import repair_escapes
     rows = read_table(spark, folder, "corpus_rows").where(F.col("text").isNotNull())
     return rows.select("row_id", repair_escapes(F.col("text")).alias("text"))
 
@@ -148,7 +151,6 @@ def repair_corpus_escapes(spark, folder):
 
 def compact_score_log(spark, folder):
     """Current row per key of the score log, published as a new version."""
-    from sentiscope.sinks.versioned import publish
     compacted = sc.compact_score_log(score_log(spark, folder))
     return publish(spark, compacted, "compacted_scores")
 
@@ -157,7 +159,6 @@ def resolve_post_bank(spark, folder):
     """The post bank, published as a new version of the bank table. It is a
     pure function of the posts and the append-only score log, so publishing
     it again from the same inputs changes nothing."""
-    from sentiscope.sinks.versioned import publish
     bank = post_bank(spark, folder)
     return publish(spark, bank.select("analysis_id", "post_id", "text", "sentiment", "version_run", "version_batch"),
                    "post_bank")
@@ -332,7 +333,6 @@ def score_stored_posts(spark, folder):
 
 
 def _test_rows(spark, folder) -> DataFrame:
-    from sentiscope.sources.feed import is_blank
     c = corpus(spark, folder)
     return c.where((F.col("dataset") == "test") & ~is_blank(F.col("text")))
 
@@ -358,7 +358,6 @@ def score_posts_tf_only(spark, folder):
 
 
 def train_naive_bayes_three_class(spark, folder):
-    from sentiscope.sources.feed import is_blank
     c = corpus(spark, folder)
     train = c.where((F.col("dataset") == "train") & ~is_blank(F.col("text"))).withColumn("cls", F.col("label") / 2)
     model = nb.fit_naive_bayes(train, label_col="cls")
@@ -368,9 +367,8 @@ def train_naive_bayes_three_class(spark, folder):
 
 def train_naive_bayes_vocab(spark, folder):
     """Naive Bayes over the exact training vocabulary, saved and reloaded."""
-    from sentiscope.operators.naive_bayes import tokenizer_stage
     train = binary_training(spark, folder)
-    vocab = nb.top_vocabulary(tokenizer_stage().transform(train))
+    vocab = nb.top_vocabulary(nb.tokenizer_stage().transform(train))
     model = nb.fit_naive_bayes(train, vocabulary=vocab)
     path = nb.persist_model(model, scratch_path(spark, "models/naive_bayes_vocab"))
     posts = stored_posts(spark, folder).select("analysis_id", "post_id", "text")
@@ -378,17 +376,14 @@ def train_naive_bayes_vocab(spark, folder):
 
 
 def train_evaluate_linear_svc(spark, folder):
-    from sentiscope.operators.classifiers import linear_svc_metrics
     return linear_svc_metrics(binary_training(spark, folder), _test_rows(spark, folder))
 
 
 def train_evaluate_neural(spark, folder):
-    from sentiscope.operators.classifiers import neural_metrics
     return neural_metrics(corpus(spark, folder), _test_rows(spark, folder))
 
 
 def backfill_pending_scores(spark, folder, store: str | None = None):
-    from sentiscope.streaming.backfill import backfill_pending
     model_path = trained_model_path(spark, folder)
     return backfill_pending(spark, stored_posts(spark, folder), score_log(spark, folder), model_path,
                             store or scratch_path(spark, "backfill"))
@@ -406,7 +401,6 @@ def read_word_vectors(spark, folder):
     lines = read_table(spark, folder, "vector_lines")
     dims = src_lex.vector_dims(lines)
     src_lex.vector_rejects(lines, dims).write.parquet(scratch_path(spark, "quarantine/vectors"))
-    from sentiscope.sinks.versioned import publish
     return publish(spark, src_lex.read_word_vectors(lines, dims), "word_vectors")
 
 

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sentiscope.session import work_dir
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path) for ``path``: listing and existence checks
+    that work on any storage Spark itself reads and writes."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -35,7 +37,7 @@ def new_version_name() -> str:
 
 def complete_versions(spark: SparkSession, base: str) -> list[str]:
     """Names of the complete versions of a table, oldest first."""
-    fs, p = _fs(spark, base)
+    fs, p = filesystem(spark, base)
     if not fs.exists(p):
         return []
     names = []

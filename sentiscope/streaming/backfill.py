@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from sentiscope.operators import naive_bayes as nb
 from sentiscope.operators.scores import PENDING, resolve_post_bank
-from sentiscope.sinks.versioned import _fs
+from sentiscope.sinks.versioned import filesystem
 
 WRITE_COLUMNS = ["analysis_id", "post_id", "sentiment", "run_id", "batch_id", "written_at"]
 
 
 def appended_writes(spark: SparkSession, store: str) -> DataFrame | None:
-    fs, p = _fs(spark, f"{store}/score_writes")
+    fs, p = filesystem(spark, f"{store}/score_writes")
     if not fs.exists(p):
         return None
     return spark.read.parquet(f"{store}/score_writes")

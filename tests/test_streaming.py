@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,8 +20,12 @@ def split_table(src_folder: str, name: str, order: list[str], parts: int, dest:
     ``only`` when given) - a stand-in for data arriving over time."""
     t = pq.read_table(os.path.join(src_folder, name + ".parquet")).sort_by([(c, "ascending") for c in order])
     step = -(-t.num_rows // parts)
+    base = time.time()
     for i in (range(parts) if only is None else only):
-        pq.write_table(t.slice(i * step, step), os.path.join(dest, f"{name}-{i:04d}.parquet"))
+        path = os.path.join(dest, f"{name}-{i:04d}.parquet")
+        pq.write_table(t.slice(i * step, step), path)
+        # arrival order: the file source reads files by modification time
+        os.utime(path, (base + i, base + i))
 
 
 @pytest.fixture(scope="module")
@@ -116,8 +121,9 @@ def test_wire_stream_in_reverse_batch_order(spark, sf001):
     src = tempfile.mkdtemp(prefix="wire-reverse-")
     split_table(sf001, "wire_lines", ["seq", "source"], 4, src)
     files = sorted(os.listdir(src))
+    now = time.time()
     for age, name in enumerate(files):
-        os.utime(os.path.join(src, name), (1_700_000_000 - age * 100, 1_700_000_000 - age * 100))
+        os.utime(os.path.join(src, name), (now - age * 10, now - age * 10))
     model = jobs.trained_model_path(spark, sf001)
     streamed = stream_jobs.score_wire_stream(spark, src, model_path=model, max_files_per_trigger=1)
     whole = stream_jobs.score_wire_stream(spark, sf001, model_path=model)
