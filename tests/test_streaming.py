@@ -157,3 +157,28 @@ def test_windowed_stream_equals_batch_windows(spark, sf001, split_feed):
     keys = {(a, w) for a, w, _ in counts}
     expected = [(a, w, *[counts[(a, w, c)] for c in ("posts", "positive", "negative", "pending", "late")]) for a, w in keys]
     assert_same_rows(streamed.collect(), expected)
+
+
+def test_score_stream_resumes_from_its_checkpoint(spark, sf001):
+    src = tempfile.mkdtemp(prefix="feed-resume-")
+    store = tempfile.mkdtemp(prefix="score-resume-")
+    model = jobs.trained_model_path(spark, sf001)
+    split_table(sf001, "feed_messages", ["delivery_id"], 4, src, only=range(2))
+    first = stream_jobs.score_feed_stream(spark, src, store=store, model_path=model)
+    split_table(sf001, "feed_messages", ["delivery_id"], 4, src, only=range(2, 4))
+    resumed = stream_jobs.score_feed_stream(spark, src, store=store, model_path=model, mode="resume")
+    whole = stream_jobs.score_feed_stream(spark, sf001, model_path=model)
+    assert first.count() < resumed.count()
+    assert_same_rows(resumed.collect(), whole.collect())
+
+
+def test_stop_gracefully_after_running_batch(spark, sf001):
+    from sentiscope.streaming import feed as sf
+    store = tempfile.mkdtemp(prefix="graceful-")
+    model = jobs.trained_model_path(spark, sf001)
+    stream_jobs.ingest(spark, sf001, store)
+    q = sf.start_scoring(spark, sf.posts_stream(spark, store), model, store, trigger="1 second")
+    q.processAllAvailable()
+    sf.stop_gracefully(q)
+    assert not q.isActive
+    assert sf.current_scores_table(spark, store).count() > 0
