@@ -107,10 +107,10 @@ def keyword_sentiment_counts(bank: DataFrame, analyses: DataFrame) -> DataFrame:
                  F.count_if(s == 0.0).alias("negative"), F.count_if(s == -2.0).alias("pending")))
 
 
-def analysis_overview(analyses: DataFrame, counts: DataFrame, posts: DataFrame) -> DataFrame:
-    """One status line per analysis of the analysis table."""
-    last = posts.groupBy("analysis_id").agg(F.max("received_at").alias("last_received"))
-    return (analyses.join(counts, "analysis_id", "left").join(last, "analysis_id", "left")
+def analysis_overview(analyses: DataFrame, counts: DataFrame) -> DataFrame:
+    """One status line per analysis of the analysis table; ``counts`` holds
+    the sentiment counts and ``last_received`` per analysis."""
+    return (analyses.join(counts, "analysis_id", "left")
             .select("analysis_id", "name", "status", "keywords",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ("total", "processed", "positive", "negative")],

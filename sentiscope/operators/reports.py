@@ -17,14 +17,15 @@ from sentiscope.functions.formatting import hour_start, pct, pct_text, report_da
 VALID_KINDS = ("text", "pie")
 
 
-def sentiment_counts(bank: DataFrame) -> DataFrame:
-    """total, processed (score >= 0), positive (1.0), negative (0.0) per analysis."""
+def sentiment_counts(bank: DataFrame, *extra) -> DataFrame:
+    """total, processed (score >= 0), positive (1.0), negative (0.0) per
+    analysis, plus any ``extra`` aggregate columns in the same pass."""
     s = F.col("sentiment")
     return (bank.groupBy("analysis_id")
             .agg(F.count(F.lit(1)).alias("total"),
                  F.count_if(s >= 0).alias("processed"),
                  F.count_if(s == 1.0).alias("positive"),
-                 F.count_if(s == 0.0).alias("negative")))
+                 F.count_if(s == 0.0).alias("negative"), *extra))
 
 
 def summary_text(total, processed, positive, negative):
@@ -70,12 +71,13 @@ def _post_change_events(posts: DataFrame, writes: DataFrame) -> DataFrame:
     key = ["analysis_id", "post_id"]
     arrivals = posts.select(*key, F.col("received_at").alias("t"), F.lit(True).alias("arrives"),
                             F.lit(None).cast("struct<run_id:bigint,batch_id:bigint,sentiment:double>").alias("w"))
-    stored_writes = writes.join(posts.select(*key), key, "left_semi")
-    write_events = stored_writes.select(*key, F.col("written_at").alias("t"), F.lit(False).alias("arrives"),
-                                        F.struct("run_id", "batch_id", "sentiment").alias("w"))
+    # Writes of keys that never arrive contribute nothing (their "stored"
+    # flag stays 0), so no semi-join against the posts is needed.
+    write_events = writes.select(*key, F.col("written_at").alias("t"), F.lit(False).alias("arrives"),
+                                 F.struct("run_id", "batch_id", "sentiment").alias("w"))
     events = arrivals.unionByName(write_events)
     upto = Window.partitionBy(*key).orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    state = (events.withColumn("stored", F.max(F.col("arrives").cast("int")).over(upto))
+    state = (events.withColumn("stored", F.coalesce(F.max(F.col("arrives").cast("int")).over(upto), F.lit(0)))
                    .withColumn("best", F.max("w").over(upto))
                    .groupBy(*key, "t").agg(F.max("stored").alias("stored"), F.max("best").alias("best")))
     score = F.coalesce(F.col("best.sentiment"), F.lit(-2.0))

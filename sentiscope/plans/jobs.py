@@ -234,9 +234,8 @@ def keyword_hit_counts(spark, folder):
 
 
 def analysis_overview(spark, folder):
-    posts = stored_posts(spark, folder)
-    counts = rp.sentiment_counts(sc.resolve_post_bank(posts, score_log(spark, folder)))
-    return an.analysis_overview(analysis_table(spark, folder), counts, posts)
+    counts = rp.sentiment_counts(post_bank(spark, folder), F.max("received_at").alias("last_received"))
+    return an.analysis_overview(analysis_table(spark, folder), counts)
 
 
 def keyword_sentiment_counts(spark, folder):
