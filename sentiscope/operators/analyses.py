@@ -59,6 +59,41 @@ def _phrase_matches(post_words: DataFrame, phrases: DataFrame, join_keys: list[s
                 .drop("hit_words", "n_words"))
 
 
+# Largest number of keyword phrases evaluated per post as literals; beyond it
+# phrases are matched through the word join.
+MAX_LITERAL_PHRASES = 50_000
+
+
+def _phrase_lookup(analyses: DataFrame):
+    """Map column analysis_id -> array<struct<phrase, words>> of its phrases,
+    or None when there are too many phrases to inline. The phrases come from
+    the analysis table (a small dimension); they are counted before being
+    collected."""
+    phrases = analysis_phrases(analyses).select("analysis_id", "phrase", "words")
+    if phrases.limit(MAX_LITERAL_PHRASES + 1).count() > MAX_LITERAL_PHRASES:
+        return None
+    by_analysis: dict[str, list] = {}
+    for r in phrases.collect():
+        by_analysis.setdefault(r["analysis_id"], []).append((r["phrase"], r["words"]))
+    entries = []
+    for aid, items in sorted(by_analysis.items()):
+        arr = F.array(*[F.struct(F.lit(ph).alias("phrase"), F.array(*[F.lit(w) for w in ws]).alias("words"))
+                        for ph, ws in sorted(items)])
+        entries += [F.lit(aid), arr]
+    if not entries:
+        return F.create_map().cast("map<string,array<struct<phrase:string,words:array<string>>>>")
+    return F.create_map(*entries)
+
+
+def _matched_phrases(lookup, text_col: str = "text"):
+    """Names of the phrases of the row's analysis that its text matches."""
+    words = words_of(F.col(text_col))
+    own = F.coalesce(F.element_at(lookup, F.col("analysis_id")),
+                     F.array().cast("array<struct<phrase:string,words:array<string>>>"))
+    hits = F.filter(own, lambda ph: F.forall(ph["words"], lambda w: F.array_contains(words, w)))
+    return F.transform(hits, lambda ph: ph["phrase"])
+
+
 def route_posts_by_keywords(posts: DataFrame, analyses: DataFrame) -> DataFrame:
     """Every (analysis, post) whose keyword phrases the post's text matches,
     whichever listener received the post, with the number of distinct
@@ -77,7 +112,28 @@ def route_posts_by_keywords(posts: DataFrame, analyses: DataFrame) -> DataFrame:
 
 def keyword_hit_counts(posts: DataFrame, analyses: DataFrame) -> DataFrame:
     """Per analysis with stored posts and per phrase of it: its posts matching
-    the phrase, and its posts matching none of its phrases."""
+    the phrase, and its posts matching none of its phrases.
+
+    Each post is checked against its own analysis's phrases in one pass; a
+    post matching nothing yields one row with a null phrase, which counts the
+    unmatched posts in the same aggregation.
+    """
+    lookup = _phrase_lookup(analyses)
+    if lookup is None:
+        return _keyword_hit_counts_by_join(posts, analyses)
+    per_post = posts.select("analysis_id", F.explode_outer(_matched_phrases(lookup)).alias("phrase"))
+    grouped = per_post.groupBy("analysis_id", "phrase").agg(F.count(F.lit(1)).alias("n"))
+    unmatched = (grouped.groupBy("analysis_id")
+                 .agg(F.coalesce(F.sum(F.when(F.col("phrase").isNull(), F.col("n"))), F.lit(0)).alias("unmatched")))
+    phrases = analysis_phrases(analyses).select("analysis_id", "phrase").distinct()
+    return (phrases.join(unmatched, "analysis_id", "inner")
+            .join(grouped.where(F.col("phrase").isNotNull()), ["analysis_id", "phrase"], "left")
+            .select("analysis_id", "phrase", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("posts"),
+                    F.col("unmatched").cast("bigint")))
+
+
+def _keyword_hit_counts_by_join(posts: DataFrame, analyses: DataFrame) -> DataFrame:
+    """Phrase matching through an equi-join of post words and phrase words."""
     phrases = analysis_phrases(analyses)
     post_words = posts.select("analysis_id", "post_id", F.explode(words_of(F.col("text"))).alias("word"))
     phrase_words = phrases.select("analysis_id", "phrase", "n_words", F.explode("words").alias("word"))
@@ -96,13 +152,17 @@ def keyword_hit_counts(posts: DataFrame, analyses: DataFrame) -> DataFrame:
 def keyword_sentiment_counts(bank: DataFrame, analyses: DataFrame) -> DataFrame:
     """Per analysis and keyword phrase: its stored posts matching the phrase,
     split by current score into positive, negative and pending."""
-    phrases = analysis_phrases(analyses)
-    post_words = bank.select("analysis_id", "post_id", F.explode(words_of(F.col("text"))).alias("word"))
-    phrase_words = phrases.select("analysis_id", "phrase", "n_words", F.explode("words").alias("word"))
-    matched = _phrase_matches(post_words, phrase_words, ["analysis_id", "word"], "phrase")
     s = F.col("sentiment")
-    return (matched.join(bank.select("analysis_id", "post_id", "sentiment"), ["analysis_id", "post_id"])
-            .groupBy("analysis_id", "phrase")
+    lookup = _phrase_lookup(analyses)
+    if lookup is not None:
+        matched = bank.select("analysis_id", "sentiment", F.explode(_matched_phrases(lookup)).alias("phrase"))
+    else:
+        phrases = analysis_phrases(analyses)
+        post_words = bank.select("analysis_id", "post_id", F.explode(words_of(F.col("text"))).alias("word"))
+        phrase_words = phrases.select("analysis_id", "phrase", "n_words", F.explode("words").alias("word"))
+        matched = (_phrase_matches(post_words, phrase_words, ["analysis_id", "word"], "phrase")
+                   .join(bank.select("analysis_id", "post_id", "sentiment"), ["analysis_id", "post_id"]))
+    return (matched.groupBy("analysis_id", "phrase")
             .agg(F.count(F.lit(1)).alias("posts"), F.count_if(s == 1.0).alias("positive"),
                  F.count_if(s == 0.0).alias("negative"), F.count_if(s == -2.0).alias("pending")))
 

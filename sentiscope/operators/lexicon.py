@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiscope.functions.joins import broadcast_if_small
+from sentiscope.functions.text import tokenize
 from sentiscope.functions.vectors import cosine
+from sentiscope.sources.feed import is_blank
 
 from sentiscope.session import ship_by_value
 
@@ -181,22 +183,57 @@ def nearest_lexicon_word(spark: SparkSession, lexicon: DataFrame, vectors: DataF
     return union.groupBy("word").agg(best.alias("b")).select("word", "b.nearest", "b.polarity", "b.similarity")
 
 
-def lexicon_hits_by_analysis(posts: DataFrame, tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per analysis: non-blank posts, token occurrences, and occurrences of
-    positive and negative lexicon words (a word in both lists counts in both)."""
-    flags = (lexicon.groupBy("word")
-             .agg(F.max((F.col("polarity") == "positive").cast("int")).alias("is_pos"),
-                  F.max((F.col("polarity") == "negative").cast("int")).alias("is_neg")))
-    occ = tokens.select("analysis_id", F.explode("tokens").alias("word"))
-    hits = (occ.join(broadcast_if_small(flags), "word", "inner")
-            .groupBy("analysis_id").agg(F.sum("is_pos").alias("positive_hits"), F.sum("is_neg").alias("negative_hits")))
-    base = tokens.groupBy("analysis_id").agg(F.count(F.lit(1)).alias("posts"), F.sum(F.size("tokens")).alias("tokens"))
-    stored = posts.select("analysis_id").distinct()
-    out = stored.join(base, "analysis_id", "left").join(hits, "analysis_id", "left")
+# Largest lexicon inlined as literal word sets; beyond it hits are counted
+# through a join with the lexicon.
+MAX_LITERAL_LEXICON = 100_000
 
+
+def lexicon_hits_by_analysis(posts: DataFrame, lexicon: DataFrame, keep_negations: bool = False) -> DataFrame:
+    """Per analysis with stored posts: non-blank posts, token occurrences, and
+    occurrences of positive and negative lexicon words (a word in both lists
+    counts in both; a repeated entry counts once).
+
+    The lexicon (a reference list) is counted and, when small enough, inlined
+    as two literal word sets, so the posts are read and tokenized once and
+    everything is one aggregation per analysis.
+    """
+    nonblank = ~is_blank(F.col("text"))
+    toks = F.when(nonblank, tokenize("text", keep_negations))
+    words = lexicon.select("polarity", "word").distinct()
+    if words.limit(MAX_LITERAL_LEXICON + 1).count() > MAX_LITERAL_LEXICON:
+        return _lexicon_hits_by_join(posts.select("analysis_id", "text", toks.alias("tokens")), words)
+    rows = words.collect()
+    pos = sorted({r["word"] for r in rows if r["polarity"] == "positive" and r["word"] is not None})
+    neg = sorted({r["word"] for r in rows if r["polarity"] == "negative" and r["word"] is not None})
+
+    def hits(vocab):
+        if not vocab:
+            return F.lit(0)
+        return F.size(F.filter("tokens", lambda t: t.isin(*vocab)))
+    per_post = posts.select("analysis_id", "text", toks.alias("tokens"))
+    out = per_post.groupBy("analysis_id").agg(
+        F.count_if(nonblank).alias("posts"),
+        F.coalesce(F.sum(F.size("tokens")), F.lit(0)).alias("tokens"),
+        F.coalesce(F.sum(hits(pos)), F.lit(0)).alias("positive_hits"),
+        F.coalesce(F.sum(hits(neg)), F.lit(0)).alias("negative_hits"))
+    return _hits_columns(out)
+
+
+def _hits_columns(out: DataFrame) -> DataFrame:
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
     return out.select("analysis_id", z("posts").alias("posts"), z("tokens").alias("tokens"),
                       z("positive_hits").alias("positive_hits"), z("negative_hits").alias("negative_hits"),
                       (z("positive_hits") - z("negative_hits")).alias("net"))
+
+
+def _lexicon_hits_by_join(per_post: DataFrame, words: DataFrame) -> DataFrame:
+    flags = (words.groupBy("word")
+             .agg(F.max((F.col("polarity") == "positive").cast("int")).alias("is_pos"),
+                  F.max((F.col("polarity") == "negative").cast("int")).alias("is_neg")))
+    occ = per_post.select("analysis_id", F.explode("tokens").alias("word"))
+    hits = (occ.join(broadcast_if_small(flags), "word", "inner")
+            .groupBy("analysis_id").agg(F.sum("is_pos").alias("positive_hits"), F.sum("is_neg").alias("negative_hits")))
+    base = per_post.groupBy("analysis_id").agg(F.count_if(~is_blank(F.col("text"))).alias("posts"),
+                                                F.sum(F.size("tokens")).alias("tokens"))
+    return _hits_columns(base.join(hits, "analysis_id", "left"))

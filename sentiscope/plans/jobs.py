@@ -428,7 +428,7 @@ def nearest_lexicon_word(spark, folder):
 
 
 def lexicon_hits_by_analysis(spark, folder):
-    return lx.lexicon_hits_by_analysis(stored_posts(spark, folder), tokens(spark, folder), lexicon(spark, folder))
+    return lx.lexicon_hits_by_analysis(stored_posts(spark, folder), lexicon(spark, folder))
 
 
 # ------------------------------------------------------------------ relay frames

@@ -215,7 +215,11 @@ def test_delivery_lag_percentiles(spark, folder, feed_rows):
             assert _rank_ok([round(x, 6) for x in v], q, round(r[col], 6))
 
 
-def test_keyword_sentiment_counts(spark, folder, stored):
+@pytest.mark.parametrize("limit", [None, 0])
+def test_keyword_sentiment_counts(spark, folder, stored, limit, monkeypatch):
+    from sentiscope.operators import analyses as an
+    if limit is not None:
+        monkeypatch.setattr(an, "MAX_LITERAL_PHRASES", limit)
     bank = {(r["analysis_id"], r["post_id"]): r["sentiment"] for r in jobs.post_bank(spark, folder).collect()}
     expected = Counter()
     for an in table(folder, "analyses"):
@@ -329,7 +333,11 @@ def test_export_corpus_by_class(spark, folder):
     assert_same_rows(jobs.export_corpus_by_class(spark, folder).collect(), expected)
 
 
-def test_lexicon_and_vector_jobs(spark, folder, stored):
+@pytest.mark.parametrize("limit", [None, 0])
+def test_lexicon_and_vector_jobs(spark, folder, stored, limit, monkeypatch):
+    from sentiscope.operators import lexicon as lx
+    if limit is not None:
+        monkeypatch.setattr(lx, "MAX_LITERAL_LEXICON", limit)
     vectors = brute.parse_vectors(table(folder, "vector_lines"))
     lexicon = table(folder, "lexicon_lines")
     toks = {k: brute.tokenize(r["text"]) for k, r in nonblank(stored).items()}
@@ -376,7 +384,11 @@ def test_nearest_lexicon_word(spark, folder, block, monkeypatch):
         assert sims[cands.index((nearest, pol))] >= best - 1e-6
 
 
-def test_keyword_hit_counts(spark, folder, stored):
+@pytest.mark.parametrize("limit", [None, 0])
+def test_keyword_hit_counts(spark, folder, stored, limit, monkeypatch):
+    from sentiscope.operators import analyses as an
+    if limit is not None:
+        monkeypatch.setattr(an, "MAX_LITERAL_PHRASES", limit)
     expected = []
     by_analysis = {}
     for (a, p), r in stored.items():
