@@ -185,15 +185,17 @@ def analysis_overlap(posts: DataFrame) -> DataFrame:
     counted; pairs are then expanded per distinct set (weighted by its count),
     never per post, so a post held by many analyses costs one set row.
     """
-    sets = (posts.groupBy("post_id").agg(F.array_sort(F.collect_set("analysis_id")).alias("ids"))
-            .where(F.size("ids") >= 2)
-            .groupBy("ids").agg(F.count(F.lit(1)).alias("n")))
+    all_sets = (posts.groupBy("post_id").agg(F.array_sort(F.collect_set("analysis_id")).alias("ids"))
+                .groupBy("ids").agg(F.count(F.lit(1)).alias("n")))
+    # An analysis's stored posts are the posts of every set holding it.
+    sizes = (all_sets.select(F.explode("ids").alias("analysis_id"), "n")
+             .groupBy("analysis_id").agg(F.sum("n").alias("n_posts")))
+    sets = all_sets.where(F.size("ids") >= 2)
     pairs = sets.select("n", F.explode(F.flatten(F.transform(
         F.sequence(F.lit(0), F.size("ids") - 2),
         lambda i: F.transform(F.sequence(i + 1, F.size("ids") - 1),
                               lambda j: F.struct(F.col("ids")[i].alias("a"), F.col("ids")[j].alias("b")))))).alias("p"))
     shared = pairs.groupBy(F.col("p.a").alias("analysis_a"), F.col("p.b").alias("analysis_b")).agg(F.sum("n").alias("shared"))
-    sizes = posts.groupBy("analysis_id").agg(F.count(F.lit(1)).alias("n_posts"))
     sa = sizes.select(F.col("analysis_id").alias("analysis_a"), F.col("n_posts").alias("a_posts"))
     sb = sizes.select(F.col("analysis_id").alias("analysis_b"), F.col("n_posts").alias("b_posts"))
     return (shared.join(sa, "analysis_a").join(sb, "analysis_b")

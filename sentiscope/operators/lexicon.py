@@ -96,26 +96,28 @@ def lexicon_polarity_posts(tokens: DataFrame, lexicon: DataFrame, vectors: DataF
     p_norm = sum(v * v for v in p_vals) ** 0.5
     q_norm = sum(v * v for v in q_vals) ** 0.5
     key = ["analysis_id", "post_id"]
-    occ = tokens.select(*key, F.explode("tokens").alias("word"))
-    hit = occ.join(vectors.select("word", "vector"), "word", "inner")
-    known = hit.groupBy(*key).agg(F.count(F.lit(1)).alias("known_tokens"))
-    sums = (hit.select(*key, F.posexplode("vector").alias("pos", "v"))
-            .groupBy(*key, "pos").agg(F.sum(F.col("v").cast("double")).alias("s")))
-    dots = (sums.groupBy(*key)
-            .agg(F.sum(F.col("s") * F.element_at(p, F.col("pos") + 1)).alias("dp"),
-                 F.sum(F.col("s") * F.element_at(q, F.col("pos") + 1)).alias("dq"),
-                 F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("nx")))
+    # One pass: an outer explode keeps posts without tokens, a left join
+    # keeps unknown words (null vector), and an outer position explode keeps
+    # both as a single null row.
+    occ = tokens.select(*key, F.explode_outer("tokens").alias("word"))
+    hit = occ.join(vectors.select("word", "vector"), "word", "left")
+    sums = (hit.select(*key, F.posexplode_outer("vector").alias("pos", "v"))
+            .groupBy(*key, "pos").agg(F.sum(F.col("v").cast("double")).alias("s"),
+                                      F.count("v").alias("n")))
+    per_post = (sums.groupBy(*key)
+                .agg(F.sum(F.col("s") * F.element_at(p, F.col("pos") + 1)).alias("dp"),
+                     F.sum(F.col("s") * F.element_at(q, F.col("pos") + 1)).alias("dq"),
+                     F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("nx"),
+                     F.coalesce(F.sum(F.when(F.col("pos") == 0, F.col("n"))), F.lit(0)).alias("known_tokens")))
 
     def cos(d, n_other):
         den = F.col("nx") * F.lit(n_other)
         return F.when(den != 0, F.col(d) / den)
-    scored = dots.join(known, key)
-    out = tokens.select(*key).join(scored, key, "left")
-    has = F.coalesce(F.col("known_tokens"), F.lit(0)) > 0
-    return out.select(*key,
-                      F.when(has, cos("dp", p_norm)).otherwise(F.lit(0.0)).alias("positive"),
-                      F.when(has, -cos("dq", q_norm)).otherwise(F.lit(0.0)).alias("negative"),
-                      F.coalesce(F.col("known_tokens"), F.lit(0)).cast("bigint").alias("known_tokens"))
+    has = F.col("known_tokens") > 0
+    return per_post.select(*key,
+                           F.when(has, cos("dp", p_norm)).otherwise(F.lit(0.0)).alias("positive"),
+                           F.when(has, -cos("dq", q_norm)).otherwise(F.lit(0.0)).alias("negative"),
+                           F.col("known_tokens").cast("bigint"))
 
 
 # Candidates compared in one broadcast block; larger lexicons are processed
