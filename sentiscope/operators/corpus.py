@@ -87,7 +87,8 @@ def corpus_lines(corpus: DataFrame) -> DataFrame:
 
 
 def export_by_class(lines: DataFrame, path: str) -> None:
-    """Write the lines as text files, one folder per dataset and polarity."""
+    """Write the lines as text files, one folder per dataset and polarity,
+    into a new folder (an existing one is never replaced)."""
     (lines.repartition("dataset", "polarity").sortWithinPartitions("row_id")
      .select("dataset", "polarity", "line")
-     .write.mode("overwrite").partitionBy("dataset", "polarity").text(path))
+     .write.partitionBy("dataset", "polarity").text(path))

@@ -95,12 +95,14 @@ def fit_naive_bayes(train: DataFrame, label_col: str = "binary_label", **kwargs)
     return PipelineModel(stages=[tokenizer, *fitted.stages])
 
 
-def persist_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
-    """Save a fitted model (with its training IDF) and return the path."""
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
+def persist_model(model: PipelineModel, path: str) -> str:
+    """Save a fitted model (with its training IDF) to a new path and return it.
+
+    A model is never written over an existing one: each fit gets its own
+    path, and readers load the path they are given, so a model in use is
+    never replaced under them.
+    """
+    model.write().save(path)
     return path
 
 
