@@ -88,7 +88,9 @@ def corpus_lines(corpus: DataFrame) -> DataFrame:
 
 def export_by_class(lines: DataFrame, path: str) -> None:
     """Write the lines as text files, one folder per dataset and polarity,
-    into a new folder (an existing one is never replaced)."""
-    (lines.repartition("dataset", "polarity").sortWithinPartitions("row_id")
+    into a new folder (an existing one is never replaced). Every task writes
+    its own files into the folders it holds rows for, so no class is funnelled
+    through one task."""
+    (lines.sortWithinPartitions("dataset", "polarity", "row_id")
      .select("dataset", "polarity", "line")
      .write.partitionBy("dataset", "polarity").text(path))
