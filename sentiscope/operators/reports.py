@@ -205,3 +205,9 @@ def head_rows(df: DataFrame, order_by: list[str], n: int) -> DataFrame:
     """The first ``n`` rows in a total order, with their 1-based position."""
     top = df.orderBy(*order_by).limit(n)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order_by)).cast("int"))
+
+
+def select_by_key(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``on`` columns match a row of ``keys`` exactly
+    (a semi-join: each row of ``df`` at most once, no columns of ``keys``)."""
+    return df.join(keys, on, "left_semi")

@@ -130,3 +130,14 @@ def stream_lines(spark, path: str, fmt: str = "text", options: dict | None = Non
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load(path)
+
+
+def filter_language(posts: DataFrame, lang: str = "en", lang_col: str = "lang") -> DataFrame:
+    """Rows whose language tag equals ``lang`` exactly (case-sensitive, no
+    detection): 'EN' and 'en-gb' are not 'en'."""
+    return posts.where(F.col(lang_col) == F.lit(lang))
+
+
+def drop_blank(posts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Rows whose text is not null, '' or one space (two spaces are kept)."""
+    return posts.where(F.col(text_col).isNotNull() & ~is_blank(F.col(text_col)))

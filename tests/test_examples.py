@@ -196,3 +196,12 @@ def test_saved_model_predicts_as_fitted(spark, tmp_path):
     reloaded = nb.predict_sentiment(posts, nb.load_model(path)).collect()
     assert fitted == reloaded
     assert {r["post_id"]: r["sentiment"] for r in fitted} == {"1": 0.0, "2": 1.0, "3": 1.0}
+
+
+def test_small_filters(spark):
+    posts = spark.createDataFrame([("1", "hi", "en"), ("2", "", "en"), ("3", " ", "EN"), ("4", "  ", "en-gb"),
+                                   ("5", None, "en")], "post_id string, text string, lang string")
+    assert [r["post_id"] for r in src_feed.filter_language(posts).orderBy("post_id").collect()] == ["1", "2", "5"]
+    assert [r["post_id"] for r in src_feed.drop_blank(posts).orderBy("post_id").collect()] == ["1", "4"]
+    keys = spark.createDataFrame([("2",), ("2",), ("9",)], "post_id string")
+    assert [r["post_id"] for r in rp.select_by_key(posts, keys, "post_id").collect()] == ["2"]
