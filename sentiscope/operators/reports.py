@@ -2,9 +2,10 @@
 
 Counts come from one conditional aggregation over the post bank (instead of
 one query per number), so a report is a single consistent snapshot. Report
-snapshots "as of" a request time are computed from per-post change events,
-bucketed by hour, so no analysis - however hot - is ever processed by a
-single task or joined against every request.
+snapshots "as of" a request time are a running sum of per-post change
+events read at each request, computed in time chunks, so no analysis -
+however hot - is ever summed by a single task or joined against every
+request.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentiscope.functions.formatting import hour_start, pct, pct_text, report_datetime
+from sentiscope.functions.formatting import pct, pct_text, report_datetime
 
 VALID_KINDS = ("text", "pie")
 
@@ -93,35 +94,41 @@ def _post_change_events(posts: DataFrame, writes: DataFrame) -> DataFrame:
     return deltas.where(" OR ".join(f"{c} != 0" for c in cols))
 
 
-def counts_as_of(posts: DataFrame, writes: DataFrame, requests: DataFrame) -> DataFrame:
+# Width of the time chunks that bound each running-sum window.
+CHUNK_SECONDS = 60
+
+
+def counts_as_of(posts: DataFrame, writes: DataFrame, requests: DataFrame,
+                 chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Counts per request (report_id, analysis_id, requested_at) as they stood
-    at ``requested_at``.
+    at ``requested_at``: a running sum of change events, read at each request.
 
-    Change events are summed per (analysis, hour). A request takes the full
-    hours before its own from that small table, plus the events of its own
-    hour up to its instant, through an equi-join on (analysis, hour).
+    Requests are placed among the change events of their analysis (after the
+    events of the same instant). The running sum is computed in time chunks:
+    each chunk's total is carried forward over the small (analysis, chunk)
+    table, and each chunk is summed in its own window, so no analysis - however
+    hot - is summed in a single task and no request is paired with events.
     """
     cols = ["d_total", "d_processed", "d_positive", "d_negative"]
     deltas = (_post_change_events(posts, writes)
-              .groupBy("analysis_id", "t").agg(*[F.sum(c).alias(c) for c in cols])
-              .withColumn("hour", hour_start(F.col("t"))))
-    hourly = deltas.groupBy("analysis_id", "hour").agg(*[F.sum(c).alias(c) for c in cols])
-    req = requests.select("report_id", "analysis_id", "requested_at").withColumn("hour", hour_start(F.col("requested_at")))
-    req_hours = req.select("analysis_id", F.col("hour").alias("req_hour")).distinct()
-    before = (req_hours.join(hourly, "analysis_id")
-              .where(F.col("hour") < F.col("req_hour"))
-              .groupBy("analysis_id", "req_hour").agg(*[F.sum(c).alias("b_" + c) for c in cols]))
-    within = (req.join(deltas.withColumnRenamed("hour", "d_hour"),
-                       (req.analysis_id == deltas.analysis_id) & (F.col("hour") == F.col("d_hour"))
-                       & (F.col("t") <= F.col("requested_at")), "inner")
-              .groupBy("report_id").agg(*[F.sum(c).alias("w_" + c) for c in cols]))
-    out = (req.join(before, (req.analysis_id == before.analysis_id) & (req.hour == before.req_hour), "left")
-              .drop(before.analysis_id)
-              .join(within, "report_id", "left"))
+              .groupBy("analysis_id", "t").agg(*[F.sum(c).alias(c) for c in cols]))
+    events = deltas.select("analysis_id", "t", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("report_id"),
+                           *cols)
+    asks = requests.select("analysis_id", F.col("requested_at").alias("t"), F.lit(1).alias("kind"), "report_id",
+                           *[F.lit(0).cast("bigint").alias(c) for c in cols])
+    chunk = F.floor(F.unix_micros(F.col("t")) / F.lit(chunk_seconds * 1_000_000))
+    timeline = events.unionByName(asks).withColumn("chunk", chunk)
+    totals = timeline.groupBy("analysis_id", "chunk").agg(*[F.sum(c).alias(c) for c in cols])
+    before = Window.partitionBy("analysis_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select("analysis_id", "chunk",
+                          *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias("carry_" + c) for c in cols])
+    upto = (Window.partitionBy("analysis_id", "chunk").orderBy("t", "kind")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = timeline.join(carry, ["analysis_id", "chunk"]).select(
+        "kind", "report_id", *[(F.col("carry_" + c) + F.sum(c).over(upto)).alias(c) for c in cols])
     names = ["total", "processed", "positive", "negative"]
-    return out.select("report_id", *[
-        (F.coalesce(F.col("b_" + c), F.lit(0)) + F.coalesce(F.col("w_" + c), F.lit(0))).cast("bigint").alias(n)
-        for c, n in zip(cols, names)])
+    return (running.where(F.col("kind") == 1)
+            .select("report_id", *[F.col(c).cast("bigint").alias(n) for c, n in zip(cols, names)]))
 
 
 def split_report_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -205,3 +205,26 @@ def test_small_filters(spark):
     assert [r["post_id"] for r in src_feed.drop_blank(posts).orderBy("post_id").collect()] == ["1", "4"]
     keys = spark.createDataFrame([("2",), ("2",), ("9",)], "post_id string")
     assert [r["post_id"] for r in rp.select_by_key(posts, keys, "post_id").collect()] == ["2"]
+
+
+@pytest.mark.parametrize("chunk", [60, 1])
+def test_counts_as_of_request_time(spark, chunk):
+    t0 = dt.datetime(2026, 3, 2, 12, 0, 0)
+
+    def at(sec):
+        return t0 + dt.timedelta(seconds=sec)
+    posts = spark.createDataFrame([("a", "1", at(0)), ("a", "2", at(10)), ("a", "3", at(200))],
+                                  "analysis_id string, post_id string, received_at timestamp")
+    writes = spark.createDataFrame(
+        [("a", "1", 1.0, 1, 1, at(5)),      # scored after arrival
+         ("a", "2", 0.0, 1, 1, at(3)),      # written before its post arrives
+         ("a", "1", 0.0, 0, 9, at(7)),      # a lower version written later: ignored
+         ("a", "2", 1.0, 2, 0, at(100))],   # rescored
+        "analysis_id string, post_id string, sentiment double, run_id bigint, batch_id bigint, written_at timestamp")
+    requests = spark.createDataFrame(
+        [("r0", "a", at(0)), ("r1", "a", at(9)), ("r2", "a", at(10)), ("r3", "a", at(100)), ("r4", "a", at(500)),
+         ("r5", "zz", at(500))], "report_id string, analysis_id string, requested_at timestamp")
+    got = {r["report_id"]: (r["total"], r["processed"], r["positive"], r["negative"])
+           for r in rp.counts_as_of(posts, writes, requests, chunk_seconds=chunk).collect()}
+    assert got == {"r0": (1, 0, 0, 0), "r1": (1, 1, 1, 0), "r2": (2, 2, 1, 1), "r3": (2, 2, 2, 0),
+                   "r4": (3, 2, 2, 0), "r5": (0, 0, 0, 0)}
