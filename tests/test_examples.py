@@ -228,3 +228,22 @@ def test_counts_as_of_request_time(spark, chunk):
            for r in rp.counts_as_of(posts, writes, requests, chunk_seconds=chunk).collect()}
     assert got == {"r0": (1, 0, 0, 0), "r1": (1, 1, 1, 0), "r2": (2, 2, 1, 1), "r3": (2, 2, 2, 0),
                    "r4": (3, 2, 2, 0), "r5": (0, 0, 0, 0)}
+
+
+def test_classifiers_learn_a_separable_corpus(spark):
+    from sentiscope.operators import classifiers as cl
+    # made-up corpus: 'bad' rows are negative, 'good' rows positive, 'meh' neutral
+    rows = []
+    for i in range(60):
+        word, label = [("bad awful", 0), ("good great", 4), ("meh okay", 2)][i % 3]
+        rows.append((i, "train" if i < 45 else "test", label, f"{word} day"))
+    corpus = spark.createDataFrame(rows, "row_id bigint, dataset string, label int, text string")
+    binary = corpus.where(F.col("label").isin(0, 4)).withColumn("binary_label", (F.col("label") == 4).cast("int"))
+    test = corpus.where(F.col("dataset") == "test")
+    svc = cl.linear_svc_metrics(binary.where(F.col("dataset") == "train"), test, num_features=1024).first()
+    assert svc["accuracy"] == 100.0 and svc["other"] == 5
+    nn = {r["model"]: r for r in cl.neural_metrics(corpus, test, num_features=256).collect()}
+    assert nn["binary"]["accuracy"] == 100.0 and nn["three_class"]["accuracy"] == 100.0
+    nbm = nb.fit_naive_bayes(binary.where(F.col("dataset") == "train"))
+    scored = nb.predict_sentiment(test.select("row_id", "label", "text"), nbm)
+    assert nb.binary_metrics(scored).first()["accuracy"] == 100.0
