@@ -159,7 +159,7 @@ def nearest_lexicon_word(spark: SparkSession, lexicon: DataFrame, vectors: DataF
     similar in-vocabulary lexicon word. Exact ties go to the smallest word,
     then 'negative' before 'positive'.
 
-    Candidates (the in-vocabulary lexicon, a reference list) are counted
+    Candidates (the in-vocabulary lexicon, a fixed word list) are counted
     first; up to ``CANDIDATE_BLOCK`` of them are broadcast as one matrix,
     and a larger lexicon is compared block by block.
     """
@@ -195,7 +195,7 @@ def lexicon_hits_by_analysis(posts: DataFrame, lexicon: DataFrame, keep_negation
     occurrences of positive and negative lexicon words (a word in both lists
     counts in both; a repeated entry counts once).
 
-    The lexicon (a reference list) is counted and, when small enough, inlined
+    The lexicon (a fixed word list) is counted and, when small enough, inlined
     as two literal word sets, so the posts are read and tokenized once and
     everything is one aggregation per analysis.
     """

@@ -99,7 +99,7 @@ def split_concatenated_payloads(feed: DataFrame) -> DataFrame:
 
 
 def is_blank(text: Column) -> Column:
-    """The reference's notion of a blank post: '' or exactly one space."""
+    """A blank post: '' or exactly one space (two spaces are not blank)."""
     return text.isin("", " ")
 
 
