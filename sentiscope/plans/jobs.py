@@ -26,7 +26,8 @@ from sentiscope.session import scratch_path
 from sentiscope.sources import corpus as src_corpus
 from sentiscope.sources import feed as src_feed
 from sentiscope.sources import lexicon as src_lex
-from sentiscope.sources.tables import read_table
+from sentiscope.sinks import models
+from sentiscope.sources.tables import read_table, table_path
 from sentiscope.functions.text import normalize_text, repair_escapes
 from sentiscope.functions.text import strip_emoji as strip_emoji_text
 from sentiscope.operators.classifiers import linear_svc_metrics, neural_metrics
@@ -312,16 +313,31 @@ def binary_training(spark, folder) -> DataFrame:
     return nb.training_rows(co.binarize_labels(corpus(spark, folder)))
 
 
-def trained_model_path(spark, folder) -> str:
+MODEL_NAME = "naive_bayes_hashed"
+
+
+def _model_key(spark, folder) -> str:
+    return models.fingerprint(spark, [table_path(folder, "corpus_rows")],
+                              f"binary hashed tf-idf {fe.SCORING_FEATURES}")
+
+
+def fit_and_register_model(spark, folder) -> str:
     """Fit the hashed TF-IDF Naive Bayes model on the binary training rows,
-    save it (training IDF included) and return its path."""
+    save it (training IDF included) as a new registered version and return
+    its path."""
     model = nb.fit_naive_bayes(binary_training(spark, folder))
-    return nb.persist_model(model, scratch_path(spark, "models/naive_bayes"))
+    return models.register(spark, model, MODEL_NAME, _model_key(spark, folder))
+
+
+def trained_model_path(spark, folder) -> str:
+    """Path of the saved model for the current corpus: the registered one
+    when this corpus version already has one, else a newly fitted one."""
+    return models.registered(spark, MODEL_NAME, _model_key(spark, folder)) or fit_and_register_model(spark, folder)
 
 
 def train_naive_bayes_model(spark, folder):
-    """Save the model and return its parameter table."""
-    trained_model_path(spark, folder)
+    """Fit, save and register the model; return its parameter table."""
+    fit_and_register_model(spark, folder)
     return nb.model_parameters(binary_training(spark, folder), "binary_label", [0, 1])
 
 
