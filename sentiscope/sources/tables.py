@@ -46,8 +46,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def widen(spark: SparkSession, df: DataFrame) -> DataFrame:
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    """``df`` spread over the default parallelism when it has fewer partitions."""
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the scan as is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
