@@ -1,0 +1 @@
+"""Structured Streaming jobs: feed ingest and scoring, relay-line reassembly, live counts, event-time windows, backfill."""
