@@ -1,82 +1,115 @@
 """Streaming frame reassembly over relay lines.
 
-Each source keeps one buffer across micro-batches in Spark's state store:
-the next line number to consume, the open frame's first line number, its
-analysis and its lines so far. Lines are consumed strictly in ``seq`` order
-(a source's line numbers run from 0 without gaps); lines that arrive ahead of
-a missing one wait in the state. They run through the same rules as the
-batch reassembly (see ``operators.frames``), so a frame split across
-micro-batches is still joined, whatever order the batches arrive in.
+Each micro-batch is reassembled with the same distributed algorithm as the
+batch job (``operators.frames``), so a source carrying a large share of all
+lines is still spread over many tasks. Between micro-batches only small
+per-source state is kept, as versioned tables written by each batch:
+
+* ``wire_state``: per source, the next line number to consume and the frame
+  left open at the end of the batch (its first line number, analysis and
+  its lines so far, joined by spaces);
+* ``wire_pending``: lines that arrived ahead of a missing line number.
+
+A batch consumes each source's lines contiguously from its next line number
+(line numbers run from 0 without gaps), so frames never depend on how lines
+are cut into micro-batches or in which order the batches arrive. The open
+frame re-enters the next batch as one line that starts the frame. A retried
+batch reads the state written before it and writes a new attempt of its own
+outputs, so retries are idempotent.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sentiscope.operators.frames import CLOSE_TAG, OPEN_TAG, decode_frames
-from sentiscope.sinks.batches import persistent_run_id, read_all, write_batch
-from sentiscope.sources.feed import is_blank
 from sentiscope.operators import naive_bayes as nb
+from sentiscope.operators.frames import decode_frames, frame_membership, frames_of
+from sentiscope.sinks.batches import latest_batch_path, persistent_run_id, read_all, write_batch
+from sentiscope.sources.feed import is_blank
 
-from sentiscope.session import ship_by_value
-
-ship_by_value(sys.modules[__name__])
-
-FRAME_SCHEMA = "source string, first_seq bigint, last_seq bigint, analysis_id string, frame string"
-# Per source: the next line number to consume, the open frame (first line,
-# analysis, lines so far) and lines that arrived ahead of a missing one.
-BUFFER_SCHEMA = ("next_seq bigint, first_seq bigint, analysis_id string, lines array<string>, "
-                 "ahead array<struct<seq: bigint, analysis_id: string, line: string>>")
+LINE_SCHEMA = "source string, seq bigint, analysis_id string, line string"
+STATE_SCHEMA = "source string, next_seq bigint, open_first bigint, open_analysis string, open_text string"
 WIRE_SCORE_SCHEMA = ("analysis_id string, post_id string, source string, first_seq bigint, text string, "
                      "tokens array<string>, sentiment double, written_at timestamp, run_id bigint, batch_id bigint")
-
-
-def _reassemble(key, batches, state: GroupState):
-    """Consume a source's lines strictly in ``seq`` order (line numbers run
-    from 0 without gaps), whatever order its micro-batches arrive in."""
-    source = key[0]
-    next_seq, first, analysis, buf, ahead = 0, None, None, [], {}
-    if state.exists:
-        next_seq, first, analysis, buf, pending = state.get
-        buf = list(buf)
-        ahead = {int(r[0]): (r[1], r[2]) for r in pending}
-    for pdf in batches:
-        for seq, aid, line in zip(pdf["seq"], pdf["analysis_id"], pdf["line"]):
-            if int(seq) >= next_seq:
-                ahead[int(seq)] = (aid, line)
-    out = []
-    while next_seq in ahead:
-        aid, line = ahead.pop(next_seq)
-        seq = next_seq
-        next_seq += 1
-        if line == "":
-            continue
-        if line.startswith(OPEN_TAG):
-            if line.endswith(CLOSE_TAG):
-                out.append((source, seq, seq, aid, line))
-                first, analysis, buf = None, None, []
-            else:
-                first, analysis, buf = seq, aid, [line]
-        elif first is not None:
-            buf.append(line)
-            if line.endswith(CLOSE_TAG):
-                out.append((source, first, seq, analysis, " ".join(buf)))
-                first, analysis, buf = None, None, []
-    state.update((next_seq, first, analysis, buf, [(k, a, ln) for k, (a, ln) in sorted(ahead.items())]))
-    yield pd.DataFrame(out, columns=["source", "first_seq", "last_seq", "analysis_id", "frame"])
-
-
-def frames_stream(lines_stream: DataFrame) -> DataFrame:
-    """Frames of a stream of (source, seq, analysis_id, line)."""
-    return (lines_stream.select("source", "seq", "analysis_id", "line").groupBy("source")
-            .applyInPandasWithState(_reassemble, FRAME_SCHEMA, BUFFER_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+# Lines per chunk when looking for the first missing line number.
+GAP_CHUNK = 1 << 16
+
+
+def _latest(spark: SparkSession, base: str, before: int, schema: str) -> DataFrame:
+    path = latest_batch_path(spark, base, before=before)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def contiguous_steps(cand: DataFrame, chunk: int | None = None) -> DataFrame:
+    """Per source, ``step``: how many line numbers from its next one on are
+    present without a gap. ``cand`` holds distinct (source, off), off being
+    the distance from the source's next line number.
+
+    Lines are counted per chunk of ``chunk`` line numbers; only the first
+    chunk that is missing or incomplete is ranked line by line, so no source
+    is ever ranked whole."""
+    size = chunk or GAP_CHUNK
+    c = cand.withColumn("chunk", F.floor(F.col("off") / size))
+    per_chunk = c.groupBy("source", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("source").orderBy("chunk")
+    ranked = per_chunk.withColumn("rn", F.row_number().over(order) - 1)
+    first_short = (ranked.where(~((F.col("chunk") == F.col("rn")) & (F.col("n") == size)))
+                   .groupBy("source").agg(F.min("rn").alias("f")))
+    totals = per_chunk.groupBy("source").agg(F.sum("n").alias("all_present"))
+    in_f = c.join(first_short, "source").where(F.col("chunk") == F.col("f"))
+    gaps = (in_f.withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("off")) - 1)
+            .where(F.col("off") != F.col("f") * size + F.col("rank"))
+            .groupBy("source").agg(F.min("rank").alias("g")))
+    present = in_f.groupBy("source").agg(F.count(F.lit(1)).alias("present"))
+    step = (F.when(F.col("f").isNull(), F.col("all_present"))
+            .otherwise(F.col("f") * size + F.coalesce(F.col("g"), F.col("present"), F.lit(0))))
+    return (totals.join(first_short, "source", "left").join(gaps, "source", "left")
+            .join(present, "source", "left").select("source", step.cast("bigint").alias("step")))
+
+
+def reassemble_batch(spark: SparkSession, lines: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """Frames closed by this micro-batch; writes the state and the pending
+    lines that the next batch starts from."""
+    state = _latest(spark, f"{store}/wire_state", batch_id, STATE_SCHEMA)
+    pending = _latest(spark, f"{store}/wire_pending", batch_id, LINE_SCHEMA)
+    incoming = (lines.select("source", "seq", "analysis_id", "line").unionByName(pending)
+                .dropDuplicates(["source", "seq"]))
+    cand = (incoming.join(state.select("source", "next_seq"), "source", "left")
+            .withColumn("next_seq", F.coalesce(F.col("next_seq"), F.lit(0).cast("bigint")))
+            .where(F.col("seq") >= F.col("next_seq"))
+            .withColumn("off", F.col("seq") - F.col("next_seq")))
+    steps = contiguous_steps(cand.select("source", "off"))
+    marked = cand.join(steps, "source").withColumn("take", F.col("off") < F.col("step"))
+    consumed = marked.where("take").select("source", "seq", "analysis_id", "line")
+    ahead = marked.where(~F.col("take")).select("source", "seq", "analysis_id", "line")
+
+    # Sources that consume lines now: their open frame re-enters as one line.
+    active = steps.where(F.col("step") > 0).select("source", "step")
+    reopened = (state.where(F.col("open_first").isNotNull()).join(active.select("source"), "source", "left_semi")
+                .select("source", F.col("open_first").alias("seq"), F.col("open_analysis").alias("analysis_id"),
+                        F.col("open_text").alias("line")))
+    members = frame_membership(consumed.unionByName(reopened))
+    frames = frames_of(members)
+
+    last_open = members.groupBy("source").agg(F.max("opener").alias("last_opener"))
+    tail = (members.join(last_open, "source")
+            .where((F.col("opener") == F.col("last_opener")) & F.col("close_seq").isNull()
+                   & ~F.coalesce(F.col("self_closed"), F.lit(False)))
+            .groupBy("source")
+            .agg(F.min("seq").alias("open_first"), F.first("analysis_id").alias("open_analysis"),
+                 F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "line"))),
+                                          lambda x: x["line"]), " ").alias("open_text")))
+    moved = (active.join(state.select("source", "next_seq"), "source", "left").join(tail, "source", "left")
+             .select("source", (F.coalesce(F.col("next_seq"), F.lit(0)) + F.col("step")).alias("next_seq"),
+                     "open_first", "open_analysis", "open_text"))
+    unchanged = state.join(active.select("source"), "source", "left_anti")
+    write_batch(unchanged.unionByName(moved), f"{store}/wire_state", f"batch_id={batch_id}")
+    write_batch(ahead, f"{store}/wire_pending", f"batch_id={batch_id}")
+    return frames
 
 
 def start_wire_scoring(spark: SparkSession, lines_stream: DataFrame, model_path: str, store: str,
@@ -88,7 +121,8 @@ def start_wire_scoring(spark: SparkSession, lines_stream: DataFrame, model_path:
     run_id = persistent_run_id(spark, checkpoint + "-run")
     model = nb.load_model(model_path)
 
-    def handle(frames: DataFrame, batch_id: int) -> None:
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        frames = reassemble_batch(spark, lines, batch_id, store)
         posts = decode_frames(frames)
         scored = (model.transform(posts.where(~is_blank(F.col("text"))))
                   .select("analysis_id", "post_id", "source", "first_seq", "text", "tokens",
@@ -99,8 +133,7 @@ def start_wire_scoring(spark: SparkSession, lines_stream: DataFrame, model_path:
         rows = scored.unionByName(blank).withColumn("written_at", F.current_timestamp())
         write_batch(rows, f"{store}/wire_scores", f"run_id={run_id}/batch_id={batch_id}")
 
-    writer = (frames_stream(lines_stream).writeStream.foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
+    writer = lines_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 

@@ -247,3 +247,12 @@ def test_classifiers_learn_a_separable_corpus(spark):
     nbm = nb.fit_naive_bayes(binary.where(F.col("dataset") == "train"))
     scored = nb.predict_sentiment(test.select("row_id", "label", "text"), nbm)
     assert nb.binary_metrics(scored).first()["accuracy"] == 100.0
+
+
+def test_contiguous_steps_find_the_first_gap(spark):
+    from sentiscope.streaming.wire import contiguous_steps
+    rows = ([("a", o) for o in (0, 1, 2, 3, 5, 6)] + [("b", o) for o in (1, 2)] + [("c", o) for o in range(6)]
+            + [("d", o) for o in (0, 1, 2, 3)] + [("e", o) for o in (0, 1, 4, 5)])
+    cand = spark.createDataFrame(rows, "source string, off bigint")
+    got = {r["source"]: r["step"] for r in contiguous_steps(cand, chunk=2).collect()}
+    assert got == {"a": 4, "b": 0, "c": 6, "d": 4, "e": 2}

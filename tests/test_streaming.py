@@ -182,3 +182,21 @@ def test_stop_gracefully_after_running_batch(spark, sf001):
     sf.stop_gracefully(q)
     assert not q.isActive
     assert sf.current_scores_table(spark, store).count() > 0
+
+
+def test_wire_stream_with_small_chunks(spark, sf001, monkeypatch):
+    from sentiscope.operators import frames as fr
+    from sentiscope.streaming import wire as sw
+    monkeypatch.setattr(fr, "CHUNK_LINES", 4)
+    monkeypatch.setattr(sw, "GAP_CHUNK", 3)
+    src = tempfile.mkdtemp(prefix="wire-chunks-")
+    split_table(sf001, "wire_lines", ["seq", "source"], 3, src)
+    files = sorted(os.listdir(src))
+    now = time.time()
+    for i, name in enumerate([files[1], files[2], files[0]]):
+        os.utime(os.path.join(src, name), (now + i, now + i))
+    model = jobs.trained_model_path(spark, sf001)
+    streamed = stream_jobs.score_wire_stream(spark, src, model_path=model, max_files_per_trigger=1)
+    monkeypatch.undo()
+    whole = stream_jobs.score_wire_stream(spark, sf001, model_path=model)
+    assert_same_rows(streamed.collect(), whole.collect())
