@@ -2,10 +2,15 @@
 
 Keyword matching treats a text and a phrase as sets of words (maximal runs of
 Unicode letters and digits, lower-cased). A phrase matches a post when every
-phrase word is a post word. Matching is an equi-join of post words against
-phrase words (an inverted index) followed by a count per (post, phrase): no
-post is ever paired with a phrase it shares no word with, so there is no
-cross product.
+phrase word is a post word. Two plans compute it, neither with a cross
+product:
+
+* routing a post to every analysis is an equi-join of post words against
+  phrase words (an inverted index) followed by a count per (post, phrase);
+* counting an analysis's own posts per phrase checks each post against the
+  phrases of its analysis, inlined as a literal lookup after a size check
+  (the analysis table is a small dimension), so the posts are read once;
+  beyond the size limit the join plan is used.
 """
 
 from __future__ import annotations
