@@ -32,8 +32,6 @@ from sentiscope.sources.feed import is_blank, parse_created_at
 
 ship_by_value(sys.modules[__name__])
 
-ship_by_value(sys.modules[__name__])
-
 EVENT_SCHEMA = ("analysis_id string, post_id string, is_post boolean, run_id bigint, batch_id bigint, "
                 "sentiment double")
 DELTA_SCHEMA = "analysis_id string, d_total bigint, d_processed bigint, d_positive bigint, d_negative bigint"
