@@ -203,3 +203,20 @@ def top_vocabulary(tokens: DataFrame, limit: int = VOCAB_LIMIT) -> list[str]:
     """
     counts = tokens.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     return [r["term"] for r in counts.orderBy(F.col("n").desc(), F.col("term").asc()).limit(limit).collect()]
+
+
+def score_agreement(bank: DataFrame, model: PipelineModel) -> DataFrame:
+    """Per analysis, how the current scores in the log compare with what
+    ``model`` predicts now, over non-blank posts that have a score.
+
+    The bank rows are scored directly (one pass), so each post's logged and
+    predicted classes sit in the same row."""
+    scored = predict_sentiment(bank.where(F.col("sentiment") >= 0)
+                               .select("analysis_id", "post_id", "text", F.col("sentiment").alias("logged")),
+                               model)
+    logged, now = F.col("logged"), F.col("sentiment")
+    return (scored.groupBy("analysis_id")
+            .agg(F.count(F.lit(1)).alias("scored"), F.count_if(logged == now).alias("agree"),
+                 F.count_if((logged == 0.0) & (now == 1.0)).alias("now_positive"),
+                 F.count_if((logged == 1.0) & (now == 0.0)).alias("now_negative"))
+            .withColumn("agreement_pct", F.try_divide(F.col("agree") * 100.0, F.col("scored"))))

@@ -347,6 +347,11 @@ def score_stored_posts(spark, folder):
     return nb.predict_sentiment(posts, model).select("analysis_id", "post_id", "sentiment")
 
 
+def score_agreement_by_analysis(spark, folder):
+    """Audit the score log against the saved model's current predictions."""
+    return nb.score_agreement(post_bank(spark, folder), nb.load_model(trained_model_path(spark, folder)))
+
+
 def _test_rows(spark, folder) -> DataFrame:
     c = corpus(spark, folder)
     return c.where((F.col("dataset") == "test") & ~is_blank(F.col("text")))

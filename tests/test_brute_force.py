@@ -435,3 +435,18 @@ def test_lexicon_polarity(spark, folder, stored):
         else:
             expected_posts.append((a, p, 0.0, 0.0, 0))
     assert_same_rows(jobs.lexicon_polarity_posts(spark, folder).collect(), expected_posts, digits=6)
+
+
+def test_score_agreement_by_analysis(spark, folder):
+    bank = {(r["analysis_id"], r["post_id"]): (r["sentiment"], r["text"]) for r in jobs.post_bank(spark, folder).collect()}
+    now = {(r["analysis_id"], r["post_id"]): r["sentiment"] for r in jobs.score_stored_posts(spark, folder).collect()}
+    per = {}
+    for key, (logged, text) in bank.items():
+        if logged >= 0 and text not in ("", " "):
+            p = per.setdefault(key[0], [0, 0, 0, 0])
+            p[0] += 1
+            p[1] += logged == now[key]
+            p[2] += logged == 0.0 and now[key] == 1.0
+            p[3] += logged == 1.0 and now[key] == 0.0
+    expected = [(a, *v, 100.0 * v[1] / v[0]) for a, v in per.items()]
+    assert_same_rows(jobs.score_agreement_by_analysis(spark, folder).collect(), expected)
