@@ -106,6 +106,7 @@ def test_feed_reasons(spark):
 
 
 def test_stored_posts_keep_smallest_delivery(spark):
+    # made-up deliveries of one post: a later copy arrives with a smaller delivery id
     payloads = ['{"id_str":"7","text":"later copy","lang":"en"}', '{"id_str":"7","text":"first","lang":"en"}']
     feed = spark.createDataFrame([(20, "a", dt.datetime(2026, 3, 2), payloads[0]),
                                   (10, "a", dt.datetime(2026, 3, 3), payloads[1]),
@@ -116,6 +117,7 @@ def test_stored_posts_keep_smallest_delivery(spark):
 
 
 def test_resolve_and_compact(spark):
+    # made-up posts and score writes, including a retried write and one for an unknown post
     posts = spark.createDataFrame([("a", "1", "t1"), ("a", "2", "t2"), ("b", "1", "t3")],
                                   "analysis_id string, post_id string, text string")
     t = dt.datetime(2026, 3, 2)
@@ -135,6 +137,7 @@ def test_resolve_and_compact(spark):
 
 
 def test_define_analyses_and_keywords(spark):
+    # made-up analyses and posts
     raw = spark.createDataFrame([("x", "football, Final Match,", None, None), ("y", "Night  BUS,bus night", "", "running")],
                                 "analysis_id string, keywords_text string, notes_text string, status string")
     raw = raw.select("analysis_id", F.lit("n").alias("name"), F.lit(None).cast("string").alias("mode"),
@@ -186,6 +189,7 @@ def test_vectors_and_lexicon_example(spark):
 
 
 def test_saved_model_predicts_as_fitted(spark, tmp_path):
+    # made-up training rows
     train = spark.createDataFrame([(1, "train", 0, "bad awful"), (2, "train", 1, "good great"), (3, "train", 1, "great")] * 3,
                                   "row_id int, dataset string, binary_label int, text string")
     model = nb.fit_naive_bayes(train)
