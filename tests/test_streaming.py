@@ -200,3 +200,21 @@ def test_wire_stream_with_small_chunks(spark, sf001, monkeypatch):
     monkeypatch.undo()
     whole = stream_jobs.score_wire_stream(spark, sf001, model_path=model)
     assert_same_rows(streamed.collect(), whole.collect())
+
+
+def test_ingest_stream_keeps_smallest_delivery_within_a_batch(spark):
+    import datetime as dt
+    import pyarrow as pa
+    src = tempfile.mkdtemp(prefix="feed-copies-")
+    store = tempfile.mkdtemp(prefix="ingest-copies-")
+    # made-up deliveries: copies of one post, the smaller delivery id stored later in the file
+    rows = [(20, "a", dt.datetime(2026, 3, 2, 1), '{"id_str":"7","text":"copy","lang":"en"}'),
+            (30, "a", dt.datetime(2026, 3, 2, 2), '{"id_str":"8","text":"other","lang":"en"}'),
+            (10, "a", dt.datetime(2026, 3, 2, 3), '{"id_str":"7","text":"first","lang":"en"}')]
+    table = pa.table({"delivery_id": [r[0] for r in rows], "analysis_id": [r[1] for r in rows],
+                      "received_at": pa.array([r[2] for r in rows], pa.timestamp("us", tz="UTC")),
+                      "payload": [r[3] for r in rows]})
+    pq.write_table(table, os.path.join(src, "feed_messages-0000.parquet"))
+    got = {r["post_id"]: (r["delivery_id"], r["text"])
+           for r in stream_jobs.ingest_feed_stream(spark, src, store=store).collect()}
+    assert got == {"7": (10, "first"), "8": (30, "other")}
