@@ -165,6 +165,9 @@ def start_batch_idf_scoring(spark: SparkSession, posts_stream: DataFrame, model_
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         posts = batch.where(~is_blank(F.col("text"))).select("analysis_id", "post_id", "text")
+        if posts.isEmpty():
+            # Nothing to weight: an empty batch writes nothing.
+            return
         tf = PipelineModel(stages=[tokenizer, counts]).transform(posts)
         idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf)
         scored = PipelineModel(stages=[idf, classifier]).transform(tf)

@@ -218,3 +218,35 @@ def test_ingest_stream_keeps_smallest_delivery_within_a_batch(spark):
     got = {r["post_id"]: (r["delivery_id"], r["text"])
            for r in stream_jobs.ingest_feed_stream(spark, src, store=store).collect()}
     assert got == {"7": (10, "first"), "8": (30, "other")}
+
+
+def test_streams_accept_empty_batches(spark, sf001):
+    import pyarrow as pa
+    src = tempfile.mkdtemp(prefix="feed-empty-")
+    empty = pa.table({"delivery_id": pa.array([], pa.int64()), "analysis_id": pa.array([], pa.string()),
+                      "received_at": pa.array([], pa.timestamp("us", tz="UTC")), "payload": pa.array([], pa.string())})
+    pq.write_table(empty, os.path.join(src, "feed_messages-0000.parquet"))
+    model = jobs.trained_model_path(spark, sf001)
+    assert stream_jobs.score_with_batch_idf(spark, src, model_path=model).count() == 0
+    assert stream_jobs.score_feed_stream(spark, src, model_path=model).count() == 0
+    assert stream_jobs.windowed_sentiment_stream(spark, src, model_path=model).count() == 0
+
+
+def test_relay_and_count_streams_accept_empty_input(spark, sf001):
+    import pyarrow as pa
+    src = tempfile.mkdtemp(prefix="empty-inputs-")
+    ts = pa.timestamp("us", tz="UTC")
+    pq.write_table(pa.table({"source": pa.array([], pa.string()), "seq": pa.array([], pa.int64()),
+                             "analysis_id": pa.array([], pa.string()), "line": pa.array([], pa.string()),
+                             "arrived_at": pa.array([], ts)}), os.path.join(src, "wire_lines-0000.parquet"))
+    pq.write_table(pa.table({"delivery_id": pa.array([], pa.int64()), "analysis_id": pa.array([], pa.string()),
+                             "received_at": pa.array([], ts), "payload": pa.array([], pa.string())}),
+                   os.path.join(src, "feed_messages-0000.parquet"))
+    pq.write_table(pa.table({"analysis_id": pa.array([], pa.string()), "post_id": pa.array([], pa.string()),
+                             "sentiment": pa.array([], pa.float64()), "run_id": pa.array([], pa.int64()),
+                             "batch_id": pa.array([], pa.int64()), "written_at": pa.array([], ts)}),
+                   os.path.join(src, "score_writes-0000.parquet"))
+    model = jobs.trained_model_path(spark, sf001)
+    assert stream_jobs.score_wire_stream(spark, src, model_path=model).count() == 0
+    assert stream_jobs.stream_report_counts(spark, src).count() == 0
+    assert stream_jobs.ingest_feed_stream(spark, src).count() == 0
