@@ -49,19 +49,25 @@ def hashed_term_frequencies(tokens: DataFrame, num_features: int = SCORING_FEATU
                      F.col("z.values").cast("bigint").alias("tf")))
 
 
-def tf_idf_weights(tokens: DataFrame) -> DataFrame:
-    """Term counts weighted by ln((N+1)/(df+1)) over all documents.
+def tf_idf_weights(tokens: DataFrame, fit_on: DataFrame | None = None, min_doc_freq: int = 0) -> DataFrame:
+    """Term counts weighted by ln((N+1)/(df+1)).
 
+    N and the document frequencies come from ``fit_on`` (the same documents
+    by default); a term held by fewer than ``min_doc_freq`` of them weighs 0.
     N (one scalar) is counted first; document frequencies are one
     aggregation per term, joined back on the term.
     """
-    n_docs = tokens.count()
+    docs = tokens if fit_on is None else fit_on
+    n_docs = docs.count()
     tf = term_frequencies(tokens)
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = df.select("term", F.log((F.lit(n_docs + 1.0)) / (F.col("df") + 1.0)).alias("idf"))
-    return (tf.join(idf, "term")
-            .select("analysis_id", "post_id", "term", F.col("tf").cast("bigint"), "idf",
-                    (F.col("tf") * F.col("idf")).alias("weight")))
+    doc_terms = tf if fit_on is None else term_frequencies(fit_on)
+    df = doc_terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    idf = df.select("term", F.when(F.col("df") >= min_doc_freq,
+                                   F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1.0))).otherwise(F.lit(0.0)).alias("idf"))
+    joined = tf.join(idf, "term", "left").withColumn(
+        "idf", F.coalesce(F.col("idf"), F.lit(0.0) if min_doc_freq > 0 else F.log(F.lit(n_docs + 1.0))))
+    return joined.select("analysis_id", "post_id", "term", F.col("tf").cast("bigint"), "idf",
+                         (F.col("tf") * F.col("idf")).alias("weight"))
 
 
 def plain_feature_stages(num_features: int = PLAIN_FEATURES, min_doc_freq: int = PLAIN_MIN_DOC_FREQ):

@@ -24,7 +24,7 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IDF, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, IDF, IDFModel, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,10 +110,26 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def predict_sentiment(posts: DataFrame, model: PipelineModel, keep: list[str] | None = None) -> DataFrame:
-    """Add ``tokens`` and ``sentiment`` (the predicted class) to non-blank posts."""
+def predict_sentiment(posts: DataFrame, model: PipelineModel, keep: list[str] | None = None,
+                      idf: str = "model") -> DataFrame:
+    """Add ``tokens`` and ``sentiment`` (the predicted class) to non-blank posts.
+
+    ``idf="model"`` weights terms with the training IDF saved in the model, so
+    a score never depends on other posts. ``idf="batch"`` refits the IDF on
+    the posts being scored (as scorers that refit per batch do); the
+    tokenizer, term counts and classifier of the model are kept.
+    """
     keep = keep or [c for c in posts.columns]
-    scored = model.transform(posts.where(~is_blank(F.col("text"))))
+    rows = posts.where(~is_blank(F.col("text")))
+    if idf == "batch" and len(model.stages) == 4 and isinstance(model.stages[2], IDFModel):
+        tokenizer, counts, _, classifier = model.stages
+        tf = PipelineModel(stages=[tokenizer, counts]).transform(rows)
+        refit = IDF(inputCol=model.stages[2].getInputCol(), outputCol=model.stages[2].getOutputCol()).fit(tf)
+        scored = PipelineModel(stages=[refit, classifier]).transform(tf)
+    elif idf == "model":
+        scored = model.transform(rows)
+    else:
+        raise ValueError(f"idf must be 'model' or 'batch' for a TF-IDF model, got {idf!r}")
     return scored.select(*keep, "tokens", F.col("prediction").alias("sentiment"))
 
 

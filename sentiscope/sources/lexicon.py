@@ -23,6 +23,14 @@ def read_lexicon(lines: DataFrame) -> DataFrame:
     return lines.select(F.col("list_name").alias("polarity"), "line_no", F.col("line").alias("word"))
 
 
+def read_lexicon_files(spark, positive_path: str, negative_path: str) -> DataFrame:
+    """Two word-list files (one word per line) as (word, polarity), lines
+    kept exactly as read."""
+    pos = spark.read.text(positive_path).select(F.col("value").alias("word"), F.lit("positive").alias("polarity"))
+    neg = spark.read.text(negative_path).select(F.col("value").alias("word"), F.lit("negative").alias("polarity"))
+    return pos.unionByName(neg)
+
+
 def vector_dims(lines: DataFrame) -> int:
     """The dimension count from the header line (a single scalar)."""
     header = lines.where(F.col("line_no") == 1).select("line").first()

@@ -18,8 +18,6 @@ from __future__ import annotations
 import sys
 
 import pandas as pd
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IDF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -161,17 +159,14 @@ def start_batch_idf_scoring(spark: SparkSession, posts_stream: DataFrame, model_
     """
     from sentiscope.streaming.feed import _trigger
     saved = nb.load_model(model_path)
-    tokenizer, counts, _, classifier = saved.stages
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         posts = batch.where(~is_blank(F.col("text"))).select("analysis_id", "post_id", "text")
         if posts.isEmpty():
             # Nothing to weight: an empty batch writes nothing.
             return
-        tf = PipelineModel(stages=[tokenizer, counts]).transform(posts)
-        idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf)
-        scored = PipelineModel(stages=[idf, classifier]).transform(tf)
-        write_batch(scored.select("analysis_id", "post_id", F.col("prediction").alias("sentiment")),
+        scored = nb.predict_sentiment(posts, saved, keep=["analysis_id", "post_id"], idf="batch")
+        write_batch(scored.select("analysis_id", "post_id", "sentiment"),
                     f"{store}/batch_idf_scores", f"batch_id={batch_id}")
 
     writer = posts_stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store}/checkpoints/batch_idf")

@@ -260,3 +260,30 @@ def test_contiguous_steps_find_the_first_gap(spark):
     cand = spark.createDataFrame(rows, "source string, off bigint")
     got = {r["source"]: r["step"] for r in contiguous_steps(cand, chunk=2).collect()}
     assert got == {"a": 4, "b": 0, "c": 6, "d": 4, "e": 2}
+
+
+def test_tf_idf_options_and_batch_idf(spark, tmp_path):
+    from sentiscope.operators import features as fe
+    # made-up token lists
+    tokens = spark.createDataFrame([("a", "1", ["x", "y", "x"]), ("a", "2", ["y"]), ("a", "3", [])],
+                                   "analysis_id string, post_id string, tokens array<string>")
+    w = {(r["post_id"], r["term"]): r["idf"] for r in fe.tf_idf_weights(tokens).collect()}
+    import math
+    assert w[("1", "x")] == pytest.approx(math.log(4 / 2)) and w[("2", "y")] == pytest.approx(math.log(4 / 3))
+    w2 = {(r["post_id"], r["term"]): r["idf"] for r in fe.tf_idf_weights(tokens, min_doc_freq=2).collect()}
+    assert w2[("1", "x")] == 0.0 and w2[("1", "y")] == pytest.approx(math.log(4 / 3))
+    other = spark.createDataFrame([("b", "9", ["x"])], tokens.schema)
+    w3 = {(r["post_id"], r["term"]): r["idf"] for r in fe.tf_idf_weights(tokens, fit_on=other).collect()}
+    assert w3[("1", "x")] == pytest.approx(math.log(2 / 2)) and w3[("1", "y")] == pytest.approx(math.log(2))
+    train = spark.createDataFrame([(1, "train", 0, "bad awful"), (2, "train", 1, "good great")] * 3,
+                                  "row_id int, dataset string, binary_label int, text string")
+    model = nb.fit_naive_bayes(train)
+    one = spark.createDataFrame([("a", "1", "good")], "analysis_id string, post_id string, text string")
+    # a batch of one post gets all-zero weights, so the prior decides
+    assert nb.predict_sentiment(one, model, idf="batch").first()["sentiment"] == 0.0
+    assert nb.predict_sentiment(one, model).first()["sentiment"] == 1.0
+    pos, neg = tmp_path / "pos.txt", tmp_path / "neg.txt"
+    pos.write_text("good\n;comment\nGreat \n")
+    neg.write_text("bad\n")
+    got = sorted((r["polarity"], r["word"]) for r in src_lex.read_lexicon_files(spark, str(pos), str(neg)).collect())
+    assert got == [("negative", "bad"), ("positive", ";comment"), ("positive", "Great "), ("positive", "good")]
