@@ -75,10 +75,25 @@ def count_events(posts_stream: DataFrame, writes_stream: DataFrame) -> DataFrame
     return posts.unionByName(writes)
 
 
+def _reduce_events(batches):
+    """Within one partition, keep per key one post marker and its
+    highest-versioned write: all the keyed state needs, so retried and
+    repeated writes are reduced before they are shuffled."""
+    frames = [pdf for pdf in batches if not pdf.empty]
+    if not frames:
+        return
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    key = ["analysis_id", "post_id"]
+    posts = pdf[pdf["is_post"]].drop_duplicates(key)
+    writes = pdf[~pdf["is_post"]].sort_values(["run_id", "batch_id"]).drop_duplicates(key, keep="last")
+    yield pd.concat([posts, writes], ignore_index=True)
+
+
 def start_report_counts(spark: SparkSession, posts_stream: DataFrame, writes_stream: DataFrame, store: str,
                         trigger: str | None = None) -> StreamingQuery:
     from sentiscope.streaming.feed import _trigger
-    deltas = (count_events(posts_stream, writes_stream).groupBy("analysis_id", "post_id")
+    deltas = (count_events(posts_stream, writes_stream).mapInPandas(_reduce_events, EVENT_SCHEMA)
+              .groupBy("analysis_id", "post_id")
               .applyInPandasWithState(_track_key, DELTA_SCHEMA, KEY_STATE, "append", GroupStateTimeout.NoTimeout))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
