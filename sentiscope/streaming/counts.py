@@ -10,7 +10,9 @@ higher version replaces a lower one, and repeats change nothing.
 
 ``start_windowed_counts`` scores stored posts per micro-batch and adds their
 counts to 10-minute event-time windows; deliveries more than two hours after
-their event time are counted apart as late.
+their event time are counted apart as late. Each batch also appends, once,
+the windows whose on-time counts can no longer change (window end plus two
+hours at or before the latest delivery seen) to ``final_windows``.
 """
 
 from __future__ import annotations
@@ -142,20 +144,58 @@ def start_windowed_counts(spark: SparkSession, posts_stream: DataFrame, model_pa
                        F.count_if(F.col("late")).alias("late"),
                        F.max("received_at").alias("max_received")))
         write_batch(counts, f"{store}/window_deltas", f"batch_id={batch_id}")
+        emit_final_windows(spark, store, batch_id)
 
     writer = posts_stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store}/checkpoints/windows")
     return _trigger(writer, trigger).start()
 
 
+WINDOW_COUNT_SCHEMA = ("analysis_id string, window_start timestamp, posts bigint, positive bigint, negative bigint, "
+                       "pending bigint, late bigint, max_received timestamp, batch_id bigint, attempt string")
+FINAL_SCHEMA = ("analysis_id string, window_start timestamp, posts bigint, positive bigint, negative bigint, "
+                "pending bigint, batch_id bigint, attempt string")
+
+
+def _counted_deltas(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame:
+    """Window deltas of every batch (one attempt each), up to batch ``upto``."""
+    deltas = read_all(spark, f"{store}/window_deltas", WINDOW_COUNT_SCHEMA)
+    if upto is not None:
+        deltas = deltas.where(F.col("batch_id") <= upto)
+    first_attempt = deltas.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return deltas.join(first_attempt, ["batch_id", "attempt"], "left_semi")
+
+
+def emit_final_windows(spark: SparkSession, store: str, batch_id: int) -> None:
+    """Append the windows that can no longer gain on-time posts: the end of
+    the window plus two hours lies at or before the latest delivery seen so
+    far. Each window is emitted once, with its on-time counts; late posts keep
+    being counted apart in the window table."""
+    counted = _counted_deltas(spark, store, upto=batch_id)
+    watermark = counted.agg(F.max("max_received")).first()[0]
+    if watermark is None:
+        return
+    cols = ["posts", "positive", "negative", "pending"]
+    end_plus_grace = F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS + LATE_AFTER_SECONDS} SECONDS")
+    final = (counted.groupBy("analysis_id", "window_start").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+             .where(end_plus_grace <= F.lit(watermark)))
+    emitted = read_all(spark, f"{store}/final_windows", FINAL_SCHEMA).where(F.col("batch_id") < batch_id)
+    new = final.join(emitted.select("analysis_id", "window_start"), ["analysis_id", "window_start"], "left_anti")
+    write_batch(new, f"{store}/final_windows", f"batch_id={batch_id}")
+
+
+def final_windows_table(spark: SparkSession, store: str) -> DataFrame:
+    """Windows emitted as final, each once (one attempt per batch)."""
+    emitted = read_all(spark, f"{store}/final_windows", FINAL_SCHEMA)
+    first_attempt = emitted.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return (emitted.join(first_attempt, ["batch_id", "attempt"], "left_semi")
+            .select("analysis_id", "window_start", "posts", "positive", "negative", "pending", "batch_id"))
+
+
 def windowed_counts_table(spark: SparkSession, store: str) -> DataFrame:
     """Window counts summed over batches, with ``final`` set once the window
     can no longer gain on-time posts (its end plus two hours has passed the
     latest delivery seen)."""
-    schema = ("analysis_id string, window_start timestamp, posts bigint, positive bigint, negative bigint, "
-              "pending bigint, late bigint, max_received timestamp, batch_id bigint, attempt string")
-    deltas = read_all(spark, f"{store}/window_deltas", schema)
-    first_attempt = deltas.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    counted = deltas.join(first_attempt, ["batch_id", "attempt"], "left_semi")
+    counted = _counted_deltas(spark, store)
     cols = ["posts", "positive", "negative", "pending", "late"]
     watermark = counted.agg(F.max("max_received")).first()[0]
     out = counted.groupBy("analysis_id", "window_start").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])

@@ -250,3 +250,22 @@ def test_relay_and_count_streams_accept_empty_input(spark, sf001):
     assert stream_jobs.score_wire_stream(spark, src, model_path=model).count() == 0
     assert stream_jobs.stream_report_counts(spark, src).count() == 0
     assert stream_jobs.ingest_feed_stream(spark, src).count() == 0
+
+
+def test_windows_are_emitted_once_when_final(spark, sf001, split_feed):
+    import datetime as dt
+    from sentiscope.streaming import counts as sc
+    store = tempfile.mkdtemp(prefix="windows-final-")
+    model = jobs.trained_model_path(spark, sf001)
+    table = {(r["analysis_id"], r["window_start"]): r for r in
+             stream_jobs.windowed_sentiment_stream(spark, split_feed, store=store, model_path=model,
+                                                   max_files_per_trigger=2).collect()}
+    final = sc.final_windows_table(spark, store).collect()
+    keys = [(r["analysis_id"], r["window_start"]) for r in final]
+    assert final and len(keys) == len(set(keys))
+    latest = max(r["received_at"] for r in jobs.stored_posts(spark, sf001).select("received_at").collect())
+    for r in final:
+        assert r["window_start"] + dt.timedelta(minutes=10, hours=2) <= latest
+        full = table[(r["analysis_id"], r["window_start"])]
+        assert (r["posts"], r["positive"], r["negative"], r["pending"]) == (
+            full["posts"], full["positive"], full["negative"], full["pending"])
