@@ -40,3 +40,11 @@ def test_model_registry_follows_the_training_data(spark, tmp_path):
     time.sleep(0.01)
     train.write.parquet(str(data / "v2"))
     assert models.fingerprint(spark, [str(data)], "s") != key
+
+
+def test_work_folder_comes_from_the_session(spark):
+    from sentiscope.session import scratch_path, work_dir
+    configured = spark.conf.get("spark.checkpoint.dir")
+    assert work_dir(spark) == configured.rstrip("/")
+    a, b = scratch_path(spark, "exports/x"), scratch_path(spark, "exports/x")
+    assert a != b and a.startswith(configured.rstrip("/") + "/exports/x/")
