@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import sentiscope
@@ -12,9 +13,6 @@ from sentiscope.session import scratch_path
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Rows that one task orders at a time in ``running_sums``.
-CHUNK_ROWS = 20_000
-
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -51,11 +49,12 @@ def running_sums(df: DataFrame, group: str, value: str, order: list[str], rows:
     """Add ``before``: the sum of ``value`` over the rows of the same group that come earlier.
 
     The first column of ``order`` must spread evenly over 0 to 1. Each group
-    is cut into ranges of that column, summed one by one, so that no task
-    orders a whole group; ``rows`` is the number of rows of ``df``.
+    is cut into ranges of that column, so that no task orders a whole group;
+    ``rows`` is the number of rows of ``df``, and with its square root as the
+    number of ranges, there are about as many ranges to sum up as rows in one.
     ``group`` must not be null.
     """
-    chunks = max(1, rows // CHUNK_ROWS)
+    chunks = max(1, math.isqrt(rows))
     df = df.withColumn("chunk", F.floor(F.col(order[0]) * chunks))
     totals = df.groupBy(group, "chunk").agg(F.sum(value).alias("chunk_sum"))
     earlier = Window.partitionBy(group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
