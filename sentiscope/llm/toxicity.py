@@ -103,15 +103,17 @@ def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"feature": names, "toxic": [toxic[f] for f in names], "other": [other[f] for f in names]})
 
 
-def train(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> Model | None:
-    """Fit on two tables with a text column. Without toxic examples there is no model."""
-    spark = toxic.sparkSession
-    on_workers(spark)
-    parts = []
-    for docs, most, label in ((toxic, TOXIC_SAMPLE, True), (unlabelled, UNLABELLED_SAMPLE, False)):
-        share = most / max(1, docs.count())
-        parts.append(docs.where(unit_hash("doc_id", F.lit("toxicity")) < share).select("text", F.lit(label).alias("toxic")))
-    sample = stored(parts[0].unionAll(parts[1]), "toxicity")
+def _sampled(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows, always the same ones, or all if there are fewer."""
+    return rows.where(unit_hash("doc_id", F.lit("toxicity")) < most / max(1, rows.count()))
+
+
+def train(sample: DataFrame, prior: float) -> Model | None:
+    """Fit on a bounded table of text and toxic: true if confirmed, false if unlabelled.
+
+    Without toxic examples there is no model.
+    """
+    on_workers(sample.sparkSession)
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not sizes.get(True):
         return None
@@ -169,5 +171,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model | None:
     if not prior:
         return None
     training = docs.select("doc_id", "text").where(~held_out())
-    toxic = training.join(known.where("toxic = 1"), "doc_id", "left_semi")
-    return train(toxic, training, min(max(prior, 1e-4), 0.9))
+    toxic = _sampled(known.where("toxic = 1").select("doc_id"), TOXIC_SAMPLE).limit(2 * TOXIC_SAMPLE)
+    sample = (training.join(F.broadcast(toxic), "doc_id", "left_semi").select("text", F.lit(True).alias("toxic"))
+              .unionAll(_sampled(training, UNLABELLED_SAMPLE).select("text", F.lit(False))))
+    return train(stored(sample, "toxicity"), min(max(prior, 1e-4), 0.9))
