@@ -48,8 +48,8 @@ MOST_EXTRA = 4
 #: Documents in a part of a frequent token's list; each part has a centre of its own.
 LIST_ROWS = 5_000
 
-#: Bits of the parity signatures, in longs.
-SIGNATURE_LONGS = 4
+#: Bits of the parity signatures, in longs: short ones for pairs that meet in a list, long ones for candidates.
+SHORT_LONGS, SIGNATURE_LONGS = 4, 64
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -129,15 +129,16 @@ def prefix(tokens: np.ndarray, frequent: np.ndarray, documents: np.ndarray) -> t
     return first, np.append(np.zeros(len(rare), np.float32), often[order])[:len(first)], 1 + extra
 
 
-PREFIXES = ("doc_id long, n_shingles long, set_key binary, need int, own_share float, signature array<long>, "
-            "tokens array<long>, parts array<int>")
+PREFIXES = ("doc_id long, n_shingles long, set_key binary, need int, own_share float, signature binary, "
+            "short array<long>, tokens array<long>, parts array<int>")
 
 
 def _described(docs: DataFrame) -> DataFrame:
     """Size, key of the whole set, prefix and signature of each document.
 
     A signature tells for each of its bits whether an odd number of tokens
-    fall on it: two sets differ in at least as many tokens as their signatures in bits.
+    fall on it: two sets differ in at least as many tokens as their signatures
+    in bits. Folded, the long signature gives the short one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
     bits = 64 * SIGNATURE_LONGS
@@ -149,11 +150,13 @@ def _described(docs: DataFrame) -> DataFrame:
             for tokens in shingle_sets(batch.column("text")):
                 first, often, need = prefix(tokens, frequent, documents) if len(tokens) else (tokens, tokens, 1)
                 odd = np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+                signature = np.packbits(odd.astype(bool)).view(np.int64)
                 rows.append((len(tokens), hashlib.md5(tokens.tobytes()).digest(), need,
-                             (often == 0).sum() / max(1, len(tokens)), np.packbits(odd.astype(bool)).view(np.int64),
-                             first.view(np.int64), 1 + (often // LIST_ROWS).astype(np.int32)))
-            columns = list(zip(*rows)) if rows else [[]] * 7
-            kinds = [pa.int64(), pa.binary(), pa.int32(), pa.float32(), *[pa.list_(pa.int64())] * 2, pa.list_(pa.int32())]
+                             (often == 0).sum() / max(1, len(tokens)), signature.tobytes(),
+                             np.bitwise_xor.reduce(signature.reshape(-1, SHORT_LONGS)), first.view(np.int64),
+                             1 + (often // LIST_ROWS).astype(np.int32)))
+            columns = list(zip(*rows)) if rows else [[]] * 8
+            kinds = [pa.int64(), pa.binary(), pa.int32(), pa.float32(), pa.binary(), *[pa.list_(pa.int64())] * 2, pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
                 names=[c.split()[0] for c in PREFIXES.split(", ")])
@@ -177,8 +180,8 @@ def _lists(sets: DataFrame) -> DataFrame:
 def _possible(a: str, b: str) -> Column:
     """Whether sizes and signatures allow two sets to be similar: at most (OF - SHARED) in (OF + SHARED) differ."""
     sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    differ = sum((F.bit_count(F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i]))
-                  for i in range(SIGNATURE_LONGS)), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"{a}.short")[i].bitwiseXOR(F.col(f"{b}.short")[i]))
+                  for i in range(SHORT_LONGS)), F.lit(0))
     fits = [SHARED * F.col(f"{x}.n_shingles") <= OF * F.col(f"{y}.n_shingles") for x, y in ((a, b), (b, a))]
     return fits[0] & fits[1] & ((OF + SHARED) * differ <= (OF - SHARED) * sizes)
 
@@ -199,9 +202,19 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=bool)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of documents whose whole sets are similar."""
-    pairs = stored(pairs, "ngram-join")
+@F.pandas_udf(T.BooleanType())
+def _may_be_similar(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+    x, y = (np.frombuffer(b"".join(s), np.uint64).reshape(-1, SIGNATURE_LONGS) for s in (a, b))
+    return pd.Series((OF + SHARED) * np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64) <= (OF - SHARED) * sizes.to_numpy())
+
+
+def _verified(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents whose whole sets are similar; signatures spare most others the comparison."""
+    one, other = (described.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"{c}_size"),
+                                   F.col("signature").alias(f"{c}_signature")) for c in ("a", "b"))
+    pairs = stored(pairs.join(one, "a").join(other, "b")
+                   .where(_may_be_similar("a_signature", "b_signature", F.col("a_size") + F.col("b_size")))
+                   .select("a", "b").distinct(), "ngram-join")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = stored(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id")
                   .mapInArrow(_tokens_of, "id long, shingles binary"), "ngram-join")
@@ -227,16 +240,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     further = described.join(same.where("copies > 1"), "set_key").where("doc_id != id").select("doc_id")
     sets = (described.where("n_shingles > 0 and doc_id is not null").join(further, "doc_id", "left_anti")
             .withColumnRenamed("doc_id", "id"))
-    facts = described.where("n_shingles > 0").select(F.col("doc_id").alias("id"), "n_shingles", "need", "signature")
+    facts = described.where("n_shingles > 0").select(F.col("doc_id").alias("id"), "n_shingles", "need", "short")
     lists = stored(_lists(sets), "ngram-join")
 
     def fact(name: str) -> DataFrame:
-        return facts.select(F.col("id").alias(name), F.struct("n_shingles", "need", "signature").alias(f"{name}_facts"))
+        return facts.select(F.col("id").alias(name), F.struct("n_shingles", "need", "short").alias(f"{name}_facts"))
 
     central = (lists.where("id != centre").groupBy(F.col("id").alias("a"), F.col("centre").alias("b"))
                .agg(F.count("*").alias("shared")).join(fact("a"), "a").join(fact("b"), "b")
                .where(_possible("a_facts", "b_facts")).where(F.col("shared") >= F.least("a_facts.need", "b_facts.need")))
-    links = _verified(central.select("a", "b"), docs)
+    links = _verified(central.select("a", "b"), described, docs)
 
     # Every list that still has several components: pairs between its smaller ones, and with its largest.
     joined = components(links)
@@ -252,7 +265,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
               .groupBy(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
               .agg(F.count("*").alias("shared"), F.min(F.least("a.need", "b.need")).alias("need"))
               .where("shared >= need").select("a", "b"))
-    joined = components(links.unionAll(_verified(across, docs)))
+    joined = components(links.unionAll(_verified(across, described, docs)))
     return (described.select("doc_id", "n_shingles", "set_key").join(same.drop("copies"), "set_key", "left")
             .withColumn("id", F.coalesce("id", "doc_id")).join(joined, "id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
