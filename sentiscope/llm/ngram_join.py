@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiscope.llm.components import components
-from sentiscope.llm.tables import on_workers, stored
+from sentiscope.llm.tables import on_workers, slices, stored
 
 #: Words in a shingle.
 SHINGLE_WORDS = 5
@@ -85,7 +85,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, 4_000):
         sets = shingle_sets(batch.column("text"))
         tokens, times = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
         often = times > 1
@@ -145,7 +145,7 @@ def _described(docs: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, documents = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for tokens in shingle_sets(batch.column("text")):
                 first, often, need = prefix(tokens, frequent, documents) if len(tokens) else (tokens, tokens, 1)
@@ -187,7 +187,7 @@ def _possible(a: str, b: str) -> Column:
 
 
 def _tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = [s.tobytes() for s in shingle_sets(batch.column("text"))]
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 

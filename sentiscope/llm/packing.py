@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentiscope.llm.tables import on_workers, running_sums, stored, unit_hash
+from sentiscope.llm.tables import on_workers, running_sums, slices, stored, unit_hash
 
 #: Tokens in a sequence, and the id that ends every document.
 SEQUENCE_TOKENS, END_ID = 2048, 1
@@ -37,9 +37,6 @@ GAP = 1e-3
 #: Distinct words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 500_000
 
-#: Texts that a worker tokenises at a time.
-TEXTS = 1_000
-
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -105,7 +102,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQ
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _word_tokens(tokenizer)
         end = np.array([END_ID], "<u4")
-        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
+        for batch in slices(batches):
             ids, starts = tokens.encode(batch.column("text"))
             rows = []
             for doc_id, begin, stop in zip(batch.column("doc_id").to_pylist(), starts, starts[1:]):

@@ -40,6 +40,11 @@ def on_workers(spark: SparkSession) -> None:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([root, *filter(None, paths)])
 
 
+def slices(batches, rows: int = 1_000):
+    """Arrow batches in pieces of so many rows, to bound what a worker holds at a time."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
 def unit_hash(*columns) -> Column:
     """A number from 0 up to 1 that looks random but only depends on the columns."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) * F.lit(2.0 ** -53)
