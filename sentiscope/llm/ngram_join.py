@@ -60,9 +60,10 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     A text with fewer words than a shingle has one for all its words; null and
     blank texts have none.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string())))
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
     words = split.flatten().dictionary_encode()
-    known = np.array(words.dictionary.to_pylist(), dtype=object)
+    # Bytes have only A-Z to lower.
+    known = np.array([w.encode().lower().decode() for w in words.dictionary.to_pylist()], dtype=object)
     indices = words.indices.to_numpy()
     real = (known != "")[indices] if len(known) else np.zeros(0, bool)
     values = pd.util.hash_array(known, categorize=False)[indices[real]] if len(known) else np.zeros(0, np.uint64)
