@@ -23,6 +23,9 @@ _BOUNDARY = r'^\}[ \t\r\n]*\{$'
 _ANY_BOUNDARY = r'\}[ \t\r\n]*\{'
 _JSON_WS_AROUND = r'^[ \t\r\n]+|[ \t\r\n]+$'
 
+# Field that marks the end of the bracketed payload.
+_END = "payload_end"
+
 # Strict JSON: no single quotes, no NaN / Infinity literals.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -47,6 +50,9 @@ def parse_object_sequence(payload: Column, element_schema: str) -> tuple[Column,
     rejoined = F.array_join(
         F.transform(pieces, lambda p: F.when(_is_boundary(p), F.lit("},{")).otherwise(p)), "")
     body = F.when(boundaries > 0, rejoined).otherwise(trimmed)
-    objects = F.from_json(F.concat(F.lit("["), body, F.lit("]")),
-                          f"array<struct<{element_schema}>>", STRICT_JSON)
+    # The parser stops at the first closing bracket. Only a payload without a
+    # stray one leads it to the end mark, which is then taken off again.
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END}":true}}]')),
+                         f"array<struct<{element_schema}, {_END}: boolean>>", STRICT_JSON)
+    objects = F.when(F.try_element_at(parsed, F.lit(-1))[_END], F.slice(parsed, 1, F.size(parsed) - 1))
     return objects, boundaries

@@ -24,13 +24,27 @@ from sentiscope.functions.jsonparse import parse_object_sequence
 POST_FIELDS = ("created_at string, id_str string, text string, lang string, "
                "user struct<id_str: string>, `limit` string, `delete` string")
 
+# The fields that have to be JSON strings, read with their types.
+STRING_FIELDS = ("id_str", "text", "lang")
+TYPED_FIELDS = ("created_at string, id_str variant, text variant, lang variant, "
+                "user struct<id_str: string>, `limit` string, `delete` string")
+
 REJECT_REASONS = ("blank", "several_objects", "not_json", "notice", "missing_field", "not_english")
 
 
+def _strings_only(post: Column) -> Column:
+    """A post whose id, text and language are null unless they are JSON strings."""
+    fields = [F.when(F.schema_of_variant(post[f]) == "STRING", F.try_variant_get(post[f], "$", "string")).alias(f)
+              for f in STRING_FIELDS]
+    return F.when(post.isNotNull(), F.struct(post["created_at"].alias("created_at"), *fields, post["user"].alias("user"),
+                                             post["limit"].alias("limit"), post["delete"].alias("delete")))
+
+
 def classify_feed(feed: DataFrame) -> DataFrame:
     """Add ``objects`` (parsed array), ``post`` (the single object or null) and
     ``reason`` (null when accepted) to every feed delivery."""
-    objects, boundaries = parse_object_sequence(F.col("payload"), POST_FIELDS)
+    objects, boundaries = parse_object_sequence(F.col("payload"), TYPED_FIELDS)
+    objects = F.transform(objects, _strings_only)
     # The parse runs inside a generator: filters and projections on its
     # output cannot be pushed below it, so the optimizer never copies the
     # (expensive) parse into each predicate and field reference.
@@ -41,7 +55,7 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     df = df.withColumn("post", post)
     p = F.col("post")
     reason = (
-        F.when(F.col("payload").rlike(r"^\s*$"), F.lit("blank"))
+        F.when(F.col("payload").rlike(r"(?U)^\s*$"), F.lit("blank"))
         .when(complete & (F.col("_boundaries") > 0) & (n == F.col("_boundaries") + 1), F.lit("several_objects"))
         .when(p.isNull(), F.lit("not_json"))
         .when(p["id_str"].isNull() & (p["limit"].isNotNull() | p["delete"].isNotNull()), F.lit("notice"))
