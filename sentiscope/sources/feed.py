@@ -84,14 +84,14 @@ def stored_posts(feed: DataFrame) -> DataFrame:
 
     The dedup is an aggregation with a map-side partial step, so redeliveries
     collapse before the shuffle and a hot analysis does not land in one task
-    (the key includes the post id).
+    (the key includes the post id). Every column is an aggregate of its own,
+    so a job only shuffles those that it uses.
     """
-    acc = accepted_deliveries(feed)
-    kept = F.min_by(F.struct("delivery_id", "raw_json", "text", "received_at", "created_at_text", "author_id"),
-                    F.col("delivery_id"))
-    return (acc.groupBy("analysis_id", "post_id").agg(kept.alias("k"))
-               .select("analysis_id", "post_id", "k.raw_json", "k.text", "k.received_at", "k.delivery_id",
-                       "k.created_at_text", "k.author_id"))
+    kept = ["raw_json", "text", "received_at", "created_at_text", "author_id"]
+    return (accepted_deliveries(feed).groupBy("analysis_id", "post_id")
+            .agg(*[F.min_by(c, "delivery_id").alias(c) for c in kept], F.min("delivery_id").alias("delivery_id"))
+            .select("analysis_id", "post_id", "raw_json", "text", "received_at", "delivery_id", "created_at_text",
+                    "author_id"))
 
 
 POST_COLUMNS = ["analysis_id", "post_id", "raw_json", "text", "received_at", "delivery_id"]

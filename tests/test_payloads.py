@@ -36,3 +36,8 @@ def test_accepted_and_split(deliveries):
 
 def test_language_must_be_a_string(deliveries):
     assert "7" not in {r.lang for r in language_mix(deliveries).collect()}
+
+
+def test_unused_columns_are_not_shuffled(deliveries):
+    plan = feed.stored_posts(deliveries).select("post_id", "text")._jdf.queryExecution().optimizedPlan().toString()
+    assert "min_by(text" in plan and "min_by(raw_json" not in plan and "min_by(author_id" not in plan
