@@ -3,7 +3,8 @@
 The backfill resolves the post bank from the score log (the input log plus
 every write a previous backfill appended), scores the non-blank pending posts
 with the saved model, and appends the new writes under a run id above every
-existing one. Running it again finds nothing pending but blank posts, so it
+existing one. The post bank with the new scores is published as a new version
+of ``post_bank`` in the same store. Running it again finds nothing pending but blank posts, so it
 returns no rows and writes nothing.
 """
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from sentiscope.operators import naive_bayes as nb
 from sentiscope.operators.scores import PENDING, resolve_post_bank
-from sentiscope.sinks.versioned import filesystem
+from sentiscope.sinks.batches import write_batch
+from sentiscope.sinks.versioned import filesystem, publish
 
 WRITE_COLUMNS = ["analysis_id", "post_id", "sentiment", "run_id", "batch_id", "written_at"]
 
@@ -42,9 +44,10 @@ def backfill_pending(spark: SparkSession, posts: DataFrame, writes: DataFrame, m
     if scored.isEmpty():
         return scored.select("analysis_id", "post_id", "tokens", "sentiment")
     run_id = (log.agg(F.max("run_id")).first()[0] or 0) + 1
-    out = f"{store}/score_writes/run={run_id}"
-    (scored.select("analysis_id", "post_id", "tokens", "sentiment",
-                   F.lit(run_id).cast("bigint").alias("run_id"), F.lit(0).cast("bigint").alias("batch_id"),
-                   F.current_timestamp().alias("written_at"))
-     .write.parquet(out))
+    rows = scored.select("analysis_id", "post_id", "tokens", "sentiment",
+                         F.lit(run_id).cast("bigint").alias("run_id"), F.lit(0).cast("bigint").alias("batch_id"),
+                         F.current_timestamp().alias("written_at"))
+    out = write_batch(rows, f"{store}/score_writes", f"run={run_id}")
+    publish(spark, resolve_post_bank(posts.select("analysis_id", "post_id", "text"), all_writes(spark, writes, store)),
+            "post_bank", base=f"{store}/post_bank")
     return spark.read.parquet(out).select("analysis_id", "post_id", "tokens", "sentiment")

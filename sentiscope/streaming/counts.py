@@ -9,8 +9,9 @@ of times: a write that precedes its post counts once the post arrives, a
 higher version replaces a lower one, and repeats change nothing.
 
 ``start_windowed_counts`` scores stored posts per micro-batch and adds their
-counts to 10-minute event-time windows; deliveries more than two hours after
-their event time are counted apart as late. Each batch also appends, once,
+counts to 10-minute event-time windows, a running table that each batch writes
+as its own version; deliveries more than two hours after their event time are
+counted apart as late. Each batch also appends, once,
 the windows whose on-time counts can no longer change (window end plus two
 hours at or before the latest delivery seen) to ``final_windows``.
 """
@@ -27,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sentiscope.operators import naive_bayes as nb
 from sentiscope.session import ship_by_value
-from sentiscope.sinks.batches import latest_batch_path, read_all, write_batch
+from sentiscope.sinks.batches import batch_numbers, complete_attempt, latest_batch_path, write_batch
 from sentiscope.sources.feed import is_blank, parse_created_at
 
 ship_by_value(sys.modules[__name__])
@@ -78,17 +79,12 @@ def count_events(posts_stream: DataFrame, writes_stream: DataFrame) -> DataFrame
 
 
 def _reduce_events(batches):
-    """Within one partition, keep per key one post marker and its
-    highest-versioned write: all the keyed state needs, so retried and
+    """Within each Arrow batch, keep per key one post marker and its
+    highest-versioned write: all the keyed state needs, so most retried and
     repeated writes are reduced before they are shuffled."""
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    key = ["analysis_id", "post_id"]
-    posts = pdf[pdf["is_post"]].drop_duplicates(key)
-    writes = pdf[~pdf["is_post"]].sort_values(["run_id", "batch_id"]).drop_duplicates(key, keep="last")
-    yield pd.concat([posts, writes], ignore_index=True)
+    for pdf in batches:
+        yield (pdf.sort_values(["run_id", "batch_id"], na_position="first")
+               .drop_duplicates(["analysis_id", "post_id", "is_post"], keep="last"))
 
 
 def start_report_counts(spark: SparkSession, posts_stream: DataFrame, writes_stream: DataFrame, store: str,
@@ -143,65 +139,60 @@ def start_windowed_counts(spark: SparkSession, posts_stream: DataFrame, model_pa
                        F.count_if(~F.col("late") & (s == -2.0)).alias("pending"),
                        F.count_if(F.col("late")).alias("late"),
                        F.max("received_at").alias("max_received")))
-        write_batch(counts, f"{store}/window_deltas", f"batch_id={batch_id}")
-        emit_final_windows(spark, store, batch_id)
+        add_to_windows(spark, counts, ev, store, batch_id)
 
     writer = posts_stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store}/checkpoints/windows")
     return _trigger(writer, trigger).start()
 
 
-WINDOW_COUNT_SCHEMA = ("analysis_id string, window_start timestamp, posts bigint, positive bigint, negative bigint, "
-                       "pending bigint, late bigint, max_received timestamp, batch_id bigint, attempt string")
+ON_TIME = ["posts", "positive", "negative", "pending"]
+WINDOW_SCHEMA = ("analysis_id string, window_start timestamp, posts bigint, positive bigint, negative bigint, "
+                 "pending bigint, late bigint, max_received timestamp, final_batch bigint")
 FINAL_SCHEMA = ("analysis_id string, window_start timestamp, posts bigint, positive bigint, negative bigint, "
-                "pending bigint, batch_id bigint, attempt string")
-
-
-def _counted_deltas(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame:
-    """Window deltas of every batch (one attempt each), up to batch ``upto``."""
-    deltas = read_all(spark, f"{store}/window_deltas", WINDOW_COUNT_SCHEMA)
-    if upto is not None:
-        deltas = deltas.where(F.col("batch_id") <= upto)
-    first_attempt = deltas.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return deltas.join(first_attempt, ["batch_id", "attempt"], "left_semi")
-
-
-def emit_final_windows(spark: SparkSession, store: str, batch_id: int) -> None:
-    """Append the windows that can no longer gain on-time posts: the end of
-    the window plus two hours lies at or before the latest delivery seen so
-    far. Each window is emitted once, with its on-time counts; late posts keep
-    being counted apart in the window table."""
-    counted = _counted_deltas(spark, store, upto=batch_id)
-    watermark = counted.agg(F.max("max_received")).first()[0]
-    if watermark is None:
-        return
-    cols = ["posts", "positive", "negative", "pending"]
-    end_plus_grace = F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS + LATE_AFTER_SECONDS} SECONDS")
-    final = (counted.groupBy("analysis_id", "window_start").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
-             .where(end_plus_grace <= F.lit(watermark)))
-    emitted = read_all(spark, f"{store}/final_windows", FINAL_SCHEMA).where(F.col("batch_id") < batch_id)
-    new = final.join(emitted.select("analysis_id", "window_start"), ["analysis_id", "window_start"], "left_anti")
-    write_batch(new, f"{store}/final_windows", f"batch_id={batch_id}")
+                "pending bigint, batch_id bigint")
+
+
+def _windows(spark: SparkSession, path: str | None) -> DataFrame:
+    return spark.createDataFrame([], WINDOW_SCHEMA) if path is None else spark.read.schema(WINDOW_SCHEMA).parquet(path)
+
+
+def add_to_windows(spark: SparkSession, counts: DataFrame, posts: DataFrame, store: str, batch_id: int) -> None:
+    """Add a batch's counts to the running window table and append the windows that are final now.
+
+    A window is final when its end plus two hours lies at or before the latest
+    delivery seen so far: it can no longer gain on-time posts. ``final_batch``
+    tells in which batch that happened, so each window is appended once; late
+    posts keep being counted apart. Only complete versions are read, so an
+    attempt that stopped half-way never counts.
+    """
+    known = _windows(spark, latest_batch_path(spark, f"{store}/windows", before=batch_id))
+    latest = (known.select("max_received").unionAll(posts.select("received_at"))
+              .agg(F.max(F.unix_micros("max_received"))).first()[0])
+    last_change = F.unix_micros("window_start") + (WINDOW_SECONDS + LATE_AFTER_SECONDS) * 1_000_000
+    summed = (known.unionByName(counts.withColumn("final_batch", F.lit(None).cast("bigint")))
+              .groupBy("analysis_id", "window_start")
+              .agg(*[F.sum(c).cast("bigint").alias(c) for c in [*ON_TIME, "late"]],
+                   F.max("max_received").alias("max_received"), F.min("final_batch").alias("final_batch")))
+    now_final = F.when(last_change <= F.lit(latest), F.lit(batch_id).cast("bigint"))
+    written = write_batch(summed.withColumn("final_batch", F.coalesce("final_batch", now_final)),
+                          f"{store}/windows", f"batch_id={batch_id}")
+    new = _windows(spark, written).where(F.col("final_batch") == batch_id)
+    write_batch(new.select("analysis_id", "window_start", *ON_TIME, F.col("final_batch").alias("batch_id")),
+                f"{store}/final_windows", f"batch_id={batch_id}")
 
 
 def final_windows_table(spark: SparkSession, store: str) -> DataFrame:
-    """Windows emitted as final, each once (one attempt per batch)."""
-    emitted = read_all(spark, f"{store}/final_windows", FINAL_SCHEMA)
-    first_attempt = emitted.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return (emitted.join(first_attempt, ["batch_id", "attempt"], "left_semi")
-            .select("analysis_id", "window_start", "posts", "positive", "negative", "pending", "batch_id"))
+    """Windows appended as final, each once (one complete attempt per batch)."""
+    base = f"{store}/final_windows"
+    paths = [complete_attempt(spark, f"{base}/batch_id={n}") for n in batch_numbers(spark, base)]
+    paths = [p for p in paths if p]
+    return spark.read.schema(FINAL_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], FINAL_SCHEMA)
 
 
 def windowed_counts_table(spark: SparkSession, store: str) -> DataFrame:
-    """Window counts summed over batches, with ``final`` set once the window
-    can no longer gain on-time posts (its end plus two hours has passed the
-    latest delivery seen)."""
-    counted = _counted_deltas(spark, store)
-    cols = ["posts", "positive", "negative", "pending", "late"]
-    watermark = counted.agg(F.max("max_received")).first()[0]
-    out = counted.groupBy("analysis_id", "window_start").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
-    end_plus_grace = F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS + LATE_AFTER_SECONDS} SECONDS")
-    final = end_plus_grace <= F.lit(watermark) if watermark is not None else F.lit(False)
-    return out.withColumn("final", final)
+    """Window counts as of the latest batch, with ``final`` set once a window can no longer gain on-time posts."""
+    windows = _windows(spark, latest_batch_path(spark, f"{store}/windows"))
+    return windows.select("analysis_id", "window_start", *ON_TIME, "late", F.col("final_batch").isNotNull().alias("final"))
 
 
 def start_batch_idf_scoring(spark: SparkSession, posts_stream: DataFrame, model_path: str, store: str,

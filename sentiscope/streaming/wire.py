@@ -20,6 +20,9 @@ outputs, so retries are idempotent.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,6 +47,12 @@ def _latest(spark: SparkSession, base: str, before: int, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
+def _kept(df: DataFrame, cached: ExitStack) -> DataFrame:
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.callback(df.unpersist)
+    return df
+
+
 def contiguous_steps(cand: DataFrame, chunk: int | None = None) -> DataFrame:
     """Per source, ``step``: how many line numbers from its next one on are
     present without a gap. ``cand`` holds distinct (source, off), off being
@@ -71,9 +80,10 @@ def contiguous_steps(cand: DataFrame, chunk: int | None = None) -> DataFrame:
             .join(present, "source", "left").select("source", step.cast("bigint").alias("step")))
 
 
-def reassemble_batch(spark: SparkSession, lines: DataFrame, batch_id: int, store: str) -> DataFrame:
+def reassemble_batch(spark: SparkSession, lines: DataFrame, batch_id: int, store: str, cached: ExitStack) -> DataFrame:
     """Frames closed by this micro-batch; writes the state and the pending
-    lines that the next batch starts from."""
+    lines that the next batch starts from. What several writes use is
+    persisted until ``cached`` is closed."""
     state = _latest(spark, f"{store}/wire_state", batch_id, STATE_SCHEMA)
     pending = _latest(spark, f"{store}/wire_pending", batch_id, LINE_SCHEMA)
     incoming = (lines.select("source", "seq", "analysis_id", "line").unionByName(pending)
@@ -83,23 +93,19 @@ def reassemble_batch(spark: SparkSession, lines: DataFrame, batch_id: int, store
             .where(F.col("seq") >= F.col("next_seq"))
             .withColumn("off", F.col("seq") - F.col("next_seq")))
     steps = contiguous_steps(cand.select("source", "off"))
-    marked = cand.join(steps, "source").withColumn("take", F.col("off") < F.col("step"))
+    marked = _kept(cand.join(steps, "source").withColumn("take", F.col("off") < F.col("step")), cached)
     consumed = marked.where("take").select("source", "seq", "analysis_id", "line")
     ahead = marked.where(~F.col("take")).select("source", "seq", "analysis_id", "line")
 
     # Sources that consume lines now: their open frame re-enters as one line.
-    active = steps.where(F.col("step") > 0).select("source", "step")
+    active = marked.where(F.col("step") > 0).select("source", "step").distinct()
     reopened = (state.where(F.col("open_first").isNotNull()).join(active.select("source"), "source", "left_semi")
                 .select("source", F.col("open_first").alias("seq"), F.col("open_analysis").alias("analysis_id"),
                         F.col("open_text").alias("line")))
-    members = frame_membership(consumed.unionByName(reopened))
+    members = _kept(frame_membership(consumed.unionByName(reopened)), cached)
     frames = frames_of(members)
 
-    last_open = members.groupBy("source").agg(F.max("opener").alias("last_opener"))
-    tail = (members.join(last_open, "source")
-            .where((F.col("opener") == F.col("last_opener")) & F.col("close_seq").isNull()
-                   & ~F.coalesce(F.col("self_closed"), F.lit(False)))
-            .groupBy("source")
+    tail = (members.where("unfinished").groupBy("source")
             .agg(F.min("seq").alias("open_first"), F.first("analysis_id").alias("open_analysis"),
                  F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "line"))),
                                           lambda x: x["line"]), " ").alias("open_text")))
@@ -122,16 +128,16 @@ def start_wire_scoring(spark: SparkSession, lines_stream: DataFrame, model_path:
     model = nb.load_model(model_path)
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        frames = reassemble_batch(spark, lines, batch_id, store)
-        posts = decode_frames(frames)
-        scored = (model.transform(posts.where(~is_blank(F.col("text"))))
-                  .select("analysis_id", "post_id", "source", "first_seq", "text", "tokens",
-                          F.col("prediction").alias("sentiment")))
-        blank = posts.where(is_blank(F.col("text"))).select(
-            "analysis_id", "post_id", "source", "first_seq", "text",
-            F.lit(None).cast("array<string>").alias("tokens"), F.lit(-2.0).alias("sentiment"))
-        rows = scored.unionByName(blank).withColumn("written_at", F.current_timestamp())
-        write_batch(rows, f"{store}/wire_scores", f"run_id={run_id}/batch_id={batch_id}")
+        with ExitStack() as cached:
+            posts = _kept(decode_frames(reassemble_batch(spark, lines, batch_id, store, cached)), cached)
+            scored = (model.transform(posts.where(~is_blank(F.col("text"))))
+                      .select("analysis_id", "post_id", "source", "first_seq", "text", "tokens",
+                              F.col("prediction").alias("sentiment")))
+            blank = posts.where(is_blank(F.col("text"))).select(
+                "analysis_id", "post_id", "source", "first_seq", "text",
+                F.lit(None).cast("array<string>").alias("tokens"), F.lit(-2.0).alias("sentiment"))
+            rows = scored.unionByName(blank).withColumn("written_at", F.current_timestamp())
+            write_batch(rows, f"{store}/wire_scores", f"run_id={run_id}/batch_id={batch_id}")
 
     writer = lines_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
