@@ -7,10 +7,8 @@ product:
 
 * routing a post to every analysis is an equi-join of post words against
   phrase words (an inverted index) followed by a count per (post, phrase);
-* counting an analysis's own posts per phrase checks each post against the
-  phrases of its analysis, inlined as a literal lookup after a size check
-  (the analysis table is a small dimension), so the posts are read once;
-  beyond the size limit the join plan is used.
+* counting an analysis's own posts per phrase joins each post with the phrases
+  of its analysis, one row per analysis, and checks them within the row.
 """
 
 from __future__ import annotations
@@ -18,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentiscope.functions.joins import broadcast_if_small
-
 WORD_RUN = r"[\p{L}\p{Nd}]+"
 
 
@@ -56,47 +52,25 @@ def _phrase_matches(post_words: DataFrame, phrases: DataFrame, join_keys: list[s
     """Rows (post key..., analysis_id, <phrase_col>) for every phrase all of
     whose words occur in the post. ``post_words`` has one row per distinct
     (post, word); ``phrases`` one row per (analysis_id, <phrase_col>, word)."""
-    small = broadcast_if_small(phrases)
-    hits = post_words.join(small, join_keys, "inner")
+    hits = post_words.join(phrases, join_keys, "inner")
     group = [c for c in post_words.columns if c != "word"] + [c for c in ("analysis_id",) if c not in post_words.columns]
     return (hits.groupBy(*group, phrase_col, "n_words").agg(F.count(F.lit(1)).alias("hit_words"))
                 .where(F.col("hit_words") == F.col("n_words"))
                 .drop("hit_words", "n_words"))
 
 
-# Largest number of keyword phrases evaluated per post as literals; beyond it
-# phrases are matched through the word join.
-MAX_LITERAL_PHRASES = 50_000
-
-
-def _phrase_lookup(analyses: DataFrame):
-    """Map column analysis_id -> array<struct<phrase, words>> of its phrases,
-    or None when there are too many phrases to inline. The phrases come from
-    the analysis table (a small dimension); they are counted before being
-    collected."""
-    phrases = analysis_phrases(analyses).select("analysis_id", "phrase", "words")
-    if phrases.limit(MAX_LITERAL_PHRASES + 1).count() > MAX_LITERAL_PHRASES:
-        return None
-    by_analysis: dict[str, list] = {}
-    for r in phrases.collect():
-        by_analysis.setdefault(r["analysis_id"], []).append((r["phrase"], r["words"]))
-    entries = []
-    for aid, items in sorted(by_analysis.items()):
-        arr = F.array(*[F.struct(F.lit(ph).alias("phrase"), F.array(*[F.lit(w) for w in ws]).alias("words"))
-                        for ph, ws in sorted(items)])
-        entries += [F.lit(aid), arr]
-    if not entries:
-        return F.create_map().cast("map<string,array<struct<phrase:string,words:array<string>>>>")
-    return F.create_map(*entries)
-
-
-def _matched_phrases(lookup, text_col: str = "text"):
-    """Names of the phrases of the row's analysis that its text matches."""
-    words = words_of(F.col(text_col))
-    own = F.coalesce(F.element_at(lookup, F.col("analysis_id")),
-                     F.array().cast("array<struct<phrase:string,words:array<string>>>"))
-    hits = F.filter(own, lambda ph: F.forall(ph["words"], lambda w: F.array_contains(words, w)))
-    return F.transform(hits, lambda ph: ph["phrase"])
+def with_phrases(posts: DataFrame, analyses: DataFrame) -> DataFrame:
+    """Posts with ``phrases``, the keyword phrases of their analysis and the words of each (null without any)."""
+    lists = analysis_phrases(analyses).groupBy("analysis_id").agg(F.collect_list(F.struct("phrase", "words")).alias("phrases"))
+    return posts.join(lists, "analysis_id", "left")
+
+
+def _matched_phrases() -> Column:
+    """Names of the row's phrases that its text matches; the text's words are found once."""
+    def matched(words: Column) -> Column:
+        hits = F.filter("phrases", lambda ph: F.forall(ph["words"], lambda w: F.array_contains(words, w)))
+        return F.transform(hits, lambda ph: ph["phrase"])
+    return F.transform(F.array(words_of(F.col("text"))), matched)[0]
 
 
 def route_posts_by_keywords(posts: DataFrame, analyses: DataFrame) -> DataFrame:
@@ -119,14 +93,11 @@ def keyword_hit_counts(posts: DataFrame, analyses: DataFrame) -> DataFrame:
     """Per analysis with stored posts and per phrase of it: its posts matching
     the phrase, and its posts matching none of its phrases.
 
-    Each post is checked against its own analysis's phrases in one pass; a
+    Each post is checked against its own analysis's phrases in its row; a
     post matching nothing yields one row with a null phrase, which counts the
     unmatched posts in the same aggregation.
     """
-    lookup = _phrase_lookup(analyses)
-    if lookup is None:
-        return _keyword_hit_counts_by_join(posts, analyses)
-    per_post = posts.select("analysis_id", F.explode_outer(_matched_phrases(lookup)).alias("phrase"))
+    per_post = with_phrases(posts, analyses).select("analysis_id", F.explode_outer(_matched_phrases()).alias("phrase"))
     grouped = per_post.groupBy("analysis_id", "phrase").agg(F.count(F.lit(1)).alias("n"))
     unmatched = (grouped.groupBy("analysis_id")
                  .agg(F.coalesce(F.sum(F.when(F.col("phrase").isNull(), F.col("n"))), F.lit(0)).alias("unmatched")))
@@ -137,36 +108,11 @@ def keyword_hit_counts(posts: DataFrame, analyses: DataFrame) -> DataFrame:
                     F.col("unmatched").cast("bigint")))
 
 
-def _keyword_hit_counts_by_join(posts: DataFrame, analyses: DataFrame) -> DataFrame:
-    """Phrase matching through an equi-join of post words and phrase words."""
-    phrases = analysis_phrases(analyses)
-    post_words = posts.select("analysis_id", "post_id", F.explode(words_of(F.col("text"))).alias("word"))
-    phrase_words = phrases.select("analysis_id", "phrase", "n_words", F.explode("words").alias("word"))
-    matched = _phrase_matches(post_words, phrase_words, ["analysis_id", "word"], "phrase")
-    per_phrase = matched.groupBy("analysis_id", "phrase").agg(F.count(F.lit(1)).alias("posts"))
-    per_analysis = (posts.groupBy("analysis_id").agg(F.count(F.lit(1)).alias("stored"))
-                    .join(matched.groupBy("analysis_id").agg(F.count_distinct("post_id").alias("any_match")),
-                          "analysis_id", "left"))
-    return (phrases.select("analysis_id", "phrase").distinct()
-            .join(per_analysis, "analysis_id", "inner")
-            .join(per_phrase, ["analysis_id", "phrase"], "left")
-            .select("analysis_id", "phrase", F.coalesce(F.col("posts"), F.lit(0)).cast("bigint").alias("posts"),
-                    (F.col("stored") - F.coalesce(F.col("any_match"), F.lit(0))).cast("bigint").alias("unmatched")))
-
-
 def keyword_sentiment_counts(bank: DataFrame, analyses: DataFrame) -> DataFrame:
     """Per analysis and keyword phrase: its stored posts matching the phrase,
     split by current score into positive, negative and pending."""
     s = F.col("sentiment")
-    lookup = _phrase_lookup(analyses)
-    if lookup is not None:
-        matched = bank.select("analysis_id", "sentiment", F.explode(_matched_phrases(lookup)).alias("phrase"))
-    else:
-        phrases = analysis_phrases(analyses)
-        post_words = bank.select("analysis_id", "post_id", F.explode(words_of(F.col("text"))).alias("word"))
-        phrase_words = phrases.select("analysis_id", "phrase", "n_words", F.explode("words").alias("word"))
-        matched = (_phrase_matches(post_words, phrase_words, ["analysis_id", "word"], "phrase")
-                   .join(bank.select("analysis_id", "post_id", "sentiment"), ["analysis_id", "post_id"]))
+    matched = with_phrases(bank, analyses).select("analysis_id", "sentiment", F.explode(_matched_phrases()).alias("phrase"))
     return (matched.groupBy("analysis_id", "phrase")
             .agg(F.count(F.lit(1)).alias("posts"), F.count_if(s == 1.0).alias("positive"),
                  F.count_if(s == 0.0).alias("negative"), F.count_if(s == -2.0).alias("pending")))

@@ -2,8 +2,7 @@
 
 Hashed features use Spark ML's ``HashingTF``: a token's bucket is the
 non-negative remainder of the 32-bit MurmurHash3 (x86, seed 42) of its UTF-8
-bytes. The sparse vectors are read back as (bucket, value) rows through their
-JSON form, which keeps the whole path inside the JVM.
+bytes.
 """
 
 from __future__ import annotations
@@ -20,12 +19,10 @@ SCORING_FEATURES = 1_500_000
 PLAIN_FEATURES = 65_536
 PLAIN_MIN_DOC_FREQ = 5
 
-_SPARSE = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
 
 def sparse_entries(vector_col: str) -> Column:
     """struct(indices, values) of a sparse ML vector column."""
-    return F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _SPARSE)["v"]
+    return F.unwrap_udt(F.col(vector_col))
 
 
 def post_tokens(posts: DataFrame, keep_negations: bool = False) -> DataFrame:

@@ -12,10 +12,9 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiscope.functions.joins import broadcast_if_small
 from sentiscope.functions.text import tokenize
 from sentiscope.functions.vectors import cosine
 from sentiscope.session import ship_by_value
@@ -118,30 +117,26 @@ def lexicon_polarity_posts(tokens: DataFrame, lexicon: DataFrame, vectors: DataF
                            F.col("known_tokens").cast("bigint"))
 
 
-# Candidates compared in one broadcast block; larger lexicons are processed
-# block by block and the per-block winners reduced per word.
-CANDIDATE_BLOCK = 100_000
+# Candidates broadcast at a time, and words compared with them at a time: with
+# both fixed, no task holds more than a matrix of their product.
+CANDIDATE_BLOCK, WORD_BLOCK = 10_000, 500
 
 NEAREST_SCHEMA = "word string, nearest string, polarity string, similarity double"
 
 
 def _nearest_in_block(spark: SparkSession, vocabulary: DataFrame, cands: list) -> DataFrame:
-    """Best candidate of one block for every vocabulary word (vectorised per
-    Arrow batch; the block's unit-vector matrix is broadcast once)."""
+    """Best candidate of one block for every vocabulary word (vectorised; the
+    block's unit-vector matrix is broadcast once)."""
     import numpy as np
     import pandas as pd
 
     names = np.array([r["word"] for r in cands], dtype=object)
     pols = np.array([r["polarity"] for r in cands], dtype=object)
     mat = np.array([r["vector"] for r in cands], dtype=np.float64).reshape(len(cands), -1)
-    norms = np.linalg.norm(mat, axis=1)
-    norms[norms == 0] = np.inf
-    unit = spark.sparkContext.broadcast((mat / norms[:, None]).T.copy())
+    unit = spark.sparkContext.broadcast((mat / np.linalg.norm(mat, axis=1)[:, None]).T.copy())
 
     def nearest(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in (batch.iloc[at:at + WORD_BLOCK] for batch in batches for at in range(0, len(batch), WORD_BLOCK)):
             x = np.stack(pdf["vector"].to_numpy()).astype(np.float64)
             x = x / np.linalg.norm(x, axis=1)[:, None]
             sims = x @ unit.value
@@ -157,20 +152,18 @@ def nearest_lexicon_word(spark: SparkSession, lexicon: DataFrame, vectors: DataF
     similar in-vocabulary lexicon word. Exact ties go to the smallest word,
     then 'negative' before 'positive'.
 
-    Candidates (the in-vocabulary lexicon, a fixed word list) are counted
-    first; up to ``CANDIDATE_BLOCK`` of them are broadcast as one matrix,
-    and a larger lexicon is compared block by block.
+    Candidates (the in-vocabulary lexicon with a nonzero vector) are compared
+    block by block, and the winners of the blocks reduced per word.
     """
+    nonzero = F.exists("vector", lambda v: v != 0)
     candidates = (lexicon_in_vocabulary(lexicon, vectors).select("word", "polarity").distinct()
-                  .join(vectors.select("word", "vector"), "word"))
+                  .join(vectors.select("word", "vector"), "word").where(nonzero))
     outside = vectors.join(lexicon.select("word"), "word", "left_anti")
-    vocabulary = outside.where(F.exists("vector", lambda v: v != 0)).select("word", "vector")
+    vocabulary = outside.where(nonzero).select("word", "vector")
     n = candidates.count()
     if n == 0:
         return spark.createDataFrame([], NEAREST_SCHEMA)
     ordered = candidates.orderBy("word", "polarity")
-    if n <= CANDIDATE_BLOCK:
-        return _nearest_in_block(spark, vocabulary, ordered.collect())
     parts = []
     for start in range(0, n, CANDIDATE_BLOCK):
         block = ordered.offset(start).limit(CANDIDATE_BLOCK).collect()
@@ -183,57 +176,27 @@ def nearest_lexicon_word(spark: SparkSession, lexicon: DataFrame, vectors: DataF
     return union.groupBy("word").agg(best.alias("b")).select("word", "b.nearest", "b.polarity", "b.similarity")
 
 
-# Largest lexicon inlined as literal word sets; beyond it hits are counted
-# through a join with the lexicon.
-MAX_LITERAL_LEXICON = 100_000
-
-
 def lexicon_hits_by_analysis(posts: DataFrame, lexicon: DataFrame, keep_negations: bool = False) -> DataFrame:
     """Per analysis with stored posts: non-blank posts, token occurrences, and
     occurrences of positive and negative lexicon words (a word in both lists
     counts in both; a repeated entry counts once).
 
-    The lexicon (a fixed word list) is counted and, when small enough, inlined
-    as two literal word sets, so the posts are read and tokenized once and
-    everything is one aggregation per analysis.
+    Occurrences are counted per analysis and word before they meet the
+    lexicon. Each post adds one null word, which counts the posts in the same
+    aggregation.
     """
     nonblank = ~is_blank(F.col("text"))
-    toks = F.when(nonblank, tokenize("text", keep_negations))
-    words = lexicon.select("polarity", "word").distinct()
-    if words.limit(MAX_LITERAL_LEXICON + 1).count() > MAX_LITERAL_LEXICON:
-        return _lexicon_hits_by_join(posts.select("analysis_id", "text", toks.alias("tokens")), words)
-    rows = words.collect()
-    pos = sorted({r["word"] for r in rows if r["polarity"] == "positive" and r["word"] is not None})
-    neg = sorted({r["word"] for r in rows if r["polarity"] == "negative" and r["word"] is not None})
-
-    def hits(vocab):
-        if not vocab:
-            return F.lit(0)
-        return F.size(F.filter("tokens", lambda t: t.isin(*vocab)))
-    per_post = posts.select("analysis_id", "text", toks.alias("tokens"))
-    out = per_post.groupBy("analysis_id").agg(
-        F.count_if(nonblank).alias("posts"),
-        F.coalesce(F.sum(F.size("tokens")), F.lit(0)).alias("tokens"),
-        F.coalesce(F.sum(hits(pos)), F.lit(0)).alias("positive_hits"),
-        F.coalesce(F.sum(hits(neg)), F.lit(0)).alias("negative_hits"))
-    return _hits_columns(out)
-
-
-def _hits_columns(out: DataFrame) -> DataFrame:
-    def z(c):
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-    return out.select("analysis_id", z("posts").alias("posts"), z("tokens").alias("tokens"),
-                      z("positive_hits").alias("positive_hits"), z("negative_hits").alias("negative_hits"),
-                      (z("positive_hits") - z("negative_hits")).alias("net"))
-
-
-def _lexicon_hits_by_join(per_post: DataFrame, words: DataFrame) -> DataFrame:
-    flags = (words.groupBy("word")
-             .agg(F.max((F.col("polarity") == "positive").cast("int")).alias("is_pos"),
-                  F.max((F.col("polarity") == "negative").cast("int")).alias("is_neg")))
-    occ = per_post.select("analysis_id", F.explode("tokens").alias("word"))
-    hits = (occ.join(broadcast_if_small(flags), "word", "inner")
-            .groupBy("analysis_id").agg(F.sum("is_pos").alias("positive_hits"), F.sum("is_neg").alias("negative_hits")))
-    base = per_post.groupBy("analysis_id").agg(F.count_if(~is_blank(F.col("text"))).alias("posts"),
-                                                F.sum(F.size("tokens")).alias("tokens"))
-    return _hits_columns(base.join(hits, "analysis_id", "left"))
+    no_words = F.array().cast("array<string>")
+    words = F.concat(F.array(F.lit(None).cast("string")), F.when(nonblank, tokenize("text", keep_negations)).otherwise(no_words))
+    counts = (posts.select("analysis_id", nonblank.alias("nonblank"), F.explode(words).alias("word"))
+              .groupBy("analysis_id", "word").agg(F.count_if("nonblank").alias("n")))
+    lists = lexicon.groupBy("word").agg(*[F.max((F.col("polarity") == p).cast("int")).alias(p) for p in ("positive", "negative")])
+
+    def total(of: Column) -> Column:
+        return F.coalesce(F.sum(of), F.lit(0)).cast("bigint")
+    return (counts.join(lists, "word", "left").groupBy("analysis_id")
+            .agg(total(F.when(F.col("word").isNull(), F.col("n"))).alias("posts"),
+                 total(F.when(F.col("word").isNotNull(), F.col("n"))).alias("tokens"),
+                 total(F.col("n") * F.col("positive")).alias("positive_hits"),
+                 total(F.col("n") * F.col("negative")).alias("negative_hits"))
+            .withColumn("net", F.col("positive_hits") - F.col("negative_hits")))

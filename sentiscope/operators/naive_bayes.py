@@ -63,31 +63,21 @@ def training_rows(binary: DataFrame) -> DataFrame:
     return binary.where((F.col("dataset") == "train") & ~is_blank(F.col("text")))
 
 
-# Training rows per partition when fitting. Each fitting task keeps dense
-# per-class buffers as wide as the feature space (1.5M doubles each), so a
-# small corpus is fitted on few partitions instead of one buffer set per core.
-ROWS_PER_FIT_PARTITION = 200_000
-
-
-def sized_for_fit(train: DataFrame) -> DataFrame:
-    """``train`` on one partition per ``ROWS_PER_FIT_PARTITION`` rows (at least one)."""
-    parts = max(1, -(-train.count() // ROWS_PER_FIT_PARTITION))
-    if parts < train.rdd.getNumPartitions():
-        return train.repartition(parts)
-    return train
-
-
-def fit_naive_bayes(train: DataFrame, label_col: str = "binary_label", **kwargs) -> PipelineModel:
+def fit_naive_bayes(train: DataFrame, label_col: str = "binary_label", partitions: int | None = None,
+                    **kwargs) -> PipelineModel:
     """Fit the pipeline; the saved model starts with the tokenizer stage.
 
     Fitting passes over the rows more than once (IDF, then the classifier),
     so the rows are tokenized once into a persisted frame for the duration
-    of the fit and released afterwards.
+    of the fit and released afterwards. ``partitions`` spreads them over so
+    many tasks (default: as the input is); each task keeps dense buffers per
+    class as wide as the feature space, about 24 MB for 1.5 million buckets.
     """
     stages = naive_bayes_pipeline(label_col, **kwargs).getStages()
     tokenizer, rest = stages[0], Pipeline(stages=stages[1:])
     rows = tokenizer.transform(train.withColumn(label_col, F.col(label_col).cast("double")))
-    prepared = sized_for_fit(rows.select("tokens", label_col)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.select("tokens", label_col)
+    prepared = (rows.repartition(partitions) if partitions else rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = rest.fit(prepared)
     finally:

@@ -27,6 +27,7 @@ from sentiscope.operators import scores as sc
 from sentiscope.operators.classifiers import linear_svc_metrics, neural_metrics
 from sentiscope.session import scratch_path
 from sentiscope.sinks import models
+from sentiscope.sinks.batches import append_new, exists
 from sentiscope.sinks.versioned import publish
 from sentiscope.sources import corpus as src_corpus
 from sentiscope.sources import feed as src_feed
@@ -84,9 +85,10 @@ def wire(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_rejects(spark, folder):
     """Deliveries that cannot yield a stored post, written to a quarantine."""
+    path = scratch_path(spark, "quarantine/feed")
     rejects = src_feed.feed_rejects(feed(spark, folder))
-    rejects.write.parquet(scratch_path(spark, "quarantine/feed"))
-    return rejects
+    rejects.write.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def split_concatenated_payloads(spark, folder):
@@ -191,16 +193,21 @@ def hourly_sentiment_by_analysis(spark, folder):
 
 def create_reports(spark, folder, store: str | None = None):
     """Freeze report counts, keep rejected requests aside, append the reports
-    and write one summary file per text report."""
+    and write one summary file per text report. A request that ``store`` already
+    holds is left as it is, so the job can be repeated on the same store."""
     requests = read_table(spark, folder, "report_requests")
     reports = rp.create_reports(requests, stored_posts(spark, folder), score_log(spark, folder))
     store = store or scratch_path(spark, "reports")
     _, rejected = rp.split_report_requests(requests)
-    rejected.write.mode("append").parquet(f"{store}/rejected_requests")
-    reports.write.mode("append").parquet(f"{store}/reports")
-    (rp.report_summaries(spark.read.parquet(f"{store}/reports")).repartition("report_id")
-     .write.mode("append").partitionBy("report_id").text(f"{store}/summaries"))
-    return spark.read.parquet(f"{store}/reports")
+    append_new(rejected, f"{store}/rejected_requests", "report_id")
+    append_new(reports, f"{store}/reports", "report_id")
+    written = spark.read.schema(reports.schema).parquet(f"{store}/reports")
+    summaries = rp.report_summaries(written)
+    if exists(spark, f"{store}/summaries"):
+        summarised = spark.read.schema("value string, report_id string").text(f"{store}/summaries").select("report_id")
+        summaries = summaries.join(summarised.distinct(), "report_id", "left_anti")
+    summaries.repartition("report_id").write.mode("append").partitionBy("report_id").text(f"{store}/summaries")
+    return written
 
 
 def report_details(spark, folder):

@@ -28,45 +28,41 @@ SCHEMAS = {
 }
 
 
+# Session setting: partitions that batch inputs are spread over (unset: as stored).
+INPUT_PARTITIONS = "spark.sentiscope.inputPartitions"
+
+# Bytes of new files that one micro-batch reads at most (at least one file).
+TRIGGER_BYTES = 16 * 2 ** 30
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of one input table, widened when it is narrow.
+    """Batch read of one input table.
 
-    A table stored as a few large row groups scans as fewer partitions than
-    the cluster has cores, which leaves the CPU-heavy parsing and cleaning
-    that follows on a few cores. Such a scan is spread over the default
-    parallelism; a scan that is already wide (any large input) is left as
-    it is, so big tables never pay for an extra shuffle.
+    A table stored in a few large row groups is scanned by as few tasks. The
+    session setting ``spark.sentiscope.inputPartitions`` spreads every input
+    over so many partitions before the parsing; it is unset by default, as
+    inputs of many files need no such shuffle.
     """
     df = spark.read.parquet(table_path(folder, name))
-    return widen(spark, df)
-
-
-def widen(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` spread over the default parallelism when it has fewer partitions."""
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) keep the scan as is.
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of every ``<name>*.parquet`` file of a folder.
 
     A folder holding one file per arriving chunk (``feed_messages.parquet``,
-    or ``feed_messages-0001.parquet`` ...) is read in file order, one or more
-    files per micro-batch.
+    or ``feed_messages-0001.parquet`` ...) is read in file order, up to
+    ``TRIGGER_BYTES`` or the given number of files per micro-batch.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(TRIGGER_BYTES))
     return reader.parquet(folder)
