@@ -28,7 +28,7 @@ SCHEMAS = {
 }
 
 
-# Session setting: partitions that batch inputs are spread over (unset: as stored).
+# Session setting: partitions that inputs are spread over (unset: as stored).
 INPUT_PARTITIONS = "spark.sentiscope.inputPartitions"
 
 # Bytes of new files that one micro-batch reads at most (at least one file).
@@ -47,7 +47,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     over so many partitions before the parsing; it is unset by default, as
     inputs of many files need no such shuffle.
     """
-    df = spark.read.parquet(table_path(folder, name))
+    return _spread(spark, spark.read.parquet(table_path(folder, name)))
+
+
+def _spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     partitions = spark.conf.get(INPUT_PARTITIONS, None)
     return df.repartition(int(partitions)) if partitions else df
 
@@ -65,4 +68,4 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
         reader = reader.option("maxBytesPerTrigger", str(TRIGGER_BYTES))
-    return reader.parquet(folder)
+    return _spread(spark, reader.parquet(folder))

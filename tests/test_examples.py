@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from sentiscope.functions.text import repair_escapes, strip_emoji
 from sentiscope.operators import analyses as an
+from sentiscope.operators import feed_stats as fs
 from sentiscope.operators import frames as fr
 from sentiscope.operators import lexicon as lx
 from sentiscope.operators import naive_bayes as nb
@@ -287,3 +289,19 @@ def test_tf_idf_options_and_batch_idf(spark, tmp_path):
     neg.write_text("bad\n")
     got = sorted((r["polarity"], r["word"]) for r in src_lex.read_lexicon_files(spark, str(pos), str(neg)).collect())
     assert got == [("negative", "bad"), ("positive", ";comment"), ("positive", "Great "), ("positive", "good")]
+
+
+def test_score_latency_counts_from_arrival_to_the_first_write(spark):
+    at = dt.datetime(2026, 3, 2, 12)
+    posts = spark.createDataFrame([("a", str(i), at) for i in range(1, 5)], "analysis_id string, post_id string, received_at timestamp")
+    # post i is first scored after 10 * i seconds and again an hour later; post 4 never
+    writes = spark.createDataFrame([("a", str(i), at + dt.timedelta(seconds=10 * i + later))
+                                    for i in range(1, 4) for later in (3600, 0)],
+                                   "analysis_id string, post_id string, written_at timestamp")
+    assert_same_rows(fs.score_latency_percentiles(posts, writes).collect(), [("a", 3, 20.0, 30.0, 30.0, 30.0)])
+
+
+def test_emoji_and_escape_examples(spark):
+    rows = spark.createDataFrame([("great\U0001F600day \u2764\uFE0F", r"g\u00fczel\nday\u2764")], "emoji string, escaped string")
+    got = rows.select(strip_emoji(F.col("emoji")), repair_escapes(F.col("escaped"))).first()
+    assert tuple(got) == ("greatday ", "g\u00fczel day")
