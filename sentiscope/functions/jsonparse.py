@@ -34,6 +34,15 @@ def _is_boundary(piece: Column) -> Column:
     return piece.rlike(_BOUNDARY)
 
 
+def object_texts(payload: Column) -> Column:
+    """The characters of each object of a payload that ``parse_object_sequence``
+    accepts, as an array. JSON allows no control character where the objects
+    are cut, nor unescaped inside a string, so one marks the cuts."""
+    pieces = F.regexp_extract_all(F.regexp_replace(payload, _JSON_WS_AROUND, ""), F.lit(_PIECES), 0)
+    marked = F.transform(pieces, lambda p: F.when(_is_boundary(p), F.lit("}\x1e{")).otherwise(p))
+    return F.split(F.array_join(marked, ""), "\x1e")
+
+
 def parse_object_sequence(payload: Column, element_schema: str) -> tuple[Column, Column]:
     """Parse a payload as a sequence of JSON objects.
 

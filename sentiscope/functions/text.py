@@ -6,7 +6,8 @@ Cleaning a post runs six ordered steps:
 2. delete ``www.``, ``http://`` or ``https://`` with the non-white-space run
    after it, wherever it starts (``awww.cute`` becomes ``a``);
 3. delete ``@`` with the non-white-space run after it (e-mail domains too);
-4. delete ``#`` when a non-white-space character follows;
+4. replace ``#`` and the non-white-space run after it by the run, which keeps
+   its own marks (``##x`` becomes ``#x``, ``a#b#c`` becomes ``ab#c``);
 5. expand negative contractions (ASCII apostrophe only, at word boundaries):
    ``won't`` -> ``will not``, ``can't`` -> ``can not``, ``Xn't`` -> ``X not``;
 6. replace every code point outside ``a-zA-Z`` by one space.
@@ -64,7 +65,7 @@ NOT_CONTRACTIONS = ("is", "are", "was", "were", "have", "has", "had", "would", "
 # Regular expressions (Java syntax) of steps 2 to 6. \x27 is the ASCII apostrophe.
 URL_RUN = r"(?U)(?:www\.|https?://)\S+"
 MENTION_RUN = r"(?U)@\S+"
-HASH_MARK = r"(?U)#(?=\S)"
+HASH_RUN = r"(?U)#(\S+)"
 AUX_NOT = r"(?U)\b(" + "|".join(NOT_CONTRACTIONS) + r")n\x27t\b"
 WONT = r"(?U)\bwon\x27t\b"
 CANT = r"(?U)\bcan\x27t\b"
@@ -86,7 +87,7 @@ def normalize_sql(text_sql: str) -> str:
     e = f"lower({text_sql})"
     e = f"regexp_replace({e}, {_raw(URL_RUN)}, '')"
     e = f"regexp_replace({e}, {_raw(MENTION_RUN)}, '')"
-    e = f"regexp_replace({e}, {_raw(HASH_MARK)}, '')"
+    e = f"regexp_replace({e}, {_raw(HASH_RUN)}, '$1')"
     e = f"regexp_replace({e}, {_raw(AUX_NOT)}, '$1 not')"
     e = f"regexp_replace({e}, {_raw(WONT)}, 'will not')"
     e = f"regexp_replace({e}, {_raw(CANT)}, 'can not')"

@@ -13,9 +13,13 @@ product:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentiscope.functions.formatting import pct
+
 WORD_RUN = r"[\p{L}\p{Nd}]+"
 
 
@@ -77,16 +81,49 @@ def route_posts_by_keywords(posts: DataFrame, analyses: DataFrame) -> DataFrame:
     """Every (analysis, post) whose keyword phrases the post's text matches,
     whichever listener received the post, with the number of distinct
     matching word sets."""
-    # A post is a distinct (post_id, text); the text is carried by a 64-bit
-    # hash so the shuffles below move short keys instead of whole texts.
     distinct_posts = (posts.select("post_id", "text", F.xxhash64("text").alias("text_hash"))
                       .dropDuplicates(["post_id", "text_hash"]))
-    post_words = distinct_posts.select("post_id", "text_hash", F.explode(words_of(F.col("text"))).alias("word"))
+    return (_matched_word_sets(distinct_posts, analyses).groupBy("analysis_id", "post_id")
+            .agg(F.count_distinct("word_set").cast("int").alias("matched_phrases")))
+
+
+def _matched_word_sets(texts: DataFrame, analyses: DataFrame) -> DataFrame:
+    """Every (analysis, text, word set) where the text has all words of a phrase.
+
+    ``texts`` has one row per distinct text of a post. The text is carried by a
+    64-bit hash, with any other column, so the shuffles move short keys
+    instead of whole texts.
+    """
+    post_words = texts.withColumn("word", F.explode(words_of(F.col("text")))).drop("text")
     sets = (analysis_phrases(analyses).select("analysis_id", F.col("words").alias("word_set"), "n_words").distinct()
             .select("analysis_id", "word_set", "n_words", F.explode("word_set").alias("word")))
-    matched = _phrase_matches(post_words, sets, ["word"], "word_set")
-    return (matched.groupBy("analysis_id", "post_id")
-            .agg(F.count_distinct("word_set").cast("int").alias("matched_phrases")))
+    return _phrase_matches(post_words, sets, ["word"], "word_set")
+
+
+def backtest_analyses(posts: DataFrame, analyses: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What each analysis would have collected from all stored posts.
+
+    ``score`` adds ``sentiment`` to rows with a text. A post stored under
+    several analyses may have several texts; of those that match, the one
+    delivered first is scored, once for all analyses. Analyses without a match
+    stay, with zero counts and null percentages.
+    """
+    texts = (posts.groupBy("post_id", F.xxhash64("text").alias("text_hash"))
+             .agg(F.min("delivery_id").alias("delivery_id"), F.first("text").alias("text")))
+    first = F.min(F.struct("delivery_id", "text_hash")).alias("first")
+    matches = (_matched_word_sets(texts, analyses).groupBy("analysis_id", "post_id").agg(first)
+               .select("analysis_id", "post_id", "first.text_hash"))
+    stored = posts.select("analysis_id", "post_id", F.lit(True).alias("stored"))
+    scored = score(texts.select("post_id", "text_hash", "text")).select("post_id", "text_hash", "sentiment")
+    counts = (matches.join(scored, ["post_id", "text_hash"]).join(stored, ["analysis_id", "post_id"], "left")
+              .groupBy("analysis_id")
+              .agg(F.count(F.lit(1)).alias("matched"), F.count_if(F.col("stored").isNull()).alias("new_posts"),
+                   F.count_if(F.col("sentiment") == 1.0).alias("positive"),
+                   F.count_if(F.col("sentiment") == 0.0).alias("negative")))
+    names = ["matched", "new_posts", "positive", "negative"]
+    return (analyses.select("analysis_id", "name").join(counts, "analysis_id", "left").fillna(0, names)
+            .select("analysis_id", "name", *names, pct(F.col("positive"), F.col("matched")).alias("positive_pct"),
+                    pct(F.col("negative"), F.col("matched")).alias("negative_pct")))
 
 
 def keyword_hit_counts(posts: DataFrame, analyses: DataFrame) -> DataFrame:

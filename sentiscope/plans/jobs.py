@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiscope.functions.text import normalize_text, repair_escapes
+from sentiscope.functions.text import normalize_text, repair_escapes, tokens_sql
 from sentiscope.functions.text import strip_emoji as strip_emoji_text
 from sentiscope.operators import analyses as an
 from sentiscope.operators import corpus as co
@@ -28,6 +28,7 @@ from sentiscope.operators.classifiers import linear_svc_metrics, neural_metrics
 from sentiscope.session import scratch_path
 from sentiscope.sinks import models
 from sentiscope.sinks.batches import append_new, exists
+from sentiscope.sinks.purge import purge_deleted
 from sentiscope.sinks.versioned import publish
 from sentiscope.sources import corpus as src_corpus
 from sentiscope.sources import feed as src_feed
@@ -254,6 +255,39 @@ def analysis_overlap(spark, folder):
     return an.analysis_overlap(stored_posts(spark, folder))
 
 
+def backtest_analyses(spark, folder):
+    """Try each analysis's keywords on every stored post, to see what it would collect before it starts."""
+    model = nb.load_model(trained_model_path(spark, folder))
+    posts = stored_posts(spark, folder).select("analysis_id", "post_id", "text", "delivery_id")
+    return an.backtest_analyses(posts, analysis_table(spark, folder), lambda texts: nb.predict_sentiment(texts, model))
+
+
+# ------------------------------------------------------------------ upkeep of the post store
+
+
+def recover_skipped_posts(spark, folder, store: str | None = None):
+    """Store the English posts of payloads that held several messages, as pending.
+
+    ``<store>/posts`` first gets the posts of the feed that it doesn't hold
+    yet, then the recovered ones. A second run on the same store finds none.
+    """
+    store = store or scratch_path(spark, "recovery")
+    posts = f"{store}/posts"
+    append_new(stored_posts(spark, folder).select(*src_feed.POST_COLUMNS), posts, "analysis_id", "post_id")
+    found = src_feed.skipped_posts(feed(spark, folder))
+    stored = spark.read.parquet(posts).select("analysis_id", "post_id")
+    recovered = publish(spark, found.join(stored, ["analysis_id", "post_id"], "left_anti"), "recovered",
+                        base=f"{store}/recovered")
+    append_new(recovered.select(*src_feed.POST_COLUMNS), posts, "analysis_id", "post_id")
+    return recovered
+
+
+def purge_deleted_posts(spark, folder, store: str | None = None):
+    """Remove the posts that delete notices name, with their scores, and list them."""
+    return purge_deleted(spark, stored_posts(spark, folder).select(*src_feed.POST_COLUMNS), score_log(spark, folder),
+                         src_feed.delete_notices(feed(spark, folder)), store or scratch_path(spark, "purge"))
+
+
 # ------------------------------------------------------------------ corpus
 
 
@@ -325,7 +359,7 @@ MODEL_NAME = "naive_bayes_hashed"
 
 def _model_key(spark, folder) -> str:
     return models.fingerprint(spark, [table_path(folder, "corpus_rows")],
-                              f"binary hashed tf-idf {fe.SCORING_FEATURES}")
+                              f"binary hashed tf-idf {fe.SCORING_FEATURES} {tokens_sql('text')}")
 
 
 def fit_and_register_model(spark, folder) -> str:

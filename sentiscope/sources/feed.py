@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentiscope.functions.jsonparse import parse_object_sequence
+from sentiscope.functions.jsonparse import object_texts, parse_object_sequence
 
 # Fields read from a post object. Nested objects declared as string keep their
 # raw JSON text, which is enough to tell that a notice member is present.
@@ -112,6 +112,32 @@ def split_concatenated_payloads(feed: DataFrame) -> DataFrame:
                      F.col("o.lang").alias("lang")))
 
 
+def skipped_posts(feed: DataFrame) -> DataFrame:
+    """English posts inside payloads that hold several objects, which yield no
+    stored post: one row per (analysis_id, post_id), from the smallest
+    delivery and position, with the object's own characters as ``raw_json``."""
+    c = classify_feed(feed).where(F.col("reason") == "several_objects")
+    found = (c.select("analysis_id", "delivery_id", "received_at",
+                      F.posexplode(F.arrays_zip("objects", object_texts(F.col("payload")).alias("texts"))).alias("pos", "o"))
+             .where((F.col("o.objects.lang") == "en") & F.col("o.objects.id_str").isNotNull()
+                    & F.col("o.objects.text").isNotNull())
+             .select("analysis_id", F.col("o.objects.id_str").alias("post_id"), F.col("o.texts").alias("raw_json"),
+                     F.col("o.objects.text").alias("text"), "received_at", "delivery_id",
+                     (F.col("pos") + 1).cast("int").alias("position")))
+    kept = F.min_by(F.struct("raw_json", "text", "received_at", "delivery_id", "position"),
+                    F.struct("delivery_id", "position"))
+    return found.groupBy("analysis_id", "post_id").agg(kept.alias("kept")).select("analysis_id", "post_id", "kept.*")
+
+
+def delete_notices(feed: DataFrame) -> DataFrame:
+    """(post_id, notified_at): the posts that delete notices name, with the first notice's arrival."""
+    notice = F.try_parse_json("payload")
+    post_id = F.try_variant_get(notice, "$.delete.status.id_str", "variant")
+    return (classify_feed(feed).where(F.col("reason") == "notice").select("received_at", post_id.alias("id"))
+            .where(F.schema_of_variant("id") == "STRING")
+            .groupBy(F.variant_get("id", "$", "string").alias("post_id")).agg(F.min("received_at").alias("notified_at")))
+
+
 def is_blank(text: Column) -> Column:
     """A blank post: '' or exactly one space (two spaces are not blank)."""
     return text.isin("", " ")

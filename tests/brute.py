@@ -81,7 +81,7 @@ def normalize(text: str) -> str:
     t = text.lower()
     t = re.sub(r"(?:www\.|https?://)\S+", "", t)
     t = re.sub(r"@\S+", "", t)
-    t = re.sub(r"#(?=\S)", "", t)
+    t = re.sub(r"#(\S+)", r"\1", t)
     t = re.sub(r"\b(" + AUX + r")n't\b", r"\1 not", t)
     t = re.sub(r"\bwon't\b", "will not", t)
     t = re.sub(r"\bcan't\b", "can not", t)
