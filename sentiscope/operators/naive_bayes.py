@@ -43,7 +43,8 @@ def tokenizer_stage(text_col: str = "text", out_col: str = "tokens") -> SQLTrans
 
 
 def naive_bayes_pipeline(label_col: str, num_features: int = SCORING_FEATURES, use_idf: bool = True,
-                         vocabulary: list[str] | None = None) -> Pipeline:
+                         vocabulary: list[str] | None = None, smoothing: float = 1.0,
+                         min_doc_freq: int = 0) -> Pipeline:
     """Tokenizer, term counts, optional IDF and a multinomial classifier."""
     if vocabulary is not None:
         counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="tf")
@@ -52,9 +53,9 @@ def naive_bayes_pipeline(label_col: str, num_features: int = SCORING_FEATURES, u
     stages = [tokenizer_stage(), counts]
     features = "tf"
     if use_idf:
-        stages.append(IDF(inputCol="tf", outputCol="tfidf"))
+        stages.append(IDF(inputCol="tf", outputCol="tfidf", minDocFreq=min_doc_freq))
         features = "tfidf"
-    stages.append(NaiveBayes(featuresCol=features, labelCol=label_col, smoothing=1.0, modelType="multinomial"))
+    stages.append(NaiveBayes(featuresCol=features, labelCol=label_col, smoothing=smoothing, modelType="multinomial"))
     return Pipeline(stages=stages)
 
 

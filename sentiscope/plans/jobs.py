@@ -25,6 +25,7 @@ from sentiscope.operators import naive_bayes as nb
 from sentiscope.operators import reports as rp
 from sentiscope.operators import scores as sc
 from sentiscope.operators.classifiers import linear_svc_metrics, neural_metrics
+from sentiscope.operators.tuning import cross_validate
 from sentiscope.session import scratch_path
 from sentiscope.sinks import models
 from sentiscope.sinks.batches import append_new, exists
@@ -436,6 +437,29 @@ def train_naive_bayes_vocab(spark, folder):
     return nb.predict_sentiment(posts, nb.load_model(path)).select("analysis_id", "post_id", "sentiment")
 
 
+def train_evaluate_from_csv(spark, train_path: str, test_path: str, model_base: str) -> DataFrame:
+    """Train from a header CSV file or folder, save the model as the current
+    version of ``model_base``, and evaluate it on a second such file."""
+    def labelled(path: str) -> DataFrame:
+        rows = src_corpus.read_labeled_csv(spark, path)
+        return rows.where(F.col("label").isin(*src_corpus.POLARITY_NAMES) & ~is_blank(F.col("text")))
+
+    train = labelled(train_path).where("label != 2").withColumn("binary_label", (F.col("label") == 4).cast("int"))
+    path = models.save_version(spark, nb.fit_naive_bayes(train), model_base)
+    metrics = nb.binary_metrics(nb.predict_sentiment(labelled(test_path), nb.load_model(path)))
+    return metrics.select(F.lit(train.count()).cast("bigint").alias("train_rows"), "*")
+
+
+def tune_naive_bayes(spark, folder, model_base: str | None = None):
+    """Compare model settings by cross-validation; save the model with the best ones."""
+    rows = binary_training(spark, folder)
+    compared = publish(spark, cross_validate(rows), "tuning")
+    best = compared.where("chosen").first()
+    model = nb.fit_naive_bayes(rows, smoothing=best["smoothing"], min_doc_freq=best["min_doc_freq"])
+    models.save_version(spark, model, model_base or scratch_path(spark, "models/tuned"))
+    return compared
+
+
 def train_evaluate_linear_svc(spark, folder):
     return linear_svc_metrics(binary_training(spark, folder), _test_rows(spark, folder))
 

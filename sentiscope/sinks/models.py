@@ -42,17 +42,29 @@ def registry_base(spark: SparkSession, name: str, key: str) -> str:
     return os.path.join(work_dir(spark), "models", name, key)
 
 
-def register(spark: SparkSession, model: PipelineModel, name: str, key: str) -> str:
-    """Save ``model`` as a new version under (name, key) and mark it complete."""
-    path = f"{registry_base(spark, name, key)}/{new_version_name()}"
+def save_version(spark: SparkSession, model: PipelineModel, base: str) -> str:
+    """Save ``model`` as the new current version of the folder ``base`` and mark it complete.
+
+    It takes the place of the version before, whose files stay for jobs that still use it.
+    """
+    path = f"{base}/{new_version_name()}"
     model.write().save(path)
-    spark.createDataFrame([(key,)], "value string").coalesce(1).write.text(f"{path}/{MARKER}")
+    spark.createDataFrame([("complete",)], "value string").coalesce(1).write.text(f"{path}/{MARKER}")
     return path
 
 
+def register(spark: SparkSession, model: PipelineModel, name: str, key: str) -> str:
+    """Save ``model`` as the current version under (name, key)."""
+    return save_version(spark, model, registry_base(spark, name, key))
+
+
 def registered(spark: SparkSession, name: str, key: str) -> str | None:
     """Path of the latest complete model registered under (name, key)."""
-    base = registry_base(spark, name, key)
+    return current_version(spark, registry_base(spark, name, key))
+
+
+def current_version(spark: SparkSession, base: str) -> str | None:
+    """Path of the latest complete model of the folder ``base``."""
     fs, p = filesystem(spark, base)
     if not fs.exists(p):
         return None

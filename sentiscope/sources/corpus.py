@@ -45,12 +45,15 @@ POSITIONAL_SCHEMA = "label string, ref string, posted string, query string, hand
 def read_labeled_csv(spark, path: str) -> DataFrame:
     """Header CSV with ``text`` and ``sentiment`` columns as (text, label int).
 
-    Quoted fields may span lines; a label that is not an integer becomes
-    null rather than failing the read.
+    The columns are found by name. Quoted fields may span lines, so each file
+    is read by one task: store large data as many files. The label is the
+    sentiment's whole number ('4.0' is 4); one that is no number becomes null
+    rather than failing the read.
     """
     raw = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
-           .csv(path))
-    return raw.select("text", F.expr("try_cast(trim(sentiment) AS INT)").alias("label"))
+           .option("lineSep", "\n").csv(path))
+    number = F.regexp_extract("sentiment", r"(?U)^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$", 1)
+    return raw.select("text", number.try_cast("int").alias("label"))
 
 
 def read_positional_csv(spark, path: str, skip_first: bool = False) -> DataFrame:
