@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiscope.functions.jsonparse import object_texts, parse_object_sequence
+from sentiscope.sources.tables import TRIGGER_BYTES
 
 # Fields read from a post object. Nested objects declared as string keep their
 # raw JSON text, which is enough to tell that a notice member is present.
@@ -163,13 +164,17 @@ def read_concatenated_json(spark, path: str, fields: str = POST_FIELDS):
     return parsed.select("file", F.posexplode("objects").alias("position", "o")).select("file", "position", "o.*")
 
 
-def stream_lines(spark, path: str, fmt: str = "text", options: dict | None = None):
-    """An unbounded stream of text lines (column ``value``) from files
-    arriving in ``path``; ``fmt`` and ``options`` select another line source."""
-    reader = spark.readStream.format(fmt)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load(path)
+def stream_lines(spark, path: str, max_files_per_trigger: int | None = None):
+    """An unbounded stream of text lines from files arriving in the folders
+    ``<path>/source=<name>``: source, file, the line and the offset of the
+    part of the file that it was read with."""
+    reader = spark.readStream.schema("line string, source string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(TRIGGER_BYTES))
+    return reader.text(path).select("source", F.col("_metadata.file_path").alias("file"),
+                                    F.col("_metadata.file_block_start").alias("part_start"), "line")
 
 
 def filter_language(posts: DataFrame, lang: str = "en", lang_col: str = "lang") -> DataFrame:
