@@ -84,37 +84,23 @@ def lexicon_polarity_posts(tokens: DataFrame, lexicon: DataFrame, vectors: DataF
     """(analysis_id, post_id, positive, negative, known_tokens) per post.
 
     The post vector is the mean of its known token vectors; since cosine
-    ignores scale, the per-dimension sums are used. Sums are a partial
-    aggregation over (post, dimension), so no post list is ever collected.
+    ignores scale, their sum is used. Each dimension is an aggregate of its
+    own, so a token stays one row and sums are combined before the shuffle.
     """
     c = centroids(lexicon, vectors)
-    p_vals, q_vals = c.get("positive") or [], c.get("negative") or []
-    p, q = _literal_vector(p_vals), _literal_vector(q_vals)
-    p_norm = sum(v * v for v in p_vals) ** 0.5
-    q_norm = sum(v * v for v in q_vals) ** 0.5
+    p, q = _literal_vector(c.get("positive")), _literal_vector(c.get("negative"))
+    dims = max((len(v) for v in c.values()), default=0)
     key = ["analysis_id", "post_id"]
-    # One pass: an outer explode keeps posts without tokens, a left join
-    # keeps unknown words (null vector), and an outer position explode keeps
-    # both as a single null row.
-    occ = tokens.select(*key, F.explode_outer("tokens").alias("word"))
-    hit = occ.join(vectors.select("word", "vector"), "word", "left")
-    sums = (hit.select(*key, F.posexplode_outer("vector").alias("pos", "v"))
-            .groupBy(*key, "pos").agg(F.sum(F.col("v").cast("double")).alias("s"),
-                                      F.count("v").alias("n")))
-    per_post = (sums.groupBy(*key)
-                .agg(F.sum(F.col("s") * F.element_at(p, F.col("pos") + 1)).alias("dp"),
-                     F.sum(F.col("s") * F.element_at(q, F.col("pos") + 1)).alias("dq"),
-                     F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("nx"),
-                     F.coalesce(F.sum(F.when(F.col("pos") == 0, F.col("n"))), F.lit(0)).alias("known_tokens")))
-
-    def cos(d, n_other):
-        den = F.col("nx") * F.lit(n_other)
-        return F.when(den != 0, F.col(d) / den)
-    has = F.col("known_tokens") > 0
-    return per_post.select(*key,
-                           F.when(has, cos("dp", p_norm)).otherwise(F.lit(0.0)).alias("positive"),
-                           F.when(has, -cos("dq", q_norm)).otherwise(F.lit(0.0)).alias("negative"),
-                           F.col("known_tokens").cast("bigint"))
+    # An outer explode keeps posts without tokens, a left join unknown words (null vector).
+    hit = (tokens.select(*key, F.explode_outer("tokens").alias("word"))
+           .join(vectors.select("word", "vector"), "word", "left"))
+    sums = hit.groupBy(*key).agg(F.count("vector").alias("known_tokens"),
+                                 *[F.sum(F.get("vector", F.lit(i)).cast("double")).alias(f"sum{i}") for i in range(dims)])
+    total, has = F.array(*[F.col(f"sum{i}") for i in range(dims)]).cast("array<double>"), F.col("known_tokens") > 0
+    return sums.select(*key,
+                       F.when(has, cosine(total, p)).otherwise(F.lit(0.0)).alias("positive"),
+                       F.when(has, -cosine(total, q)).otherwise(F.lit(0.0)).alias("negative"),
+                       F.col("known_tokens").cast("bigint"))
 
 
 # Candidates broadcast at a time, and words compared with them at a time: with

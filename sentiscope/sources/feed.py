@@ -164,17 +164,18 @@ def read_concatenated_json(spark, path: str, fields: str = POST_FIELDS):
     return parsed.select("file", F.posexplode("objects").alias("position", "o")).select("file", "position", "o.*")
 
 
-def stream_lines(spark, path: str, max_files_per_trigger: int | None = None):
-    """An unbounded stream of text lines from files arriving in the folders
-    ``<path>/source=<name>``: source, file, the line and the offset of the
-    part of the file that it was read with."""
-    reader = spark.readStream.schema("line string, source string")
+def stream_lines(spark, path: str, by_source: bool = False, max_files_per_trigger: int | None = None):
+    """An unbounded stream of text lines (column ``value``) from files arriving
+    in ``path``, each with its file and the offset of the part of the file
+    that it was read with. ``by_source`` reads folders ``<path>/source=<name>``
+    and adds ``source``."""
+    reader = spark.readStream.schema("value string, source string" if by_source else "value string")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
         reader = reader.option("maxBytesPerTrigger", str(TRIGGER_BYTES))
-    return reader.text(path).select("source", F.col("_metadata.file_path").alias("file"),
-                                    F.col("_metadata.file_block_start").alias("part_start"), "line")
+    return reader.text(path).select("*", F.col("_metadata.file_path").alias("file"),
+                                    F.col("_metadata.file_block_start").alias("part_start"))
 
 
 def filter_language(posts: DataFrame, lang: str = "en", lang_col: str = "lang") -> DataFrame:

@@ -35,7 +35,8 @@ def numbered(lines: DataFrame) -> DataFrame:
     """
     part = Window.partitionBy("source", "file", "part_start")
     return (lines.withColumn("row", F.monotonically_increasing_id())
-            .select(F.struct("source", "file").alias("source"), F.lit(None).cast("string").alias("analysis_id"), "line",
+            .select(F.struct("source", "file").alias("source"), F.lit(None).cast("string").alias("analysis_id"),
+                    F.col("value").alias("line"),
                     (2 * F.col("part_start") + F.col("row") - F.min("row").over(part)).alias("seq")))
 
 
