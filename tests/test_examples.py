@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sentiscope.functions.text import repair_escapes, strip_emoji
+from sentiscope.functions.text import normalize_text, repair_escapes, strip_emoji
 from sentiscope.operators import analyses as an
 from sentiscope.operators import feed_stats as fs
 from sentiscope.operators import frames as fr
@@ -20,6 +20,14 @@ from sentiscope.sources import lexicon as src_lex
 from tests.compare import assert_same_rows
 
 
+def test_cleaning_steps(spark):
+    # step 6 turns a mark that is kept, like any other sign, into a space
+    cases = {"##x": " x", "a#b#c": "ab c", "# x": "  x", "#\u00a0x": "  x", "awww.cute": "a", "me@x.y z": "me z",
+             "We can't, didn't, won't": "we can not  did not  will not", "\u0130": "i "}
+    rows = spark.createDataFrame([(t,) for t in cases], "text string").select("text", normalize_text("text").alias("clean"))
+    assert {r.text: r.clean for r in rows.collect()} == cases
+
+
 def test_summary_and_shares_rounding(spark):
     # counts chosen so that Spark's round and bround would both be wrong somewhere
     counts = spark.createDataFrame(
