@@ -4,24 +4,63 @@ Documents that share a link (here: equal texts) pull each other into the same
 shard. Rows of one link that started in the same shard move as one cell, so a
 link has at most as many cells as there are shards, however many documents it
 joins. Rounds of joins over the cells move them to the shard where most of
-their neighbours are, as far as the shards' capacities allow; at the end a few
-rows fill the shards to equal counts.
+their neighbours are, as far as the shards' capacities allow. Links that are
+still split then go whole to a shard with room.
+
+Large links would not find room that way, so they are packed first; one that
+is larger than a shard fills several. At the end a few rows fill the shards to
+equal counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiscope.llm.tables import running_sums, stored, unit_hash
 
-#: Rounds of propagation; most cells have settled by then.
+#: Rounds of propagation; most cells have settled by then, and the others are gathered.
 ROUNDS = 5
 
+#: A link with more than this part of a shard's rows is large; there are at most shards * LARGE of them.
+LARGE = 100
+
 #: Share of its equal part by which a shard may overflow between rounds.
 SLACK = 0.02
 
 
+def pack_links(sizes: list[int], shards: int, capacity: float) -> tuple[list[list[tuple[int, float]]], list[float]]:
+    """Place links, largest first, each in the fullest shard that still holds it.
+
+    Returns for each link its shards, each with the share of the link's rows up
+    to its end, and the room left in each shard. A link that fits nowhere fills
+    the emptiest shards.
+    """
+    room, placed = [capacity] * shards, []
+    for size in sizes:
+        left, pieces = float(size), []
+        while True:
+            fits = [s for s in range(shards) if room[s] >= left]
+            shard = min(fits, key=lambda s: room[s]) if fits else max(range(shards), key=lambda s: room[s])
+            taken = min(left, room[shard])
+            left, room[shard] = left - taken, room[shard] - taken
+            if left < 1 or max(room) < 1:
+                placed.append([*pieces, (shard, 1.0)])
+                break
+            pieces.append((shard, 1 - left / size))
+    return placed, room
+
+
+def _by_room(key: Column, room: list[float]) -> Column:
+    """A shard for a number from 0 up to 1, as often as it has room."""
+    total = sum(room)
+    if total <= 0:
+        room, total = [1.0] * len(room), float(len(room))
+    ends = F.lit([sum(room[:s + 1]) / total for s in range(len(room) - 1)]).cast("array<double>")
+    return F.size(F.filter(ends, lambda end: end <= key))
+
+
 def _admitted(demand: dict[tuple[int, int], int], loads: list[int]) -> list[float]:
     """The share of the wish to move from shard i to shard j that is granted, at i * shards + j.
 
@@ -63,6 +102,17 @@ def propagate(cells: DataFrame, loads: list[int], rounds: int = ROUNDS) -> DataF
     return cells
 
 
+def _gathered(cells: DataFrame, room: list[float]) -> DataFrame:
+    """``cells`` with those of links that are still split moved to one shard for each link."""
+    link = Window.partitionBy("link")
+    cells = stored(cells.withColumn("split", F.min("shard").over(link) != F.max("shard").over(link)), "sharding")
+    left = list(room)
+    for r in cells.where("not split").groupBy("shard").agg(F.sum("n").alias("n")).collect():  # one row per shard
+        left[r["shard"]] = max(0.0, left[r["shard"]] - r["n"])
+    target = _by_room(unit_hash("link", F.lit("gather")), left)
+    return cells.withColumn("shard", F.when(F.col("split"), target).otherwise(F.col("shard"))).drop("split")
+
+
 def balanced_shards(nodes: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
     """Add ``shard`` and ``slot`` to rows with doc_id and link.
 
@@ -70,21 +120,32 @@ def balanced_shards(nodes: DataFrame, shards: int, rounds: int = ROUNDS) -> Data
     without gaps. Rows with equal ``link`` are neighbours; a null link has
     none. Repeated rows are placed one by one, and an empty table stays empty.
     Other columns are carried along, except for names used here (``start``,
-    ``shard``, ``slot``, ``n``, ``place``, ``one``, ``before``): those are replaced.
+    ``shard``, ``slot``, ``n``, ``place``, ``one``, ``before``, ``pieces``): those are replaced.
     """
-    nodes = stored(nodes.drop("start", "shard", "slot", "n", "place", "one", "before")
-                   .withColumn("start", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")), "sharding")
+    nodes = nodes.drop("start", "shard", "slot", "n", "place", "one", "before", "pieces")
+    capacity = nodes.count() / shards
+    large = (nodes.where("link is not null").groupBy("link").agg(F.count("*").alias("n"))
+             .where((F.col("n") > 1) & (F.col("n") * LARGE > capacity)).orderBy(F.desc("n"), "link").toArrow())
+    packed, room = pack_links(large["n"].to_pylist(), shards, capacity)
+    kind = pa.list_(pa.struct([("shard", pa.int32()), ("end", pa.float64())]))
+    pieces = nodes.sparkSession.createDataFrame(pa.table({
+        "link": large["link"], "pieces": pa.array([[{"shard": s, "end": end} for s, end in p] for p in packed], kind)}))
+    key = unit_hash("doc_id", F.lit("start"))
+    piece = F.get(F.filter("pieces", lambda p: (p["end"] > key)), F.lit(0))["shard"]
+    nodes = stored(nodes.join(F.broadcast(pieces), "link", "left")
+                   .withColumn("start", F.coalesce(piece, _by_room(key, room)))
+                   .withColumn("pieces", F.col("pieces").isNotNull()), "sharding")
     loads = [0] * shards
     for r in nodes.groupBy("start").count().collect():  # one row per shard
         loads[r["start"]] = r["count"]
     total = sum(loads)
-    cells = (nodes.where("link is not null").groupBy("link", "start").agg(F.count("*").alias("n"))
+    cells = (nodes.where("link is not null and not pieces").groupBy("link", "start").agg(F.count("*").alias("n"))
              .withColumn("members", F.sum("n").over(Window.partitionBy("link"))).where("members > 1")
              .select("link", "start", F.col("start").alias("shard"), "n"))
-    moved = propagate(stored(cells, "sharding"), loads, rounds)
+    moved = _gathered(propagate(stored(cells, "sharding"), loads, rounds), room)
 
     # Rows with neighbours come first in a shard, so that single rows leave a shard that is too full.
-    linked = F.col("n").isNotNull()
+    linked = F.col("n").isNotNull() | F.col("pieces")
     placed = (nodes.join(moved, ["link", "start"], "left")
               .withColumn("shard", F.coalesce("shard", "start")).withColumn("one", F.lit(1))
               .withColumn("place", (unit_hash("doc_id") + F.when(linked, 0.0).otherwise(1.0)) / 2))
@@ -110,4 +171,4 @@ def balanced_shards(nodes: DataFrame, shards: int, rounds: int = ROUNDS) -> Data
             .withColumn("slot", F.when(F.col("refuge").isNull(), rank)
                         .otherwise(of(final, F.col("refuge")) + F.col("surplus") - of(free_start, F.col("refuge"))))
             .withColumn("shard", F.coalesce("refuge", "shard"))
-            .drop("start", "n", "one", "place", "before", "surplus", "refuge"))
+            .drop("start", "n", "one", "place", "before", "surplus", "refuge", "pieces"))

@@ -94,6 +94,21 @@ def test_shards_are_even_and_hold_links_together(spark):
     assert sharding.balanced_shards(nodes.limit(0), 8).count() == 0
 
 
+def test_links_that_fit_a_shard_stay_whole(spark):
+    """One link has 30 % of all rows, others 2 to 900, and a quarter of the rows have none."""
+    sizes = [6000, 900, 700, 500, 300, 200, *[60] * 20, *[12] * 200, *[2] * 1400]
+    links = [i for i, size in enumerate(sizes) for _ in range(size)]
+    links += [None] * (20_000 - len(links))
+    nodes = spark.createDataFrame(list(enumerate(links)), "doc_id long, link long")
+    shards, together = Counter(), defaultdict(set)
+    for r in sharding.balanced_shards(nodes, 20).collect():
+        shards[r.shard] += 1
+        together[r.link].add(r.shard)
+    assert set(shards.values()) == {1000} and len(shards) == 20
+    assert len(together[0]) <= 8
+    assert sum(len(together[i]) == 1 for i in range(1, len(sizes))) >= 0.99 * len(sizes)
+
+
 def test_sources_reach_their_targets(spark):
     docs = odd_documents(spark).withColumn("taken", F.lit("clash"))
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), "taken")
