@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiscope.llm import exact_dedup, line_dedup, mixing, ngram_join, packing, quality, sharding, toxicity, warc
+from sentiscope.llm import (decontaminate, exact_dedup, fill_middle, importance, line_dedup, mixing, ngram_join, packing,
+                            quality, sharding, toxicity, warc)
 from sentiscope.llm.tables import read
 
 #: The tokenizer file that packing uses, in the folder named by TOKENIZER_DIR.
@@ -18,6 +19,9 @@ MIX_WEIGHTS = [5, 2, 1]
 
 SHARDS = 24
 
+#: Percent of the documents that importance resampling draws.
+DRAWN_PERCENT = 25
+
 
 def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -80,3 +84,25 @@ def find_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """List all lines of documents that repeat an earlier one, with that line."""
     return line_dedup.repeated_lines(read(spark, folder, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of all documents, preferring those that resemble the benchmark's texts."""
+    drawn = importance.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), DRAWN_PERCENT)
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def rearrange_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training and restore them, with digests of both texts."""
+    return fill_middle.output_digests(read(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.lower(F.hex("output_digest")).alias("output_sha256"),
+        F.lower(F.hex("restored_digest")).alias("restored_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Find passages of the benchmark in all documents."""
+    found = decontaminate.find_passages(decontaminate.index_documents(read(spark, folder, "documents")),
+                                        read(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
