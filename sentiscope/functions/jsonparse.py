@@ -63,5 +63,7 @@ def parse_object_sequence(payload: Column, element_schema: str) -> tuple[Column,
     # stray one leads it to the end mark, which is then taken off again.
     parsed = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END}":true}}]')),
                          f"array<struct<{element_schema}, {_END}: boolean>>", STRICT_JSON)
-    objects = F.when(F.try_element_at(parsed, F.lit(-1))[_END], F.slice(parsed, 1, F.size(parsed) - 1))
+    # Inside a lambda the parsed array has a name; Spark would parse again for each mention of the column.
+    objects = F.transform(F.array(parsed), lambda p: F.when(F.try_element_at(p, F.lit(-1))[_END],
+                                                            F.slice(p, 1, F.size(p) - 1)))[0]
     return objects, boundaries

@@ -20,52 +20,58 @@ from pyspark.sql import functions as F
 from sentiscope.functions.jsonparse import object_texts, parse_object_sequence
 from sentiscope.sources.tables import TRIGGER_BYTES
 
-# Fields read from a post object. Nested objects declared as string keep their
-# raw JSON text, which is enough to tell that a notice member is present.
-POST_FIELDS = ("created_at string, id_str string, text string, lang string, "
-               "user struct<id_str: string>, `limit` string, `delete` string")
+# Fields read from a post object. Values that aren't JSON strings are read as their text.
+POST_FIELDS = "created_at string, id_str string, text string, lang string, user struct<id_str: string>"
 
-# The fields that have to be JSON strings, read with their types.
+# The fields that have to be JSON strings in a stored post.
 STRING_FIELDS = ("id_str", "text", "lang")
-TYPED_FIELDS = ("created_at string, id_str variant, text variant, lang variant, "
-                "user struct<id_str: string>, `limit` string, `delete` string")
+
+# Found in every payload where such a field may have another value: one that begins neither with a quote nor like null,
+# or an escaped ASCII character, which could hide the field's name.
+_OTHER_VALUE = r'"(?:id_str|text|lang)"[ \t\r\n]*+:[ \t\r\n]*+[^"n]|\\u00[2-7]'
 
 REJECT_REASONS = ("blank", "several_objects", "not_json", "notice", "missing_field", "not_english")
 
 
-def _strings_only(post: Column) -> Column:
-    """A post whose id, text and language are null unless they are JSON strings."""
-    fields = [F.when(F.schema_of_variant(post[f]) == "STRING", F.try_variant_get(post[f], "$", "string")).alias(f)
-              for f in STRING_FIELDS]
-    return F.when(post.isNotNull(), F.struct(post["created_at"].alias("created_at"), *fields, post["user"].alias("user"),
-                                             post["limit"].alias("limit"), post["delete"].alias("delete")))
+def strings_only(post: Column, payload: Column) -> Column:
+    """The post with its id, text and language null unless they are JSON strings.
+
+    Only payloads that may hold other values are parsed once more for their types.
+    """
+    def typed(value: Column) -> Column:
+        strict = post
+        for f in STRING_FIELDS:
+            is_string = F.schema_of_variant(F.try_variant_get(value, f"$.{f}", "variant")) == "STRING"
+            strict = strict.withField(f, F.when(is_string, post[f]))
+        return strict
+    return (F.when(post.isNotNull() & payload.rlike(_OTHER_VALUE), F.transform(F.array(F.try_parse_json(payload)), typed)[0])
+            .otherwise(post))
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:
     """Add ``objects`` (parsed array), ``post`` (the single object or null) and
     ``reason`` (null when accepted) to every feed delivery."""
-    objects, boundaries = parse_object_sequence(F.col("payload"), TYPED_FIELDS)
-    objects = F.transform(objects, _strings_only)
+    payload = F.col("payload")
+    objects, boundaries = parse_object_sequence(payload, POST_FIELDS)
     # The parse runs inside a generator: filters and projections on its
     # output cannot be pushed below it, so the optimizer never copies the
     # (expensive) parse into each predicate and field reference.
-    df = feed.select("*", F.inline(F.array(F.struct(objects.alias("_objects"), boundaries.alias("_boundaries")))))
-    n = F.size("_objects")
-    complete = F.col("_objects").isNotNull() & ~F.exists("_objects", lambda o: o.isNull())
-    post = F.when(complete & (n == 1) & (F.col("_boundaries") == 0), F.col("_objects")[0])
-    df = df.withColumn("post", post)
-    p = F.col("post")
+    df = feed.select("*", F.inline(F.array(F.struct(objects.alias("objects"), boundaries.alias("_boundaries")))))
+    n = F.size("objects")
+    complete = F.col("objects").isNotNull() & ~F.exists("objects", lambda o: o.isNull())
+    single = F.when(complete & (n == 1) & (F.col("_boundaries") == 0), F.col("objects")[0])
+    df = df.select("*", F.inline(F.array(F.struct(strings_only(single, payload).alias("post")))))
+    p, keys = F.col("post"), F.json_object_keys(payload)
+    notice = ~F.array_contains(keys, "id_str") & F.arrays_overlap(keys, F.array(F.lit("limit"), F.lit("delete")))
     reason = (
-        F.when(F.col("payload").rlike(r"(?U)^\s*$"), F.lit("blank"))
+        F.when(payload.rlike(r"(?U)^\s*$"), F.lit("blank"))
         .when(complete & (F.col("_boundaries") > 0) & (n == F.col("_boundaries") + 1), F.lit("several_objects"))
         .when(p.isNull(), F.lit("not_json"))
-        .when(p["id_str"].isNull() & (p["limit"].isNotNull() | p["delete"].isNotNull()), F.lit("notice"))
-        .when(p["id_str"].isNull() | p["text"].isNull() | p["lang"].isNull(), F.lit("missing_field"))
+        .when(p["id_str"].isNull(), F.when(notice, F.lit("notice")).otherwise(F.lit("missing_field")))
+        .when(p["text"].isNull() | p["lang"].isNull(), F.lit("missing_field"))
         .when(p["lang"] != F.lit("en"), F.lit("not_english"))
     )
-    return (df.withColumn("reason", reason)
-              .withColumnRenamed("_objects", "objects")
-              .drop("_boundaries"))
+    return df.withColumn("reason", reason).drop("_boundaries")
 
 
 def accepted_deliveries(feed: DataFrame) -> DataFrame:
@@ -120,10 +126,10 @@ def skipped_posts(feed: DataFrame) -> DataFrame:
     c = classify_feed(feed).where(F.col("reason") == "several_objects")
     found = (c.select("analysis_id", "delivery_id", "received_at",
                       F.posexplode(F.arrays_zip("objects", object_texts(F.col("payload")).alias("texts"))).alias("pos", "o"))
-             .where((F.col("o.objects.lang") == "en") & F.col("o.objects.id_str").isNotNull()
-                    & F.col("o.objects.text").isNotNull())
-             .select("analysis_id", F.col("o.objects.id_str").alias("post_id"), F.col("o.texts").alias("raw_json"),
-                     F.col("o.objects.text").alias("text"), "received_at", "delivery_id",
+             .withColumn("post", strings_only(F.col("o.objects"), F.col("o.texts")))
+             .where((F.col("post.lang") == "en") & F.col("post.id_str").isNotNull() & F.col("post.text").isNotNull())
+             .select("analysis_id", F.col("post.id_str").alias("post_id"), F.col("o.texts").alias("raw_json"),
+                     F.col("post.text").alias("text"), "received_at", "delivery_id",
                      (F.col("pos") + 1).cast("int").alias("position")))
     kept = F.min_by(F.struct("raw_json", "text", "received_at", "delivery_id", "position"),
                     F.struct("delivery_id", "position"))

@@ -14,7 +14,11 @@ PAYLOADS = [
     (f"{GOOD}{GOOD}] junk", "not_json"), (f"{GOOD}] {GOOD}", "not_json"), ("\u00a0 ", "blank"), ("", "blank"),
     ('{"id_str":123,"text":"a","lang":"en"}', "missing_field"), ('{"id_str":"1","text":5,"lang":"en"}', "missing_field"),
     ('{"id_str":"1","text":{"a":1},"lang":"en"}', "missing_field"), ('{"id_str":"1","text":"a","lang":7}', "missing_field"),
-    ('{"id_str":"1","text":"a]","lang":"fr"}', "not_english"), ('{"limit":{"track":1}}', "notice"), ("junk", "not_json")]
+    ('{"id_str":"1","text":"a]","lang":"fr"}', "not_english"), ('{"limit":{"track":1}}', "notice"), ("junk", "not_json"),
+    ('{"id_str":123,"text":"a","lang":"en","limit":{"track":1}}', "missing_field"), ('{"limit":null}', "notice"),
+    ('{"id_str":null,"delete":{}}', "missing_field"), ('{"user":{"delete":1}}', "missing_field"), ("{}", "missing_field"),
+    ('{"id_s\\u0074r":12,"text":"a","lang":"en"}', "missing_field"), ('{"id_str":"1", "text" :\ttrue,"lang":"en"}', "missing_field"),
+    ('{"id_str":12,"text":true,"lang":"en"} {"id_str":"2","text":null}', "several_objects")]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +35,10 @@ def test_reasons(deliveries):
 
 def test_accepted_and_split(deliveries):
     assert {r.delivery_id for r in feed.stored_posts(deliveries).collect()} == {0}
-    assert {r.delivery_id for r in feed.split_concatenated_payloads(deliveries).collect()} == {2}
+    split = {(r.delivery_id, r.position): (r.post_id, r.text, r.lang) for r in feed.split_concatenated_payloads(deliveries).collect()}
+    last = len(PAYLOADS) - 1
+    assert split == {(2, 1): ("1", "a", "en"), (2, 2): ("1", "a", "en"), (last, 1): ("12", "true", "en"), (last, 2): ("2", None, None)}
+    assert {r.delivery_id for r in feed.skipped_posts(deliveries).collect()} == {2}
 
 
 def test_language_must_be_a_string(deliveries):
