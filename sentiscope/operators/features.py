@@ -37,12 +37,13 @@ def term_frequencies(tokens: DataFrame) -> DataFrame:
             .groupBy("analysis_id", "post_id", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def hashed_term_frequencies(tokens: DataFrame, num_features: int = SCORING_FEATURES) -> DataFrame:
-    """(analysis_id, post_id, bucket, tf): token counts per hashed bucket."""
+def hashed_term_frequencies(tokens: DataFrame, num_features: int = SCORING_FEATURES,
+                            keys: tuple[str, ...] = ("analysis_id", "post_id")) -> DataFrame:
+    """(analysis_id, post_id, bucket, tf): token counts per hashed bucket, or by other keys of a text."""
     vec = HashingTF(inputCol="tokens", outputCol="tf_vec", numFeatures=num_features).transform(tokens)
-    e = vec.select("analysis_id", "post_id", sparse_entries("tf_vec").alias("e"))
-    return (e.select("analysis_id", "post_id", F.explode(F.arrays_zip("e.indices", "e.values")).alias("z"))
-             .select("analysis_id", "post_id", F.col("z.indices").alias("bucket"),
+    e = vec.select(*keys, sparse_entries("tf_vec").alias("e"))
+    return (e.select(*keys, F.explode(F.arrays_zip("e.indices", "e.values")).alias("z"))
+             .select(*keys, F.col("z.indices").alias("bucket"),
                      F.col("z.values").cast("bigint").alias("tf")))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiscope.functions.text import normalize_text, repair_escapes, tokens_sql
+from sentiscope.functions.text import normalize_text, repair_escapes, tokenize, tokens_sql
 from sentiscope.functions.text import strip_emoji as strip_emoji_text
 from sentiscope.operators import analyses as an
 from sentiscope.operators import corpus as co
@@ -22,10 +22,14 @@ from sentiscope.operators import feed_stats as fs
 from sentiscope.operators import frames as fr
 from sentiscope.operators import lexicon as lx
 from sentiscope.operators import naive_bayes as nb
+from sentiscope.operators import calibration as cal
+from sentiscope.operators import languages as la
 from sentiscope.operators import reports as rp
 from sentiscope.operators import scores as sc
 from sentiscope.operators.classifiers import linear_svc_metrics, neural_metrics
+from sentiscope.operators.incremental import update_counted_model
 from sentiscope.operators.tuning import cross_validate
+from sentiscope.operators.word_vectors import learn_word_vectors as learn_vectors
 from sentiscope.session import scratch_path
 from sentiscope.sinks import models
 from sentiscope.sinks.batches import append_new, exists
@@ -394,14 +398,14 @@ def score_agreement_by_analysis(spark, folder):
     return nb.score_agreement(post_bank(spark, folder), nb.load_model(trained_model_path(spark, folder)))
 
 
-def _test_rows(spark, folder) -> DataFrame:
+def test_rows(spark, folder) -> DataFrame:
     c = corpus(spark, folder)
     return c.where((F.col("dataset") == "test") & ~is_blank(F.col("text")))
 
 
 def _scored_test_rows(spark, folder) -> DataFrame:
     model = nb.load_model(trained_model_path(spark, folder))
-    return nb.predict_sentiment(_test_rows(spark, folder).select("row_id", "label", "text"), model)
+    return nb.predict_sentiment(test_rows(spark, folder).select("row_id", "label", "text"), model)
 
 
 def evaluate_naive_bayes(spark, folder):
@@ -423,7 +427,7 @@ def train_naive_bayes_three_class(spark, folder):
     c = corpus(spark, folder)
     train = c.where((F.col("dataset") == "train") & ~is_blank(F.col("text"))).withColumn("cls", F.col("label") / 2)
     model = nb.fit_naive_bayes(train, label_col="cls")
-    scored = nb.predict_sentiment(_test_rows(spark, folder).select("row_id", "label", "text"), model)
+    scored = nb.predict_sentiment(test_rows(spark, folder).select("row_id", "label", "text"), model)
     return scored.select("row_id", "label", (F.col("sentiment") * 2).cast("int").alias("predicted_label"))
 
 
@@ -460,12 +464,41 @@ def tune_naive_bayes(spark, folder, model_base: str | None = None):
     return compared
 
 
+def update_and_evaluate(rows: DataFrame, test: DataFrame, model_base: str) -> DataFrame:
+    """Fold new training rows into the model saved in ``model_base`` and test it: one row with its size and outcomes.
+
+    ``rows`` has row_id, text and binary_label, ``test`` has row_id, text and label.
+    """
+    model, new_rows = update_counted_model(rows, model_base)
+    metrics = nb.binary_metrics(model.predict(test, "row_id").join(test.select("row_id", "label"), "row_id"))
+    return metrics.select(F.lit(new_rows).cast("bigint").alias("new_rows"), F.lit(sum(model.class_rows)).cast("bigint").alias("train_rows"),
+                          "tp", "tn", "fp", "fn", "accuracy")
+
+
+def calibrate_scores(spark, folder):
+    """How likely each stored post is positive, by the saved model as calibrated on the test rows."""
+    labelled = test_rows(spark, folder).where("label in (0, 4)").select("text", (F.col("label") == 4).cast("int").alias("positive"))
+    posts = stored_posts(spark, folder).select("analysis_id", "post_id", "text")
+    return cal.calibrated(posts, trained_model_path(spark, folder), labelled).select("analysis_id", "post_id", "probability")
+
+
+def sentiment_drivers(spark, folder):
+    return cal.sentiment_drivers(tokens(spark, folder), nb.load_model(trained_model_path(spark, folder)))
+
+
+def detect_language(spark, folder):
+    """Compare each post's language tag with the language of its text, learned from the documents."""
+    model = la.learn_languages(read_table(spark, folder, "documents").select("text", "lang"))
+    posts = publish(spark, src_feed.posts_in_any_language(feed(spark, folder)), "posts_in_any_language")
+    return la.detect_language(posts, model).select("analysis_id", "post_id", F.col("lang").alias("tag"), "detected")
+
+
 def train_evaluate_linear_svc(spark, folder):
-    return linear_svc_metrics(binary_training(spark, folder), _test_rows(spark, folder))
+    return linear_svc_metrics(binary_training(spark, folder), test_rows(spark, folder))
 
 
 def train_evaluate_neural(spark, folder):
-    return neural_metrics(corpus(spark, folder), _test_rows(spark, folder))
+    return neural_metrics(corpus(spark, folder), test_rows(spark, folder))
 
 
 def backfill_pending_scores(spark, folder, store: str | None = None):
@@ -489,6 +522,12 @@ def read_word_vectors(spark, folder):
     return publish(spark, src_lex.read_word_vectors(lines, dims), "word_vectors")
 
 
+def learn_word_vectors(spark, folder):
+    """Vectors learned from the stored posts, published as a table like the pretrained ones."""
+    posts = src_feed.distinct_posts(stored_posts(spark, folder)).where(~is_blank(F.col("text")))
+    return publish(spark, learn_vectors(posts.select(tokenize("text").alias("tokens"))), "learned_word_vectors")
+
+
 def attach_word_vectors(spark, folder):
     return lx.attach_word_vectors(tokens(spark, folder), word_vectors(spark, folder))
 

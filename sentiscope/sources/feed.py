@@ -101,6 +101,18 @@ def stored_posts(feed: DataFrame) -> DataFrame:
                     "author_id"))
 
 
+def posts_in_any_language(feed: DataFrame) -> DataFrame:
+    """(analysis_id, post_id, text, lang) of every post with an id and a text, whatever its language tag, from its smallest delivery."""
+    c = classify_feed(feed).where(F.col("post.id_str").isNotNull() & F.col("post.text").isNotNull())
+    return (c.groupBy("analysis_id", F.col("post.id_str").alias("post_id"))
+            .agg(*[F.min_by(f"post.{f}", "delivery_id").alias(f) for f in ("text", "lang")]))
+
+
+def distinct_posts(posts: DataFrame) -> DataFrame:
+    """Each stored post once, however many analyses hold it: post_id, and text and raw_json of its smallest delivery."""
+    return posts.groupBy("post_id").agg(*[F.min_by(c, "delivery_id").alias(c) for c in ("text", "raw_json")])
+
+
 POST_COLUMNS = ["analysis_id", "post_id", "raw_json", "text", "received_at", "delivery_id"]
 
 
