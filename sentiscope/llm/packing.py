@@ -15,6 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -44,7 +45,8 @@ class WordTokens:
     """Token ids of texts, for tokenizers that drop white space, word by word.
 
     No token of such a vocabulary spans white space, so a text's ids are those
-    of its words in a row; each distinct word is tokenised once and remembered.
+    of its words in a row. Distinct words are known by 64-bit hashes; the ones
+    used last are remembered with their ids.
     """
 
     def __init__(self, path: str):
@@ -52,38 +54,80 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
-
-    def forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids, self.starts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
-
-    def _remember(self, words: list[str]) -> np.ndarray:
-        """Places of distinct words in the remembered list."""
-        new = [w for w in words if w not in self.places]
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-            self.ids.append(np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())))
-            self.starts.append(self.starts[-1][-1] + np.cumsum(lengths))
-            if len(self.ids) > 1:
-                self.ids, self.starts = [np.concatenate(self.ids)], [np.concatenate(self.starts)]
-        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+        self.turn = 0
+        # Sorted hashes, each with the place of its word's ids and the turn of its last use.
+        self.hashes, self.places, self.used = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _forget(self) -> None:
+        """Keep the half of the words that was used last."""
+        keep = np.argsort(-self.used, kind="stable")[:REMEMBERED_WORDS // 2]
+        keep.sort()
+        self.hashes, self.used = self.hashes[keep], self.used[keep]
+        self.ids, self.starts = self._gather(self.places[keep])
+        self.places = np.arange(len(keep))
+
+    def _gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in a row, and where each word's begin (with the end at last)."""
+        lengths = self.starts[places + 1] - self.starts[places]
+        ends = np.append(0, np.cumsum(lengths))
+        return self.ids[np.arange(ends[-1]) + np.repeat(self.starts[places] - ends[:-1], lengths)], ends
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Places of distinct words."""
+        names = np.array(words.to_pylist(), dtype=object)
+        hashes = pd.util.hash_array(names, categorize=False) if len(names) else np.zeros(0, np.uint64)
+        self.turn += 1
+        if len(self.hashes) > REMEMBERED_WORDS:
+            self._forget()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        new |= at == len(self.hashes)
+        if new.any():
+            order = np.flatnonzero(new)
+            together = np.fromiter(map(str.isalpha, names[order]), bool, len(order))
+            order = np.concatenate([order[together], order[~together]])
+            ids, lengths = self._tokenise(names[order].tolist(), int(together.sum()))
+            by_hash = np.argsort(hashes[order])
+            where = at[order][by_hash]
+            self.hashes = np.insert(self.hashes, where, hashes[order][by_hash])
+            self.places = np.insert(self.places, where, len(self.starts) - 1 + by_hash)
+            self.used = np.insert(self.used, where, self.turn)
+            self.ids = np.append(self.ids, ids)
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
+            at = np.searchsorted(self.hashes, hashes)
+        self.used[at] = self.turn
+        return self.places[at]
+
+    def _tokenise(self, words: list[str], letters_only: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in a row, and how many each has. The first words have only letters.
+
+        Those are encoded many at a time, which costs half as much, if the
+        vocabulary marks the ends of words: as many ends as words mean that
+        each word has one.
+        """
+        def encode(texts: list[str]) -> list[list[int]]:
+            return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        joined = encode([" ".join(words[i:min(i + 256, letters_only)]) for i in range(0, letters_only, 256)])
+        ids = np.fromiter(chain.from_iterable(joined), np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != letters_only or ends[-1:] != len(ids):
+            ids, ends, letters_only = ids[:0], ends[:0], 0
+        alone = encode(words[letters_only:])
+        return (np.append(ids, np.fromiter(chain.from_iterable(alone), np.uint32)),
+                np.append(np.diff(ends, prepend=0), np.fromiter(map(len, alone), np.int64, len(alone))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text's ids begin (with the end at last)."""
-        if len(self.places) > REMEMBERED_WORDS:
-            self.forget()
         words = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
         coded = words.flatten().dictionary_encode()
         # White space at a text's ends leaves empty words, which have no ids.
-        places = self._remember(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        starts, ids = self.starts[0], self.ids[0]
-        lengths = starts[places + 1] - starts[places]
-        ends = np.cumsum(lengths)
-        flat = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[places] - (ends - lengths), lengths)]
-        return flat, np.append(0, ends)[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        flat, ends = self._gather(self._remember(coded.dictionary)[coded.indices.to_numpy()])
+        return flat, ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
 
 
 @lru_cache(maxsize=1)

@@ -30,6 +30,9 @@ FEATURES = 5_000
 #: Toxic documents in which a feature has to occur.
 MIN_TOXIC = 4
 
+#: Words whose features a task remembers at a time.
+REMEMBERED_WORDS = 200_000
+
 #: Letters of the word beginnings that count as features beside whole words.
 BEGINNINGS = (4, 5, 6)
 
@@ -55,15 +58,16 @@ class Model:
     bias: float
 
     def scores(self, texts: pd.Series) -> np.ndarray:
-        known: dict[str, frozenset[str]] = {}
+        known: dict[str, tuple[str, ...]] = {}
         sums = []
         for text in texts:
             found: set[str] = set()
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
             for word in set(_words((text or "").lower())):
                 if word not in known:
-                    known[word] = frozenset(f for f in word_features(word) if f in self.weights)
-                if known[word]:
-                    found |= known[word]
+                    known[word] = tuple(f for f in word_features(word) if f in self.weights)
+                found.update(known[word])
             sums.append(self.bias + sum(self.weights[f] for f in sorted(found)))
         return 1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float), -30, 30)))
 
