@@ -48,7 +48,8 @@ MOST_EXTRA = 4
 #: Documents in a part of a frequent token's list; each part has a centre of its own.
 LIST_ROWS = 5_000
 
-#: Bits of the parity signatures, in longs: short ones for pairs that meet in a list, long ones for candidates.
+#: Bits of the parity signatures, in longs: for pairs that meet in a list one bit for each token, but at least
+#: ``SHORT_LONGS``, for candidates always ``SIGNATURE_LONGS``.
 SHORT_LONGS, SIGNATURE_LONGS = 4, 64
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -131,7 +132,7 @@ def prefix(tokens: np.ndarray, frequent: np.ndarray, documents: np.ndarray) -> t
 
 
 PREFIXES = ("doc_id long, n_shingles long, set_key binary, need int, own_share float, signature binary, "
-            "short array<long>, tokens array<long>, parts array<int>")
+            "short array<long>, half array<long>, tokens array<long>, parts array<int>")
 
 
 def _described(docs: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def _described(docs: DataFrame) -> DataFrame:
 
     A signature tells for each of its bits whether an odd number of tokens
     fall on it: two sets differ in at least as many tokens as their signatures
-    in bits. Folded, the long signature gives the short one.
+    in bits. Folded, a long signature gives a shorter one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
     bits = 64 * SIGNATURE_LONGS
@@ -152,12 +153,14 @@ def _described(docs: DataFrame) -> DataFrame:
                 first, often, need = prefix(tokens, frequent, documents) if len(tokens) else (tokens, tokens, 1)
                 odd = np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
                 signature = np.packbits(odd.astype(bool)).view(np.int64)
+                longs = min(SIGNATURE_LONGS, max(SHORT_LONGS, 1 << (len(tokens) // 64).bit_length()))
+                folded = [np.bitwise_xor.reduce(signature.reshape(-1, k)) for k in (longs, max(SHORT_LONGS, longs // 2))]
                 rows.append((len(tokens), hashlib.md5(tokens.tobytes()).digest(), need,
                              (often == 0).sum() / max(1, len(tokens)), signature.tobytes(),
-                             np.bitwise_xor.reduce(signature.reshape(-1, SHORT_LONGS)), first.view(np.int64),
+                             *folded, first.view(np.int64),
                              1 + (often // LIST_ROWS).astype(np.int32)))
-            columns = list(zip(*rows)) if rows else [[]] * 8
-            kinds = [pa.int64(), pa.binary(), pa.int32(), pa.float32(), pa.binary(), *[pa.list_(pa.int64())] * 2, pa.list_(pa.int32())]
+            columns = list(zip(*rows)) if rows else [[]] * 9
+            kinds = [pa.int64(), pa.binary(), pa.int32(), pa.float32(), pa.binary(), *[pa.list_(pa.int64())] * 3, pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
                 names=[c.split()[0] for c in PREFIXES.split(", ")])
@@ -181,8 +184,11 @@ def _lists(sets: DataFrame) -> DataFrame:
 def _possible(a: str, b: str) -> Column:
     """Whether sizes and signatures allow two sets to be similar: at most (OF - SHARED) in (OF + SHARED) differ."""
     sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    differ = sum((F.bit_count(F.col(f"{a}.short")[i].bitwiseXOR(F.col(f"{b}.short")[i]))
-                  for i in range(SHORT_LONGS)), F.lit(0))
+    # Sets of similar size have signatures of one length, or one twice as long as the other.
+    lengths = F.size(f"{a}.short"), F.size(f"{b}.short")
+    signatures = (F.when(lengths[0] <= lengths[1], F.col(f"{a}.short")).otherwise(F.col(f"{a}.half")),
+                  F.when(lengths[1] <= lengths[0], F.col(f"{b}.short")).otherwise(F.col(f"{b}.half")))
+    differ = F.aggregate(F.zip_with(*signatures, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     fits = [SHARED * F.col(f"{x}.n_shingles") <= OF * F.col(f"{y}.n_shingles") for x, y in ((a, b), (b, a))]
     return fits[0] & fits[1] & ((OF + SHARED) * differ <= (OF - SHARED) * sizes)
 
@@ -241,11 +247,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     further = described.join(same.where("copies > 1"), "set_key").where("doc_id != id").select("doc_id")
     sets = (described.where("n_shingles > 0 and doc_id is not null").join(further, "doc_id", "left_anti")
             .withColumnRenamed("doc_id", "id"))
-    facts = described.where("n_shingles > 0").select(F.col("doc_id").alias("id"), "n_shingles", "need", "short")
+    facts = described.where("n_shingles > 0").select(F.col("doc_id").alias("id"), "n_shingles", "need", "short", "half")
     lists = stored(_lists(sets), "ngram-join")
 
     def fact(name: str) -> DataFrame:
-        return facts.select(F.col("id").alias(name), F.struct("n_shingles", "need", "short").alias(f"{name}_facts"))
+        return facts.select(F.col("id").alias(name), F.struct("n_shingles", "need", "short", "half").alias(f"{name}_facts"))
 
     central = (lists.where("id != centre").groupBy(F.col("id").alias("a"), F.col("centre").alias("b"))
                .agg(F.count("*").alias("shared")).join(fact("a"), "a").join(fact("b"), "b")

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiscope.llm.tables import on_workers, stored, unit_hash
@@ -141,22 +141,23 @@ def train(sample: DataFrame, prior: float) -> Model | None:
     return Model({f: float(weights[i]) for f, i in place.items()}, bias)
 
 
-def score(docs: DataFrame, model: Model | None) -> DataFrame:
-    """Add ``score`` (0 to 1) to rows with a text; the whole text counts, and null is an empty text.
-
-    Without a model every score is 0. A column named score is replaced, all others are carried along.
-    """
-    docs = docs.drop("score")
+def scores(spark: SparkSession, text: Column, model: Model | None) -> Column:
+    """The score (0 to 1) of a text; the whole text counts, and null is an empty text. Without a model it is 0."""
     if model is None:
-        return docs.withColumn("score", F.lit(0.0))
-    on_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most FEATURES weights
+        return F.lit(0.0)
+    on_workers(spark)
+    shared = spark.sparkContext.broadcast(model)  # at most FEATURES weights
 
     @F.pandas_udf("double")
-    def scores(texts: pd.Series) -> pd.Series:
+    def scored(texts: pd.Series) -> pd.Series:
         return pd.Series(shared.value.scores(texts))
 
-    return docs.withColumn("score", scores("text"))
+    return scored(text)
+
+
+def score(docs: DataFrame, model: Model | None) -> DataFrame:
+    """Add ``score`` to rows with a text. A column of that name is replaced, all others are carried along."""
+    return docs.withColumn("score", scores(docs.sparkSession, F.col("text"), model))
 
 
 def held_out() -> Column:
