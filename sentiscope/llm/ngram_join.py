@@ -48,8 +48,8 @@ MOST_EXTRA = 4
 #: Documents in a part of a frequent token's list; each part has a centre of its own.
 LIST_ROWS = 5_000
 
-#: Bits of the parity signatures, in longs: for pairs that meet in a list one bit for each token, but at least
-#: ``SHORT_LONGS``, for candidates always ``SIGNATURE_LONGS``.
+#: Bits of the parity signatures, in longs: short ones for pairs with a central document, long ones for candidates.
+#: Other pairs that meet in a list use one bit for each token within these bounds.
 SHORT_LONGS, SIGNATURE_LONGS = 4, 64
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -132,7 +132,7 @@ def prefix(tokens: np.ndarray, frequent: np.ndarray, documents: np.ndarray) -> t
 
 
 PREFIXES = ("doc_id long, n_shingles long, set_key binary, need int, own_share float, signature binary, "
-            "short array<long>, half array<long>, tokens array<long>, parts array<int>")
+            "short array<long>, sized array<long>, half array<long>, tokens array<long>, parts array<int>")
 
 
 def _described(docs: DataFrame) -> DataFrame:
@@ -154,13 +154,13 @@ def _described(docs: DataFrame) -> DataFrame:
                 odd = np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
                 signature = np.packbits(odd.astype(bool)).view(np.int64)
                 longs = min(SIGNATURE_LONGS, max(SHORT_LONGS, 1 << (len(tokens) // 64).bit_length()))
-                folded = [np.bitwise_xor.reduce(signature.reshape(-1, k)) for k in (longs, max(SHORT_LONGS, longs // 2))]
+                folded = [np.bitwise_xor.reduce(signature.reshape(-1, k)) for k in (SHORT_LONGS, longs, max(SHORT_LONGS, longs // 2))]
                 rows.append((len(tokens), hashlib.md5(tokens.tobytes()).digest(), need,
                              (often == 0).sum() / max(1, len(tokens)), signature.tobytes(),
                              *folded, first.view(np.int64),
                              1 + (often // LIST_ROWS).astype(np.int32)))
-            columns = list(zip(*rows)) if rows else [[]] * 9
-            kinds = [pa.int64(), pa.binary(), pa.int32(), pa.float32(), pa.binary(), *[pa.list_(pa.int64())] * 3, pa.list_(pa.int32())]
+            columns = list(zip(*rows)) if rows else [[]] * 10
+            kinds = [pa.int64(), pa.binary(), pa.int32(), pa.float32(), pa.binary(), *[pa.list_(pa.int64())] * 4, pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
                 names=[c.split()[0] for c in PREFIXES.split(", ")])
@@ -181,18 +181,25 @@ def _lists(sets: DataFrame) -> DataFrame:
             .select(F.col("tokens").alias("token"), "id", "centre"))
 
 
-def _possible(a: str, b: str) -> Column:
-    """Whether sizes and signatures allow two sets to be similar: at most (OF - SHARED) in (OF + SHARED) differ."""
+def _possible(a: str, b: str, differ: Column) -> Column:
+    """Whether sizes and differing bits of two signatures allow two sets to be similar: at most (OF - SHARED) in (OF + SHARED) differ."""
     sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    # Sets of similar size have signatures of one length, or one twice as long as the other.
-    lengths = F.size(f"{a}.short"), F.size(f"{b}.short")
-    signatures = (F.when(lengths[0] <= lengths[1], F.col(f"{a}.short")).otherwise(F.col(f"{a}.half")),
-                  F.when(lengths[1] <= lengths[0], F.col(f"{b}.short")).otherwise(F.col(f"{b}.half")))
-    differ = F.aggregate(F.zip_with(*signatures, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     fits = [SHARED * F.col(f"{x}.n_shingles") <= OF * F.col(f"{y}.n_shingles") for x, y in ((a, b), (b, a))]
     return fits[0] & fits[1] & ((OF + SHARED) * differ <= (OF - SHARED) * sizes)
 
 
+def _short_differ(a: str, b: str) -> Column:
+    return sum((F.bit_count(F.col(f"{a}.short")[i].bitwiseXOR(F.col(f"{b}.short")[i])) for i in range(SHORT_LONGS)), F.lit(0))
+
+
+def _sized_differ(a: str, b: str) -> Column:
+    """Sets of similar size have signatures of one length, or one twice as long as the other, which is folded."""
+    one, other = F.size(f"{a}.sized"), F.size(f"{b}.sized")
+    signatures = (F.when(one <= other, F.col(f"{a}.sized")).otherwise(F.col(f"{a}.half")),
+                  F.when(other <= one, F.col(f"{b}.sized")).otherwise(F.col(f"{b}.half")))
+    return F.aggregate(F.zip_with(*signatures, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+
+
 def _tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = [s.tobytes() for s in shingle_sets(batch.column("text"))]
@@ -223,7 +230,7 @@ def _verified(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFr
                    .where(_may_be_similar("a_signature", "b_signature", F.col("a_size") + F.col("b_size")))
                    .select("a", "b").distinct(), "ngram-join")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id")
+    sets = stored(docs.select(F.col("doc_id").alias("id"), "text").join(ids.hint("merge"), "id")
                   .mapInArrow(_tokens_of, "id long, shingles binary"), "ngram-join")
     one, other = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), sets.select(
         F.col("id").alias("b"), F.col("shingles").alias("y"))
@@ -247,15 +254,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     further = described.join(same.where("copies > 1"), "set_key").where("doc_id != id").select("doc_id")
     sets = (described.where("n_shingles > 0 and doc_id is not null").join(further, "doc_id", "left_anti")
             .withColumnRenamed("doc_id", "id"))
-    facts = described.where("n_shingles > 0").select(F.col("doc_id").alias("id"), "n_shingles", "need", "short", "half")
+    facts = described.where("n_shingles > 0").select(F.col("doc_id").alias("id"), "n_shingles", "need", "short", "sized", "half")
     lists = stored(_lists(sets), "ngram-join")
 
     def fact(name: str) -> DataFrame:
-        return facts.select(F.col("id").alias(name), F.struct("n_shingles", "need", "short", "half").alias(f"{name}_facts"))
+        return facts.select(F.col("id").alias(name), F.struct("n_shingles", "need", "short").alias(f"{name}_facts"))
 
     central = (lists.where("id != centre").groupBy(F.col("id").alias("a"), F.col("centre").alias("b"))
                .agg(F.count("*").alias("shared")).join(fact("a"), "a").join(fact("b"), "b")
-               .where(_possible("a_facts", "b_facts")).where(F.col("shared") >= F.least("a_facts.need", "b_facts.need")))
+               .where(_possible("a_facts", "b_facts", _short_differ("a_facts", "b_facts"))).where(F.col("shared") >= F.least("a_facts.need", "b_facts.need")))
     links = _verified(central.select("a", "b"), described, docs)
 
     # Every list that still has several components: pairs between its smaller ones, and with its largest.
@@ -264,11 +271,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     largest = (placed.groupBy("token", "component").agg(F.count("*").alias("documents"))
                .groupBy("token").agg(F.max_by("component", F.struct("documents", "component")).alias("largest"),
                                      F.count("*").alias("components")).where("components > 1").drop("components"))
-    open_lists = stored(placed.join(largest, "token").join(facts, "id"), "ngram-join")
+    open_lists = stored(placed.join(largest, "token").join(facts.drop("short"), "id"), "ngram-join")
     a, b = open_lists.where("component != largest").alias("a"), open_lists.alias("b")
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id"))
     across = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component")) & once
-                     & _possible("a", "b"))
+                     & _possible("a", "b", _sized_differ("a", "b")))
               .groupBy(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
               .agg(F.count("*").alias("shared"), F.min(F.least("a.need", "b.need")).alias("need"))
               .where("shared >= need").select("a", "b"))
