@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sentiscope.functions.text import normalize_text, repair_escapes, tokenize, tokens_sql
 from sentiscope.functions.text import strip_emoji as strip_emoji_text
 from sentiscope.operators import analyses as an
+from sentiscope.operators import authors as au
 from sentiscope.operators import corpus as co
 from sentiscope.operators import features as fe
 from sentiscope.operators import feed_stats as fs
@@ -26,6 +27,8 @@ from sentiscope.operators import calibration as cal
 from sentiscope.operators import languages as la
 from sentiscope.operators import reports as rp
 from sentiscope.operators import scores as sc
+from sentiscope.operators import suggestions as su
+from sentiscope.operators import trends as tr
 from sentiscope.operators.classifiers import linear_svc_metrics, neural_metrics
 from sentiscope.operators.incremental import update_counted_model
 from sentiscope.operators.tuning import cross_validate
@@ -197,6 +200,21 @@ def hourly_sentiment_by_analysis(spark, folder):
     return fs.hourly_sentiment(post_bank(spark, folder))
 
 
+def sentiment_change_points(spark, folder):
+    """Each analysis's history, cut into periods of steady sentiment."""
+    return tr.sentiment_change_points(fs.hourly_sentiment(post_bank(spark, folder)))
+
+
+def author_sessions(spark, folder):
+    """Runs of posts by one author, to show accounts whose rapid posting tilts the counts."""
+    return au.author_sessions(post_bank(spark, folder))
+
+
+def mention_influence(spark, folder):
+    """Accounts by their influence in the network of mentions."""
+    return au.mention_influence(src_feed.distinct_posts(stored_posts(spark, folder)))
+
+
 def create_reports(spark, folder, store: str | None = None):
     """Freeze report counts, keep rejected requests aside, append the reports
     and write one summary file per text report. A request that ``store`` already
@@ -260,6 +278,16 @@ def analysis_overlap(spark, folder):
     return an.analysis_overlap(stored_posts(spark, folder))
 
 
+def suggest_keywords(spark, folder):
+    """Word sets far more common in an analysis's posts than in those of the others."""
+    return su.suggest_keywords(stored_posts(spark, folder), analysis_table(spark, folder))
+
+
+def keyword_bursts(spark, folder):
+    """Hours in which a keyword took a much larger share of all posts than usual."""
+    return tr.keyword_bursts(src_feed.distinct_posts(stored_posts(spark, folder)), analysis_table(spark, folder))
+
+
 def backtest_analyses(spark, folder):
     """Try each analysis's keywords on every stored post, to see what it would collect before it starts."""
     model = nb.load_model(trained_model_path(spark, folder))

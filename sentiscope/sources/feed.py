@@ -109,8 +109,8 @@ def posts_in_any_language(feed: DataFrame) -> DataFrame:
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
-    """Each stored post once, however many analyses hold it: post_id, and text and raw_json of its smallest delivery."""
-    return posts.groupBy("post_id").agg(*[F.min_by(c, "delivery_id").alias(c) for c in ("text", "raw_json")])
+    """Each stored post once, however many analyses hold it: post_id, and text, raw_json and time of its smallest delivery."""
+    return posts.groupBy("post_id").agg(*[F.min_by(c, "delivery_id").alias(c) for c in ("text", "raw_json", "created_at_text")])
 
 
 POST_COLUMNS = ["analysis_id", "post_id", "raw_json", "text", "received_at", "delivery_id"]
