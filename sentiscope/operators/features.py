@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiscope.functions.text import tokenize
+from sentiscope.sinks.versioned import publish
 from sentiscope.sources.feed import is_blank
 from pyspark.ml import Pipeline
 
@@ -52,13 +53,15 @@ def tf_idf_weights(tokens: DataFrame, fit_on: DataFrame | None = None, min_doc_f
 
     N and the document frequencies come from ``fit_on`` (the same documents
     by default); a term held by fewer than ``min_doc_freq`` of them weighs 0.
-    N (one scalar) is counted first; document frequencies are one
-    aggregation per term, joined back on the term.
+    The tokens are stored first, as they are read three times: to count the
+    documents, for the document frequencies (one aggregation per term), and for
+    the counts that these are joined to.
     """
-    docs = tokens if fit_on is None else fit_on
+    tokens = publish(tokens.sparkSession, tokens, "tokens")
+    docs = tokens if fit_on is None else publish(tokens.sparkSession, fit_on, "tokens")
     n_docs = docs.count()
     tf = term_frequencies(tokens)
-    doc_terms = tf if fit_on is None else term_frequencies(fit_on)
+    doc_terms = tf if fit_on is None else term_frequencies(docs)
     df = doc_terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = df.select("term", F.when(F.col("df") >= min_doc_freq,
                                    F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1.0))).otherwise(F.lit(0.0)).alias("idf"))

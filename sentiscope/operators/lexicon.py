@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import sys
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,22 +86,23 @@ def lexicon_polarity_posts(tokens: DataFrame, lexicon: DataFrame, vectors: DataF
     """(analysis_id, post_id, positive, negative, known_tokens) per post.
 
     The post vector is the mean of its known token vectors; since cosine
-    ignores scale, their sum is used. Each dimension is an aggregate of its
-    own, so a token stays one row and sums are combined before the shuffle.
+    ignores scale, their sum is used. The words of a post are counted before
+    they meet the vectors.
     """
     c = centroids(lexicon, vectors)
     p, q = _literal_vector(c.get("positive")), _literal_vector(c.get("negative"))
-    dims = max((len(v) for v in c.values()), default=0)
+    nothing = F.lit([0.0] * max((len(v) for v in c.values()), default=1)).cast("array<double>")
     key = ["analysis_id", "post_id"]
     # An outer explode keeps posts without tokens, a left join unknown words (null vector).
-    hit = (tokens.select(*key, F.explode_outer("tokens").alias("word"))
-           .join(vectors.select("word", "vector"), "word", "left"))
-    sums = hit.groupBy(*key).agg(F.count("vector").alias("known_tokens"),
-                                 *[F.sum(F.get("vector", F.lit(i)).cast("double")).alias(f"sum{i}") for i in range(dims)])
-    total, has = F.array(*[F.col(f"sum{i}") for i in range(dims)]).cast("array<double>"), F.col("known_tokens") > 0
+    words = tokens.select(*key, F.explode_outer("tokens").alias("word")).groupBy(*key, "word").agg(F.count(F.lit(1)).alias("n"))
+    hit = words.join(vectors.select("word", F.col("vector").cast("array<double>").alias("vector")), "word", "left")
+    total = Summarizer.sum(array_to_vector(F.coalesce("vector", nothing)), F.col("n").cast("double"))
+    sums = hit.groupBy(*key).agg(F.coalesce(F.sum(F.when(F.col("vector").isNotNull(), F.col("n"))), F.lit(0)).alias("known_tokens"),
+                                 vector_to_array(total).alias("total"))
+    has = F.col("known_tokens") > 0
     return sums.select(*key,
-                       F.when(has, cosine(total, p)).otherwise(F.lit(0.0)).alias("positive"),
-                       F.when(has, -cosine(total, q)).otherwise(F.lit(0.0)).alias("negative"),
+                       F.when(has, cosine(F.col("total"), p)).otherwise(F.lit(0.0)).alias("positive"),
+                       F.when(has, -cosine(F.col("total"), q)).otherwise(F.lit(0.0)).alias("negative"),
                        F.col("known_tokens").cast("bigint"))
 
 
