@@ -253,3 +253,11 @@ def test_sentiment_change_points(spark, folder, stored, scores):
             costs = least + trends._log_cost(x, x / (x + y)) + trends._log_cost(y, y / (x + y)) - least[0]
             least.append(costs.min())
         assert firsts[0] == 0 and math.isclose(period_cost(positive, negative, firsts), least[-1], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_bursts_and_sessions_of_an_empty_feed(spark):
+    analyses = spark.createDataFrame([("a", ["tea"])], "analysis_id string, keywords array<string>")
+    posts = spark.createDataFrame([], "post_id string, text string, created_at_text string")
+    assert trends.keyword_bursts(posts, analyses).count() == 0
+    bank = spark.createDataFrame([], "analysis_id string, author_id string, created_at_text string, sentiment double")
+    assert authors.author_sessions(bank).count() == 0
