@@ -1,153 +1,132 @@
 """Sharding by balanced label propagation.
 
 Documents that share a link (here: equal texts) pull each other into the same
-shard. Rows of one link that started in the same shard move as one cell, so a
-link has at most as many cells as there are shards, however many documents it
-joins. Rounds of joins over the cells move them to the shard where most of
-their neighbours are, as far as the shards' capacities allow. Links that are
-still split then go whole to a shard with room.
-
-Large links would not find room that way, so they are packed first; one that
-is larger than a shard fills several. At the end a few rows fill the shards to
-equal counts.
+shard. Rows of one link that started in the same shard are one cell, so a link
+has at most as many cells as there are shards, however many documents it
+joins. In each round the cells of every link wish for the shard where most of
+their neighbours are, among those with room for them. Each shard takes the
+largest links first, up to its quota; the others choose again in the next
+round, before smaller ones fill the shards. A link that no shard has room for
+is cut into parts, which go on as links of their own. At the end single rows
+fill the shards to equal counts.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiscope.llm.tables import running_sums, stored, unit_hash
 
-#: Rounds of propagation; most cells have settled by then, and the others are gathered.
-ROUNDS = 5
-
-#: A link with more than this part of a shard's rows is large; there are at most shards * LARGE of them.
-LARGE = 100
-
-#: Share of its equal part by which a shard may overflow between rounds.
-SLACK = 0.02
+#: Sizes of links are told apart by powers of two, of which a long has fewer than this.
+MAGNITUDES = 64
 
 
-def pack_links(sizes: list[int], shards: int, capacity: float) -> tuple[list[list[tuple[int, float]]], list[float]]:
-    """Place links, largest first, each in the fullest shard that still holds it.
-
-    Returns for each link its shards, each with the share of the link's rows up
-    to its end, and the room left in each shard. A link that fits nowhere fills
-    the emptiest shards.
-    """
-    room, placed = [capacity] * shards, []
-    for size in sizes:
-        left, pieces = float(size), []
-        while True:
-            fits = [s for s in range(shards) if room[s] >= left]
-            shard = min(fits, key=lambda s: room[s]) if fits else max(range(shards), key=lambda s: room[s])
-            taken = min(left, room[shard])
-            left, room[shard] = left - taken, room[shard] - taken
-            if left < 1 or max(room) < 1:
-                placed.append([*pieces, (shard, 1.0)])
-                break
-            pieces.append((shard, 1 - left / size))
-    return placed, room
-
-
-def _by_room(key: Column, room: list[float]) -> Column:
+def _by_room(key: Column, room: list[int]) -> Column:
     """A shard for a number from 0 up to 1, as often as it has room."""
-    total = sum(room)
-    if total <= 0:
-        room, total = [1.0] * len(room), float(len(room))
+    total = max(1, sum(room))
     ends = F.lit([sum(room[:s + 1]) / total for s in range(len(room) - 1)]).cast("array<double>")
     return F.size(F.filter(ends, lambda end: end <= key))
 
 
-def _admitted(demand: dict[tuple[int, int], int], loads: list[int]) -> list[float]:
-    """The share of the wish to move from shard i to shard j that is granted, at i * shards + j.
+def _wishes(cells: DataFrame, room: list[int], turn: int) -> DataFrame:
+    """The shard that each link, or part of one, wishes for: null if none has room for it.
 
-    Opposite wishes are exchanged; beyond that a shard takes what it has room for.
+    That is the shard with most of its rows; if those are full, any other, by room.
     """
-    n = len(loads)
-    swaps = {(i, j): min(d, demand.get((j, i), 0)) for (i, j), d in demand.items()}
-    room = [max(0.0, sum(loads) / n * (1 + SLACK) - x) for x in loads]
-    extra = [sum(demand[i, t] - swaps[i, t] for i, t in demand if t == j) for j in range(n)]
-    share = [0.0] * (n * n)
-    for (i, j), d in demand.items():
-        share[i * n + j] = (swaps[i, j] + (d - swaps[i, j]) * min(1.0, room[j] / max(1, extra[j]))) / d
-    return share
+    room_in = F.lit(room).cast("array<bigint>")
+    emptiest = max(range(len(room)), key=lambda s: room[s])
+    tie, key = F.xxhash64("link", "start"), unit_hash("link", "part", F.lit(turn))
+    near = F.array_max(F.filter("cells", lambda c: F.get(room_in, c.start) >= F.col("size"))).start
+    other = _by_room(F.col("key"), room)
+    wish = F.when(F.col("size") <= room[emptiest], F.coalesce(
+        near, F.when(F.get(room_in, other) >= F.col("size"), other), F.lit(emptiest)))
+    return (cells.groupBy("link", "width", "part")
+            .agg(F.sum("n").alias("size"), F.avg("n").alias("cell_size"), F.collect_list(F.struct("n", tie.alias("tie"), "start")).alias("cells"))
+            .withColumn("key", key).withColumn("wish", wish).drop("cells")
+            .withColumn("queue", F.coalesce(F.col("wish") * MAGNITUDES + F.floor(F.log2("size")), F.lit(-1))))
+
+
+def _quotas(demand: dict[int, int], room: list[int]) -> list[int]:
+    """How many rows each shard takes from each of its queues.
+
+    The largest links come first in all shards. Once some of them have to
+    choose again, smaller ones wait, so that they don't fill the last gaps.
+    """
+    left, quotas = list(room), [0] * (len(room) * MAGNITUDES)
+    for magnitude in reversed(range(MAGNITUDES)):
+        full = False
+        for shard in range(len(room)):
+            queue = shard * MAGNITUDES + magnitude
+            quotas[queue], wanted = left[shard], demand.get(queue, 0)
+            full |= wanted > left[shard]
+            left[shard] -= min(wanted, left[shard])
+        if full:
+            break
+    return quotas
+
+
+def _width(room: int) -> Column:
+    """How many cells of a link fit in a shard, by their average size."""
+    return F.greatest(F.lit(1), F.floor(F.lit(room) / F.col("cell_size")).cast("int"))
 
 
-def propagate(cells: DataFrame, loads: list[int], rounds: int = ROUNDS) -> DataFrame:
-    """Move cells (link, start, shard, n) towards their neighbours; returns them with their new shard.
+def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int | None = None) -> DataFrame:
+    """Move cells (link, start, n) to their neighbours; returns link, start and ``moved``, the new shard.
 
-    ``loads`` has the documents that start in each shard.
+    No shard takes more than ``capacity`` rows. Rounds end when no link waits
+    for a shard any more, or after ``rounds``. Cells without a place are left out.
     """
-    shards = len(loads)
-    for turn in range(rounds):
-        link, same = Window.partitionBy("link"), Window.partitionBy("link", "shard")
-        strongest = link.orderBy(F.desc("neighbours"), F.xxhash64("link", "shard"))
-        wishes = (cells.withColumn("neighbours", F.sum("n").over(same))
-                  .withColumn("wish", F.first("shard").over(strongest)))
-        moves = wishes.where("wish != shard").groupBy("shard", "wish").agg(F.sum("n").alias("n"))
-        demand = {(r["shard"], r["wish"]): r["n"] for r in moves.collect()}  # at most shards * shards rows
-        if not demand:
+    part, link = F.floor(F.col("start") / F.col("width")), Window.partitionBy("link")
+    waiting = (cells.withColumn("cell_size", F.avg("n").over(link))
+               .withColumn("width", F.when(F.sum("n").over(link) <= capacity, shards).otherwise(_width(capacity)))
+               .withColumn("part", part).drop("cell_size"))
+    room, settled, turn = [capacity] * shards, [cells.select("link", "start", F.lit(0).alias("moved")).limit(0)], 0
+    while turn != rounds:
+        wishes = stored(_wishes(waiting, room, turn), "sharding")
+        queues = wishes.groupBy("queue").agg(F.sum("size").alias("size"), F.count("*").alias("links")).collect()
+        if not queues:  # at most one row per shard and magnitude
             break
-        now = list(loads)
-        for r in cells.where("start != shard").groupBy("start", "shard").agg(F.sum("n").alias("n")).collect():
-            now[r["start"]] -= r["n"]
-            now[r["shard"]] += r["n"]
-        share = F.element_at(F.lit(_admitted(demand, now)), F.col("shard") * shards + F.col("wish") + 1)
-        fits = (unit_hash("link", F.lit(turn)) < share) & (F.col("n") <= sum(loads) / shards)
-        cells = stored(wishes.select("link", "start", F.when((F.col("wish") != F.col("shard")) & fits, F.col("wish"))
-                                     .otherwise(F.col("shard")).alias("shard"), "n"), "sharding")
-    return cells
-
-
-def _gathered(cells: DataFrame, room: list[float]) -> DataFrame:
-    """``cells`` with those of links that are still split moved to one shard for each link."""
-    link = Window.partitionBy("link")
-    cells = stored(cells.withColumn("split", F.min("shard").over(link) != F.max("shard").over(link)), "sharding")
-    left = list(room)
-    for r in cells.where("not split").groupBy("shard").agg(F.sum("n").alias("n")).collect():  # one row per shard
-        left[r["shard"]] = max(0.0, left[r["shard"]] - r["n"])
-    target = _by_room(unit_hash("link", F.lit("gather")), left)
-    return cells.withColumn("shard", F.when(F.col("split"), target).otherwise(F.col("shard"))).drop("split")
-
-
-def balanced_shards(nodes: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+        quotas = F.lit(_quotas({r["queue"]: r["size"] for r in queues}, room)).cast("array<bigint>")
+        takes = F.col("before") + F.col("size") <= F.get(quotas, F.col("queue").cast("int"))
+        # Only what fits nowhere is cut; a single cell that fits nowhere stays where it is.
+        cut = F.when(F.col("width") > 1, F.least(F.col("width") - 1, _width(max(room))))
+        decided = (running_sums(wishes, "queue", "size", ["key", "link", "part"], sum(r["links"] for r in queues))
+                   .select("link", "width", "part", F.when(takes, F.col("wish")).alias("moved"),
+                           F.when(F.col("wish").isNull(), cut).otherwise(F.col("width")).alias("next_width")))
+        cells = stored(waiting.join(decided, ["link", "width", "part"])
+                       .select("link", "start", "n", F.col("next_width").alias("width"), "moved")
+                       .withColumn("part", part), "sharding")
+        for r in cells.where("moved is not null").groupBy("moved").agg(F.sum("n").alias("n")).collect():  # one per shard
+            room[r["moved"]] -= r["n"]
+        settled.append(cells.where("moved is not null").select("link", "start", "moved"))
+        waiting = cells.where("moved is null and width is not null").drop("moved")
+        turn += 1
+    return reduce(DataFrame.unionAll, settled)
+
+
+def balanced_shards(nodes: DataFrame, shards: int, rounds: int | None = None) -> DataFrame:
     """Add ``shard`` and ``slot`` to rows with doc_id and link.
 
     Shards hold equally many rows, give or take one; slots count from 0
     without gaps. Rows with equal ``link`` are neighbours; a null link has
     none. Repeated rows are placed one by one, and an empty table stays empty.
     Other columns are carried along, except for names used here (``start``,
-    ``shard``, ``slot``, ``n``, ``place``, ``one``, ``before``, ``pieces``): those are replaced.
+    ``shard``, ``slot``, ``moved``, ``place``, ``one``, ``before``): those are replaced.
     """
-    nodes = nodes.drop("start", "shard", "slot", "n", "place", "one", "before", "pieces")
-    capacity = nodes.count() / shards
-    large = (nodes.where("link is not null").groupBy("link").agg(F.count("*").alias("n"))
-             .where((F.col("n") > 1) & (F.col("n") * LARGE > capacity)).orderBy(F.desc("n"), "link").toArrow())
-    packed, room = pack_links(large["n"].to_pylist(), shards, capacity)
-    kind = pa.list_(pa.struct([("shard", pa.int32()), ("end", pa.float64())]))
-    pieces = nodes.sparkSession.createDataFrame(pa.table({
-        "link": large["link"], "pieces": pa.array([[{"shard": s, "end": end} for s, end in p] for p in packed], kind)}))
-    key = unit_hash("doc_id", F.lit("start"))
-    piece = F.get(F.filter("pieces", lambda p: (p["end"] > key)), F.lit(0))["shard"]
-    nodes = stored(nodes.join(F.broadcast(pieces), "link", "left")
-                   .withColumn("start", F.coalesce(piece, _by_room(key, room)))
-                   .withColumn("pieces", F.col("pieces").isNotNull()), "sharding")
-    loads = [0] * shards
-    for r in nodes.groupBy("start").count().collect():  # one row per shard
-        loads[r["start"]] = r["count"]
-    total = sum(loads)
-    cells = (nodes.where("link is not null and not pieces").groupBy("link", "start").agg(F.count("*").alias("n"))
-             .withColumn("members", F.sum("n").over(Window.partitionBy("link"))).where("members > 1")
-             .select("link", "start", F.col("start").alias("shard"), "n"))
-    moved = _gathered(propagate(stored(cells, "sharding"), loads, rounds), room)
+    nodes = stored(nodes.drop("start", "shard", "slot", "moved", "place", "one", "before")
+                   .withColumn("start", F.floor(unit_hash("doc_id", F.lit("start")) * shards).cast("int")), "sharding")
+    total = nodes.count()
+    cells = (nodes.where("link is not null").groupBy("link", "start").agg(F.count("*").alias("n"))
+             .withColumn("members", F.sum("n").over(Window.partitionBy("link"))).where("members > 1").drop("members"))
+    moved = propagate(stored(cells, "sharding"), shards, total // shards, rounds)
 
     # Rows with neighbours come first in a shard, so that single rows leave a shard that is too full.
-    linked = F.col("n").isNotNull() | F.col("pieces")
+    linked = F.col("moved").isNotNull()
     placed = (nodes.join(moved, ["link", "start"], "left")
-              .withColumn("shard", F.coalesce("shard", "start")).withColumn("one", F.lit(1))
+              .withColumn("shard", F.coalesce("moved", "start")).withColumn("one", F.lit(1))
               .withColumn("place", (unit_hash("doc_id") + F.when(linked, 0.0).otherwise(1.0)) / 2))
     final = [0] * shards
     for r in placed.groupBy("shard").count().collect():  # one row per shard
@@ -171,4 +150,4 @@ def balanced_shards(nodes: DataFrame, shards: int, rounds: int = ROUNDS) -> Data
             .withColumn("slot", F.when(F.col("refuge").isNull(), rank)
                         .otherwise(of(final, F.col("refuge")) + F.col("surplus") - of(free_start, F.col("refuge"))))
             .withColumn("shard", F.coalesce("refuge", "shard"))
-            .drop("start", "n", "one", "place", "before", "surplus", "refuge", "pieces"))
+            .drop("start", "moved", "one", "place", "before", "surplus", "refuge"))

@@ -109,6 +109,17 @@ def test_links_that_fit_a_shard_stay_whole(spark):
     assert sum(len(together[i]) == 1 for i in range(1, len(sizes))) >= 0.99 * len(sizes)
 
 
+def test_propagation_brings_links_together(spark):
+    """Without rounds, links of four rows lie in several shards; one round moves most, and in the end all are whole."""
+    nodes = spark.createDataFrame([(i, i // 4) for i in range(4000)], "doc_id long, link long")
+
+    def whole(rounds):
+        placed = sharding.balanced_shards(nodes, 8, rounds)
+        return placed.groupBy("link").agg(F.count_distinct("shard").alias("shards")).where("shards = 1").count()
+
+    assert whole(0) < 50 and whole(1) > 700 and whole(None) >= 990
+
+
 def test_sources_reach_their_targets(spark):
     docs = odd_documents(spark).withColumn("taken", F.lit("clash"))
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), "taken")
