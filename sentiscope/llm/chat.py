@@ -34,6 +34,9 @@ TURN, TEXT, END = "<turn>", "<text>", "</turn>"
 
 TURNS = "array<struct<role: string, text: string>>"
 
+#: Texts may be as long as Spark's strings; by default, JSON with one of over 20 million characters counts as malformed.
+JSON_OPTIONS = {"maxStringLen": str(2 ** 31 - 1)}
+
 
 def fingerprint(record: Column) -> Column:
     """Hash of the nested field paths of a variant, whatever the types of the values."""
@@ -71,25 +74,24 @@ def format_chats(records: DataFrame) -> DataFrame:
     turns are flagged. Null roles and texts count as empty. A record that is
     null, no JSON or of an unknown layout (also an empty list of messages)
     stays, with nulls in the three columns. Columns of these names are
-    replaced; all others are carried along.
+    replaced; all others are carried along, whatever they are called.
     """
-    record = F.col("chat_record")
-    paths, turns = F.col("chat_fingerprint"), F.lit(None).cast(TURNS)
+    paths, turns = F.col("fingerprint"), F.lit(None).cast(TURNS)
     layout = F.lit(None).cast("string")
     for name, (fields, where) in LAYOUTS.items():
         found = paths == F.sha2(F.lit(fields), 256)
         layout = F.when(found, name).otherwise(layout)
-        turns = F.when(found, _turns(record, where)).otherwise(turns)
-    segments = F.flatten(F.transform("chat_turns", lambda t: F.array(
+        turns = F.when(found, _turns(F.col("parsed"), where)).otherwise(turns)
+    segments = F.flatten(F.transform("turns", lambda t: F.array(
         F.struct(F.concat(F.lit(TURN), escape(t.role), F.lit(TEXT)).alias("piece"), F.lit(False).alias("loss")),
         F.struct(escape(t.text).alias("piece"), (t.role == "assistant").alias("loss")),
         F.struct(F.lit(END).alias("piece"), F.lit(False).alias("loss")))))
-    return (records.withColumn("chat_record", F.try_parse_json("record"))
-            .withColumn("chat_fingerprint", fingerprint(record))
-            .withColumn("layout", layout).withColumn("chat_turns", turns)
+    own = F.struct(*[F.col(f"`{c}`") for c in records.columns if c not in ("layout", "segments", "formatted")])
+    return (records.select(own.alias("own"), F.from_json("record", "variant", JSON_OPTIONS).alias("parsed"))
+            .withColumn("fingerprint", fingerprint(F.col("parsed")))
+            .withColumn("layout", layout).withColumn("turns", turns)
             .withColumn("segments", segments)
-            .withColumn("formatted", F.array_join("segments.piece", ""))
-            .drop("chat_record", "chat_fingerprint", "chat_turns"))
+            .select("own.*", "layout", "segments", F.array_join("segments.piece", "").alias("formatted")))
 
 
 def read_turns(formatted: Column) -> Column:

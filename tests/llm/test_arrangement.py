@@ -167,3 +167,17 @@ def test_chats_come_back_unchanged(spark, record, turns):
     assert (r.turns and [tuple(t) for t in r.turns]) == turns
     assert r.learned == (turns and "".join(text for role, text in turns if role == "assistant"))
     assert chat.chat_digests(formatted).first().n_turns == len(turns or [])
+
+
+def test_very_long_chats_come_back_whole(spark):
+    """A text of over 20 million characters, in a table with columns named like those used inside."""
+    long = F.repeat(F.lit("é\n<a>"), 4_200_000)
+    records = spark.range(1).select(F.col("id").alias("conv_id"), F.lit("t").alias("turns"), F.lit("p").alias("parsed"),
+                                    F.to_json(F.struct(F.lit("q").alias("prompt"), long.alias("completion"))).alias("record"))
+    formatted = chat.format_chats(records)
+    assert formatted.columns == ["conv_id", "turns", "parsed", "record", "layout", "segments", "formatted"]
+    assert tuple(formatted.select("turns", "parsed", "layout").first()) == ("t", "p", "completion")
+    text = "é\n<a>" * 4_200_000
+    r = chat.chat_digests(formatted).first()
+    assert (r.n_turns, r.loss_chars, r.loss_sha256) == (2, len(text), hashlib.sha256(text.encode()).hexdigest())
+    assert r.turns_sha256 == hashlib.sha256(f"user\nq\nassistant\n{text}\n".encode()).hexdigest()
