@@ -49,8 +49,9 @@ MOST_EXTRA = 4
 LIST_ROWS = 5_000
 
 #: Bits of the parity signatures, in longs: short ones for pairs with a central document, long ones for candidates.
-#: Other pairs that meet in a list use one bit for each token within these bounds.
-SHORT_LONGS, SIGNATURE_LONGS = 4, 64
+#: Other pairs that meet in a list use one bit for each token, but at least LIST_LONGS: fewer can't tell many variants
+#: of one short text apart.
+SHORT_LONGS, LIST_LONGS, SIGNATURE_LONGS = 4, 8, 64
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -153,8 +154,10 @@ def _described(docs: DataFrame) -> DataFrame:
                 first, often, need = prefix(tokens, frequent, documents) if len(tokens) else (tokens, tokens, 1)
                 odd = np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
                 signature = np.packbits(odd.astype(bool)).view(np.int64)
-                longs = min(SIGNATURE_LONGS, max(SHORT_LONGS, 1 << (len(tokens) // 64).bit_length()))
-                folded = [np.bitwise_xor.reduce(signature.reshape(-1, k)) for k in (SHORT_LONGS, longs, max(SHORT_LONGS, longs // 2))]
+                longs = min(SIGNATURE_LONGS, max(LIST_LONGS, 1 << (len(tokens) // 64).bit_length()))
+                folded = [np.bitwise_xor.reduce(signature.reshape(-1, k)) for k in (SHORT_LONGS, longs, longs // 2)]
+                if longs == LIST_LONGS:
+                    folded[2] = folded[2][:0]  # no other signature is shorter
                 rows.append((len(tokens), hashlib.md5(tokens.tobytes()).digest(), need,
                              (often == 0).sum() / max(1, len(tokens)), signature.tobytes(),
                              *folded, first.view(np.int64),
