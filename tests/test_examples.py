@@ -313,3 +313,19 @@ def test_emoji_and_escape_examples(spark):
     rows = spark.createDataFrame([("great\U0001F600day \u2764\uFE0F", r"g\u00fczel\nday\u2764")], "emoji string, escaped string")
     got = rows.select(strip_emoji(F.col("emoji")), repair_escapes(F.col("escaped"))).first()
     assert tuple(got) == ("greatday ", "g\u00fczel day")
+
+
+def _plan(df) -> list[str]:
+    return df._jdf.queryExecution().optimizedPlan().toString().split("\n")
+
+
+def test_terms_are_counted_within_their_post(spark):
+    from sentiscope.operators import features as fe
+    tokens = spark.createDataFrame([("a", "1", ["x", "y", "x"]), ("a", "1", ["x"]), ("a", "2", []), (None, "3", ["b", "a"])],
+                                   "analysis_id string, post_id string, tokens array<string>")
+    counts = fe.term_frequencies(tokens)
+    assert {tuple(r) for r in counts.collect()} == {("a", "1", "x", 3), ("a", "1", "y", 1), (None, "3", "a", 1), (None, "3", "b", 1)}
+    assert counts.count() == 4
+    # No aggregate gets a row for each term.
+    steps = [next(i for i, line in enumerate(_plan(counts)) if name in line) for name in ("Generate", "Aggregate")]
+    assert steps[0] < steps[1]
