@@ -5,8 +5,8 @@ Unicode letters and digits, lower-cased). A phrase matches a post when every
 phrase word is a post word. Two plans compute it, neither with a cross
 product:
 
-* routing a post to every analysis is an equi-join of post words against
-  phrase words (an inverted index) followed by a count per (post, phrase);
+* routing a post to every analysis is an equi-join of post words against one
+  word of each phrase (an inverted index), with the rest checked within the row;
 * counting an analysis's own posts per phrase joins each post with the phrases
   of its analysis, one row per analysis, and checks them within the row.
 """
@@ -52,17 +52,6 @@ def analysis_phrases(analyses: DataFrame) -> DataFrame:
               .withColumn("n_words", F.size("words")))
 
 
-def _phrase_matches(post_words: DataFrame, phrases: DataFrame, join_keys: list[str], phrase_col: str) -> DataFrame:
-    """Rows (post key..., analysis_id, <phrase_col>) for every phrase all of
-    whose words occur in the post. ``post_words`` has one row per distinct
-    (post, word); ``phrases`` one row per (analysis_id, <phrase_col>, word)."""
-    hits = post_words.join(phrases, join_keys, "inner")
-    group = [c for c in post_words.columns if c != "word"] + [c for c in ("analysis_id",) if c not in post_words.columns]
-    return (hits.groupBy(*group, phrase_col, "n_words").agg(F.count(F.lit(1)).alias("hit_words"))
-                .where(F.col("hit_words") == F.col("n_words"))
-                .drop("hit_words", "n_words"))
-
-
 def with_phrases(posts: DataFrame, analyses: DataFrame) -> DataFrame:
     """Posts with ``phrases``, the keyword phrases of their analysis and the words of each (null without any)."""
     lists = analysis_phrases(analyses).groupBy("analysis_id").agg(F.collect_list(F.struct("phrase", "words")).alias("phrases"))
@@ -81,23 +70,23 @@ def route_posts_by_keywords(posts: DataFrame, analyses: DataFrame) -> DataFrame:
     """Every (analysis, post) whose keyword phrases the post's text matches,
     whichever listener received the post, with the number of distinct
     matching word sets."""
-    distinct_posts = (posts.select("post_id", "text", F.xxhash64("text").alias("text_hash"))
-                      .dropDuplicates(["post_id", "text_hash"]))
-    return (_matched_word_sets(distinct_posts, analyses).groupBy("analysis_id", "post_id")
-            .agg(F.count_distinct("word_set").cast("int").alias("matched_phrases")))
+    texts = posts.groupBy("post_id").agg(F.transform(F.collect_set("text"), words_of).alias("texts"))
+    return (_matched_word_sets(texts, analyses).groupBy("analysis_id", "post_id")
+            .agg(F.count(F.lit(1)).cast("int").alias("matched_phrases")))
 
 
-def _matched_word_sets(texts: DataFrame, analyses: DataFrame) -> DataFrame:
-    """Every (analysis, text, word set) where the text has all words of a phrase.
+def _matched_word_sets(posts: DataFrame, analyses: DataFrame) -> DataFrame:
+    """One row for every row of ``posts``, analysis and word set of it that one of the row's texts holds.
 
-    ``texts`` has one row per distinct text of a post. The text is carried by a
-    64-bit hash, with any other column, so the shuffles move short keys
-    instead of whole texts.
+    ``texts`` has the distinct words of each text. A row meets a word set
+    by the set's longest word, mostly a rare one, and the others are looked up within the
+    row. The phrases, typed in by hand, are sent to every task.
     """
-    post_words = texts.withColumn("word", F.explode(words_of(F.col("text")))).drop("text")
-    sets = (analysis_phrases(analyses).select("analysis_id", F.col("words").alias("word_set"), "n_words").distinct()
-            .select("analysis_id", "word_set", "n_words", F.explode("word_set").alias("word")))
-    return _phrase_matches(post_words, sets, ["word"], "word_set")
+    sets = (analysis_phrases(analyses).select("analysis_id", F.col("words").alias("word_set")).distinct()
+            .withColumn("word", F.array_max(F.transform("word_set", lambda w: F.struct(F.length(w), w.alias("w"))))["w"]))
+    held = F.exists("texts", lambda words: F.forall("word_set", lambda w: F.array_contains(words, w)))
+    return (posts.withColumn("word", F.explode(F.array_distinct(F.flatten("texts")))).join(F.broadcast(sets), "word")
+            .where(held).drop("texts", "word", "word_set"))
 
 
 def backtest_analyses(posts: DataFrame, analyses: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -111,7 +100,8 @@ def backtest_analyses(posts: DataFrame, analyses: DataFrame, score: Callable[[Da
     texts = (posts.groupBy("post_id", F.xxhash64("text").alias("text_hash"))
              .agg(F.min("delivery_id").alias("delivery_id"), F.first("text").alias("text")))
     first = F.min(F.struct("delivery_id", "text_hash")).alias("first")
-    matches = (_matched_word_sets(texts, analyses).groupBy("analysis_id", "post_id").agg(first)
+    words = texts.select("post_id", "text_hash", "delivery_id", F.array(words_of(F.col("text"))).alias("texts"))
+    matches = (_matched_word_sets(words, analyses).groupBy("analysis_id", "post_id").agg(first)
                .select("analysis_id", "post_id", "first.text_hash"))
     stored = posts.select("analysis_id", "post_id", F.lit(True).alias("stored"))
     scored = score(texts.select("post_id", "text_hash", "text")).select("post_id", "text_hash", "sentiment")

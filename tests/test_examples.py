@@ -329,3 +329,13 @@ def test_terms_are_counted_within_their_post(spark):
     # No aggregate gets a row for each term.
     steps = [next(i for i, line in enumerate(_plan(counts)) if name in line) for name in ("Generate", "Aggregate")]
     assert steps[0] < steps[1]
+
+
+def test_routing_groups_matches_only(spark):
+    posts = spark.createDataFrame([("a", "1", "Red cars and blue BIKES"), ("b", "1", "a red car"), ("b", "2", "blue"), ("b", "3", None)],
+                                  "analysis_id string, post_id string, text string")
+    analyses = spark.createDataFrame([("a", ["red", "bikes blue", "Blue bikes", "red car"]), ("b", ["blue cars", "--"])],
+                                     "analysis_id string, keywords array<string>")
+    routed = an.route_posts_by_keywords(posts, analyses)
+    assert {tuple(r) for r in routed.collect()} == {("a", "1", 3), ("b", "1", 1)}
+    assert not any("Aggregate" in line and "hit_words" in line for line in _plan(routed))
