@@ -23,6 +23,7 @@ def test_reports_are_created_once_per_store(spark, sf0001, tmp_path):
     summaries = sorted(p.name for p in (tmp_path / "reports" / "summaries").rglob("*.txt"))
     rejected = spark.read.parquet(f"{store}/rejected_requests").count()
     assert first and summaries
+    assert len({name.split("-")[1] for name in summaries}) > 1  # written by several tasks
     assert_same_rows(jobs.create_reports(spark, sf0001, store=store).collect(), first)
     assert sorted(p.name for p in (tmp_path / "reports" / "summaries").rglob("*.txt")) == summaries
     assert spark.read.parquet(f"{store}/rejected_requests").count() == rejected
