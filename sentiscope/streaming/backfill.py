@@ -38,7 +38,9 @@ def backfill_pending(spark: SparkSession, posts: DataFrame, writes: DataFrame, m
                      store: str) -> DataFrame:
     """Score pending non-blank posts; returns (analysis_id, post_id, tokens, sentiment)."""
     log = all_writes(spark, writes, store)
-    bank = resolve_post_bank(posts.select("analysis_id", "post_id", "text"), log)
+    # Stored first, as they are read before and after the scoring.
+    posts = publish(spark, posts.select("analysis_id", "post_id", "text"), "posts_to_score")
+    bank = resolve_post_bank(posts, log)
     pending = bank.where(F.col("sentiment") == PENDING).select("analysis_id", "post_id", "text")
     scored = nb.predict_sentiment(pending, nb.load_model(model_path), keep=["analysis_id", "post_id"])
     if scored.isEmpty():
@@ -48,6 +50,5 @@ def backfill_pending(spark: SparkSession, posts: DataFrame, writes: DataFrame, m
                          F.lit(run_id).cast("bigint").alias("run_id"), F.lit(0).cast("bigint").alias("batch_id"),
                          F.current_timestamp().alias("written_at"))
     out = write_batch(rows, f"{store}/score_writes", f"run={run_id}")
-    publish(spark, resolve_post_bank(posts.select("analysis_id", "post_id", "text"), all_writes(spark, writes, store)),
-            "post_bank", base=f"{store}/post_bank")
+    publish(spark, resolve_post_bank(posts, all_writes(spark, writes, store)), "post_bank", base=f"{store}/post_bank")
     return spark.read.parquet(out).select("analysis_id", "post_id", "tokens", "sentiment")

@@ -39,6 +39,19 @@ def test_backfill_publishes_the_post_bank(spark, sf0001, tmp_path):
     assert jobs.backfill_pending_scores(spark, sf0001, store=store).count() == 0
 
 
+def test_backfill_computes_the_posts_once(spark, sf0001, tmp_path, monkeypatch):
+    posts = jobs.stored_posts(spark, sf0001).select("analysis_id", "post_id", "text")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+    monkeypatch.setattr(jobs, "stored_posts", lambda *_: posts.mapInPandas(counted, posts.schema))
+    assert jobs.backfill_pending_scores(spark, sf0001, store=str(tmp_path / "backfill")).count()
+    assert read.value == posts.count()
+
+
 def test_windows_ignore_a_write_that_stopped_half_way(spark, tmp_path):
     store = str(tmp_path / "windows")
     at = dt.datetime(2026, 3, 2, 12)
