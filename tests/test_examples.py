@@ -339,3 +339,13 @@ def test_routing_groups_matches_only(spark):
     routed = an.route_posts_by_keywords(posts, analyses)
     assert {tuple(r) for r in routed.collect()} == {("a", "1", 3), ("b", "1", 1)}
     assert not any("Aggregate" in line and "hit_words" in line for line in _plan(routed))
+
+
+def test_backtest_groups_matches_only(spark):
+    posts = spark.createDataFrame([("a", "1", "red car", 2), ("b", "1", "a blue and red car", 1), ("b", "2", "blue", 3)],
+                                  "analysis_id string, post_id string, text string, delivery_id bigint")
+    analyses = spark.createDataFrame([("a", "A", ["car red"]), ("b", "B", ["no match"])], "analysis_id string, name string, keywords array<string>")
+    tried = an.backtest_analyses(posts, analyses, lambda texts: texts.withColumn("sentiment", F.contains("text", F.lit("blue")).cast("double")))
+    # Both texts of post 1 match; the one delivered first is scored.
+    assert {tuple(r) for r in tried.collect()} == {("a", "A", 1, 0, 1, 0, 100.0, 0.0), ("b", "B", 0, 0, 0, 0, None, None)}
+    assert not any("Aggregate" in line and "hit_words" in line for line in _plan(tried))
