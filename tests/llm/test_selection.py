@@ -126,6 +126,17 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert found == {1: 0, 3: 0}
 
 
+@pytest.mark.parametrize("sizes", [(16, 10_000), (2, 10_000), (2, 7)])
+def test_matches_among_many_lines_with_a_passage(spark, monkeypatch, sizes):
+    """Lines made up for the test share a passage, so each has keys in common with all; only some match, none of them the first or the last one."""
+    monkeypatch.setattr(line_dedup, "PAIRED", sizes[0])
+    monkeypatch.setattr(line_dedup, "BLOCK", sizes[1])
+    lines = [BASE.split()[:20] + [f"w{i}x{k}" for k in range(20)] for i in range(12)]
+    lines += [lines[at][:25] + ["new"] + lines[at][26:] for at in (3, 5, 8)] + [BASE.split()[:20] + ["end"] * 20]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id: r.kept_doc_id for r in line_dedup.repeated_lines(docs).collect()} == {12: 3, 13: 5, 14: 8}
+
+
 def test_short_lines_only_repeat_when_equal(spark):
     texts = ["Share this with friends\nRead more here", "Share  this with friends\nRead more here", "Share this with everyone",
              "one two three four five six seven", "one two three four five six seven eight"]
