@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiscope.functions.text import tokenize
 from sentiscope.functions.vectors import cosine
 from sentiscope.session import ship_by_value
+from sentiscope.sinks.versioned import publish
 from sentiscope.sources.feed import is_blank
 
 ship_by_value(sys.modules[__name__])
@@ -82,23 +81,53 @@ def lexicon_polarity_words(tokens: DataFrame, lexicon: DataFrame, vectors: DataF
                     known.alias("known"))
 
 
+# Posts that share one copy of their words' vectors, and those summed at a time.
+POST_BLOCK, SUM_BLOCK = 10_000, 500
+
+
+def _vector_sums(posts, vectors):
+    """Arrow table (analysis_id, post_id, known_tokens, total): the vectors of each post's tokens added up, repeats included."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    tokens = posts["tokens"].combine_chunks()
+    sizes = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy()
+    known, total = np.zeros(len(sizes), np.int64), np.zeros((len(sizes), 0))
+    if vectors.num_rows:
+        lists = vectors["vector"].combine_chunks()
+        matrix = lists.flatten().to_numpy().reshape(len(lists), -1)
+        total = np.zeros((len(sizes), matrix.shape[1]))
+        place = pc.fill_null(pc.index_in(tokens.flatten(), value_set=vectors["word"].combine_chunks()), -1).to_numpy()
+        ends = np.cumsum(sizes)
+        for at in range(0, len(sizes), SUM_BLOCK):
+            end = min(at + SUM_BLOCK, len(sizes))
+            row, word = np.repeat(np.arange(at, end), sizes[at:end]), place[ends[at] - sizes[at]:ends[end - 1]]
+            row, word = row[word >= 0], word[word >= 0]
+            known[at:end] = np.bincount(row - at, minlength=end - at)
+            np.add.at(total, row, matrix[word])
+    offsets = np.arange(len(sizes) + 1, dtype=np.int32) * total.shape[1]
+    return pa.table({"analysis_id": posts["analysis_id"], "post_id": posts["post_id"], "known_tokens": pa.array(known),
+                     "total": pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(total.ravel()))})
+
+
 def lexicon_polarity_posts(tokens: DataFrame, lexicon: DataFrame, vectors: DataFrame) -> DataFrame:
     """(analysis_id, post_id, positive, negative, known_tokens) per post.
 
     The post vector is the mean of its known token vectors; since cosine
-    ignores scale, their sum is used. The words of a post are counted before
-    they meet the vectors.
+    ignores scale, their sum is used. Posts are dealt into blocks, and each
+    block gets the vector of a word once, however many of its posts hold it.
     """
     c = centroids(lexicon, vectors)
     p, q = _literal_vector(c.get("positive")), _literal_vector(c.get("negative"))
-    nothing = F.lit([0.0] * max((len(v) for v in c.values()), default=1)).cast("array<double>")
     key = ["analysis_id", "post_id"]
-    # An outer explode keeps posts without tokens, a left join unknown words (null vector).
-    words = tokens.select(*key, F.explode_outer("tokens").alias("word")).groupBy(*key, "word").agg(F.count(F.lit(1)).alias("n"))
-    hit = words.join(vectors.select("word", F.col("vector").cast("array<double>").alias("vector")), "word", "left")
-    total = Summarizer.sum(array_to_vector(F.coalesce("vector", nothing)), F.col("n").cast("double"))
-    sums = hit.groupBy(*key).agg(F.coalesce(F.sum(F.when(F.col("vector").isNotNull(), F.col("n"))), F.lit(0)).alias("known_tokens"),
-                                 vector_to_array(total).alias("total"))
+    posts = publish(tokens.sparkSession, tokens.groupBy(*key).agg(F.flatten(F.collect_list("tokens")).alias("tokens")), "post_tokens")
+    blocks = posts.count() // POST_BLOCK + 1
+    posts = posts.withColumn("block", F.pmod(F.xxhash64(*key), F.lit(blocks)))
+    words = posts.select(F.col("block").alias("in_block"), F.explode("tokens").alias("word")).distinct()
+    known = words.join(vectors.select("word", "vector"), "word")
+    sums = posts.groupBy("block").cogroup(known.groupBy("in_block")).applyInArrow(
+        _vector_sums, "analysis_id string, post_id string, known_tokens long, total array<double>")
     has = F.col("known_tokens") > 0
     return sums.select(*key,
                        F.when(has, cosine(F.col("total"), p)).otherwise(F.lit(0.0)).alias("positive"),

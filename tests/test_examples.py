@@ -168,6 +168,18 @@ def test_define_analyses_and_keywords(spark):
                     ("y", "night bus"): (1, 0), ("y", "bus night"): (1, 0)}
 
 
+def test_post_polarity_in_several_blocks(spark, monkeypatch):
+    """Each block gets a word's vector once, and posts without known words stay, also in a block without any."""
+    monkeypatch.setattr(lx, "POST_BLOCK", 3)
+    vectors = spark.createDataFrame([("good", [1.0, 0.0]), ("bad", [0.0, 1.0]), ("fine", [3.0, 4.0])], "word string, vector array<float>")
+    lexicon = spark.createDataFrame([("positive", 1, "good"), ("negative", 1, "bad")], "polarity string, line_no bigint, word string")
+    tokens = spark.createDataFrame([("a", str(i), [["fine", "new", "fine"], ["new"], [], ["good", "bad", "bad"]][i % 4]) for i in range(20)],
+                                   "analysis_id string, post_id string, tokens array<string>")
+    rows = {int(r.post_id): (r.positive, r.negative, r.known_tokens) for r in lx.lexicon_polarity_posts(tokens, lexicon, vectors).collect()}
+    expected = [(0.6, -0.8, 2), (0.0, 0.0, 0), (0.0, 0.0, 0), (5 ** -0.5, -2 * 5 ** -0.5, 3)]
+    assert len(rows) == 20 and all(rows[i] == pytest.approx(expected[i % 4]) for i in rows)
+
+
 def test_report_datetime_unpadded(spark):
     from sentiscope.functions.formatting import report_datetime
     df = spark.createDataFrame([(dt.datetime(2020, 5, 3, 4, 5, 6),)], "ts timestamp")
