@@ -9,6 +9,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from sentiscope.llm import exact_dedup, line_dedup, ngram_join, quality, toxicity
 from sentiscope.llm.tables import read
 
@@ -126,17 +127,29 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert found == {1: 0, 3: 0}
 
 
+def with_passage(i, every_other=None):
+    """70 words, the last ten of them for ``i`` alone: too many to match other lines, unless only every other one is new."""
+    return BASE.split()[:60] + [every_other if every_other and k % 2 else f"w{i}x{k}" for k in range(10)]
+
+
 @pytest.mark.parametrize("sizes", [(16, 10_000), (2, 10_000), (2, 7)])
 def test_matches_among_many_lines_with_a_passage(spark, monkeypatch, sizes):
     """Lines made up for the test share a passage, so each has keys in common with all; only some match, none of them the first or the last one."""
     monkeypatch.setattr(line_dedup, "PAIRED", sizes[0])
     monkeypatch.setattr(line_dedup, "BLOCK", sizes[1])
-    lines = [BASE.split()[:20] + [f"w{i}x{k}" for k in range(20)] for i in range(12)]
-    lines += [lines[at][:25] + ["new"] + lines[at][26:] for at in (3, 5, 8)] + [BASE.split()[:20] + ["end"] * 20]
+    lines = [with_passage(i) for i in range(12)] + [with_passage(i, "new") for i in (3, 5, 8)] + [with_passage(12)]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(lines)], "doc_id long, text string")
     assert {r.doc_id: r.kept_doc_id for r in line_dedup.repeated_lines(docs).collect()} == {12: 3, 13: 5, 14: 8}
 
 
+def test_pipeline_stage_takes_out_lines_that_match_in_between(spark):
+    """Lines made up for the test: with a common passage, the match is neither the first line that holds it nor the one before."""
+    lines = [with_passage(i) for i in range(6)] + [with_passage(2, "new")]
+    docs = spark.createDataFrame([(i, " ".join(t), 0) for i, t in enumerate(lines)], "doc_id long, text string, n_chars long")
+    rows = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert rows == {i: (" ".join(t), len(" ".join(t))) if i < 6 else ("", 0) for i, t in enumerate(lines)}
+
+
 def test_short_lines_only_repeat_when_equal(spark):
     texts = ["Share this with friends\nRead more here", "Share  this with friends\nRead more here", "Share this with everyone",
              "one two three four five six seven", "one two three four five six seven eight"]
