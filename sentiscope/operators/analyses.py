@@ -19,9 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiscope.functions.formatting import pct
+from sentiscope.sinks.versioned import publish
 
 WORD_RUN = r"[\p{L}\p{Nd}]+"
 
+#: Stored posts whose matches are gathered in one task, to bound its memory.
+POSTS_IN_TASK = 50_000
+
 
 def words_of(text: Column) -> Column:
     """Distinct lower-cased words of a text."""
@@ -94,20 +98,20 @@ def backtest_analyses(posts: DataFrame, analyses: DataFrame, score: Callable[[Da
 
     ``score`` adds ``sentiment`` to rows with a text. A post stored under
     several analyses may have several texts; of those that match, the one
-    delivered first is scored, once for all analyses. Analyses without a match
-    stay, with zero counts and null percentages.
+    delivered first counts. Analyses without a match stay, with zero counts
+    and null percentages. The posts are stored once; after that each text is
+    scored and matched in its row, so only ids and sentiments are shuffled,
+    over as many tasks as the posts need.
     """
-    texts = (posts.groupBy("post_id", F.xxhash64("text").alias("text_hash"))
-             .agg(F.min("delivery_id").alias("delivery_id"), F.first("text").alias("text")))
-    first = F.min(F.struct("delivery_id", "text_hash")).alias("first")
-    words = texts.select("post_id", "text_hash", "delivery_id", F.array(words_of(F.col("text"))).alias("texts"))
-    matches = (_matched_word_sets(words, analyses).groupBy("analysis_id", "post_id").agg(first)
-               .select("analysis_id", "post_id", "first.text_hash"))
-    stored = posts.select("analysis_id", "post_id", F.lit(True).alias("stored"))
-    scored = score(texts.select("post_id", "text_hash", "text")).select("post_id", "text_hash", "sentiment")
-    counts = (matches.join(scored, ["post_id", "text_hash"]).join(stored, ["analysis_id", "post_id"], "left")
-              .groupBy("analysis_id")
-              .agg(F.count(F.lit(1)).alias("matched"), F.count_if(F.col("stored").isNull()).alias("new_posts"),
+    posts = publish(posts.sparkSession, posts.where("post_id is not null").select("analysis_id", "post_id", "delivery_id", "text"), "tried_posts")
+    scored = score(posts.drop("analysis_id")).select("post_id", "delivery_id", "sentiment", F.array(words_of(F.col("text"))).alias("texts"))
+    matches = _matched_word_sets(scored, analyses).select("analysis_id", "post_id", "delivery_id", "sentiment", F.lit(False).alias("stored"))
+    stored = posts.select("analysis_id", "post_id", F.lit(None).cast("bigint"), F.lit(None).cast("double"), F.lit(True))
+    tasks = max(int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions")), posts.count() // POSTS_IN_TASK)
+    counts = (matches.unionAll(stored).repartition(tasks, "analysis_id", "post_id").groupBy("analysis_id", "post_id")
+              .agg(F.min_by("sentiment", "delivery_id").alias("sentiment"), F.max("stored").alias("stored"))
+              .where("sentiment is not null").groupBy("analysis_id")
+              .agg(F.count(F.lit(1)).alias("matched"), F.count_if(~F.col("stored")).alias("new_posts"),
                    F.count_if(F.col("sentiment") == 1.0).alias("positive"),
                    F.count_if(F.col("sentiment") == 0.0).alias("negative")))
     names = ["matched", "new_posts", "positive", "negative"]

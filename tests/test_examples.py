@@ -361,3 +361,16 @@ def test_backtest_groups_matches_only(spark):
     # Both texts of post 1 match; the one delivered first is scored.
     assert {tuple(r) for r in tried.collect()} == {("a", "A", 1, 0, 1, 0, 100.0, 0.0), ("b", "B", 0, 0, 0, 0, None, None)}
     assert not any("Aggregate" in line and "hit_words" in line for line in _plan(tried))
+
+
+def test_backtest_shuffles_no_texts(spark, monkeypatch):
+    monkeypatch.setattr(an, "POSTS_IN_TASK", 2)
+    posts = spark.createDataFrame([("a", str(i), "red car", i) for i in range(40)] + [("b", "1", " ", 0), ("b", "2", "car", 50)],
+                                  "analysis_id string, post_id string, text string, delivery_id bigint")
+    analyses = spark.createDataFrame([("a", "A", ["red"]), ("b", "B", ["car", "red car"])], "analysis_id string, name string, keywords array<string>")
+    tried = an.backtest_analyses(posts, analyses, lambda texts: texts.where("trim(text) != ''").withColumn("sentiment", F.lit(1.0)))
+    assert {tuple(r) for r in tried.collect()} == {("a", "A", 40, 0, 40, 0, 100.0, 0.0), ("b", "B", 40, 38, 40, 0, 100.0, 0.0)}
+    plan = _plan(tried)
+    assert not any("Aggregate" in line and "text" in line for line in plan)
+    # More posts are dealt over more tasks.
+    assert any("RepartitionByExpression" in line and line.endswith(", 21") for line in plan)
