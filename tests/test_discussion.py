@@ -261,3 +261,24 @@ def test_bursts_and_sessions_of_an_empty_feed(spark):
     assert trends.keyword_bursts(posts, analyses).count() == 0
     bank = spark.createDataFrame([], "analysis_id string, author_id string, created_at_text string, sentiment double")
     assert authors.author_sessions(bank).count() == 0
+
+
+def test_suggestions_list_the_sets_of_a_post_once(spark, monkeypatch):
+    listed, publish = [], suggestions.publish
+
+    def publish_and_note(session, rows, name):
+        rows = publish(session, rows, name)
+        if name == "longer_word_sets":
+            listed.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(suggestions, "publish", publish_and_note)
+    posts = spark.createDataFrame([(a, str(i), "green lantern glows" if a != "c" else "harbour", i) for a, i in
+                                   [*((a, i) for a in "ab" for i in range(6)), *(("c", i) for i in range(10, 20))]],
+                                  "analysis_id string, post_id string, text string, delivery_id bigint")
+    analyses = spark.createDataFrame([("a", ["lantern"]), ("b", ["x"]), ("c", ["x"])], "analysis_id string, keywords array<string>")
+    found = {(r.analysis_id, r.phrase, r.own, r.other) for r in suggestions.suggest_keywords(posts, analyses).collect()}
+    phrases = ["green", "lantern", "glows", "green lantern", "glows green", "glows lantern", "glows green lantern"]
+    assert found == {("a", p, 6, 0) for p in phrases if "lantern" not in p} | {("b", p, 6, 0) for p in phrases} | {("c", "harbour", 10, 0)}
+    # Three pairs and one set of three words for each of six posts, though two analyses hold them.
+    assert listed == [18, 6]
