@@ -235,3 +235,11 @@ def test_short_lines_on_request(spark):
     docs = spark.createDataFrame([(1, "yes\nno"), (2, "no \n\nmaybe")], "doc_id long, text string")
     assert line_dedup.repeated_lines(docs).count() == 0
     assert [tuple(r) for r in line_dedup.repeated_lines(docs, min_words=1).collect()] == [(2, 0, 1, 1)]
+
+
+def test_words_of_any_size_have_a_hash_of_their_own():
+    """Sizes around eight bytes and the limit for short words; a word's hash doesn't depend on what stands around it."""
+    words = [c * n for c in "abé" for n in (1, 4, 7, 8, 9, 16, 17, 32, 63, 64, 65, 200)]
+    hashes = line_dedup._string_hashes(pa.array(words, pa.large_string()))
+    assert len(set(hashes.tolist())) == len(words)
+    assert line_dedup._string_hashes(pa.array(words[::-1], pa.large_string()).slice(5, 20)).tolist() == hashes[::-1][5:25].tolist()
