@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -127,6 +128,26 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert found == {1: 0, 3: 0}
 
 
+def test_no_match_is_missed_wherever_the_edits_stand(spark):
+    """Lines made up for the test: each has a later version with as many edits as allowed, in pairs, which spoil the most segments."""
+    rng = random.Random(1)
+    lines, later = [], []
+    for i in range(600):
+        words = [f"w{i}x{k}" for k in range(rng.choice([16, 17, 32, 64]))]
+        changed = list(words)
+        for at in rng.sample(range(0, len(words) - 1, 2), len(words) // 16):
+            changed[at:at + 2] = [f"new{i}x{at}", f"newer{i}x{at}"]
+        lines.append(words)
+        later.append(changed)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(lines + later)], "doc_id long, text string")
+    assert {r.doc_id: r.kept_doc_id for r in line_dedup.repeated_lines(docs).collect()} == {600 + i: i for i in range(600)}
+
+
+def test_a_line_that_repeats_itself_has_few_keys():
+    keys, line, _ = line_dedup.Lines(pa.array(["tick tock " * 5_000, BASE])).variants()
+    assert 0 < (line == 0).sum() < 10 < (line == 1).sum() < 60
+
+
 def with_passage(i, every_other=None):
     """70 words, the last ten of them for ``i`` alone: too many to match other lines, unless only every other one is new."""
     return BASE.split()[:60] + [every_other if every_other and k % 2 else f"w{i}x{k}" for k in range(10)]
